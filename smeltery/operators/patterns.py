@@ -1,0 +1,132 @@
+"""Structure in numeric columns without labels: clusters, and rows that fit no pattern."""
+
+from collections.abc import Mapping, Sequence
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from smeltery.functions.sql import literal, named, quote, rows_of
+from smeltery.operators.frames import with_expressions
+from smeltery.sources.workspace import Workspace
+
+# The interquartile range of a standard normal distribution.
+_NORMAL_IQR = 1.349
+_CLIP_SIGMAS = 3
+_SMALLEST_VARIANCE = 0.05
+
+
+def cluster(
+    df: DataFrame, usable: str, coordinates: Sequence[str], k: int, seeds: Sequence[int] = (1, 2)
+) -> DataFrame:
+    """Add a k-means ``segment`` from 1 to ``k`` to the rows that meet ``usable``; null elsewhere.
+
+    The coordinates are SQL expressions, each scaled to unit variance. Segments are numbered by the
+    first coordinate, ascending. Of the runs from the ``seeds``, the tightest is kept.
+    """
+    moments = ", ".join(f"array(avg({sql}), stddev_pop({sql}))" for sql in coordinates)
+    count, scales = df.where(usable).selectExpr("count(*)", f"array({moments})").first()
+    if not count:
+        return with_expressions(df, segment="int(NULL)")
+    scaled = ", ".join(
+        f"IF({usable}, ({sql} - {literal(mean)}) / {literal(deviation)}, 0)"
+        if deviation > 1e-12
+        else "0D"
+        for sql, (mean, deviation) in zip(coordinates, scales, strict=True)
+    )
+    placed = with_expressions(df, _point=f"array({scaled})")
+    with Workspace(df.sparkSession, "points") as scratch:
+        # Equal points are merged into one with a weight, so copies cannot crowd out the seeding.
+        distinct = scratch.save(placed.where(usable).groupBy("_point").count()).rows
+        points = distinct.withColumn("_vector", array_to_vector("_point"))
+        kmeans = KMeans(k=k, featuresCol="_vector", weightCol="count", predictionCol="_cluster")
+        models = [kmeans.setSeed(seed).fit(points) for seed in seeds]
+        model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+    by_first_coordinate = np.argsort([center[0] for center in model.clusterCenters()])
+    number = f"int(array_position(array({', '.join(map(str, by_first_coordinate))}), _cluster))"
+    assigned = model.transform(placed.withColumn("_vector", array_to_vector("_point")))
+    return assigned.selectExpr(*map(quote, df.columns), f"IF({usable}, {number}, NULL) AS segment")
+
+
+def score_anomalies(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    """Add how far each row lies from the bulk, given how its named SQL ``features`` go together.
+
+    ``anomaly_score`` is the Mahalanobis distance per known feature, about 1 for an ordinary row,
+    and ``main_feature`` contributes most to it. Centres and scales are medians and interquartile
+    ranges, and correlations come from clipped values, so the outliers do not mask themselves. A
+    null feature is left out, not filled: each set of known features has its own inverse matrix,
+    which suits up to about eight features. ``known_features`` counts them.
+    """
+    values = [f"IF(abs({sql}) < double('inf'), double({sql}), NULL)" for sql in features.values()]
+    standardized = with_expressions(df, _z=f"array({', '.join(_standardize(df, values))})")
+    places = range(len(features))
+    pattern = " + ".join(f"IF(_z[{i}] IS NULL, 0, {2**i})" for i in places)
+    inverses = _inverses_by_pattern(_correlations(standardized, len(features)))
+    weighted = with_expressions(
+        standardized,
+        _inverse=f"from_json('{inverses}', 'array<array<array<double>>>')[{pattern}]",
+        known_features=f"bit_count({pattern})",
+    )
+    shares = [
+        f"_z[{i}] * (" + " + ".join(
+            f"_inverse[{i}][{j}] * coalesce(_z[{j}], 0)" for j in places
+        ) + ")"
+        for i in places
+    ]
+    squared = " + ".join(f"coalesce({share}, 0)" for share in shares)
+    parts = rows_of(
+        {"share": share, "name": literal(name)} for share, name in zip(
+            shares, features, strict=True
+        )
+    )
+    return weighted.selectExpr(
+        *map(quote, df.columns),
+        "known_features",
+        f"sqrt(try_divide(greatest({squared}, 0), known_features)) AS anomaly_score",
+        f"IF(known_features > 0, array_max({parts}).name, NULL) AS main_feature",
+    )
+
+
+def _standardize(df: DataFrame, values: Sequence[str]) -> list[str]:
+    spreads = (
+        f"struct(percentile_approx({sql}, array(0.25, 0.5, 0.75)), stddev_pop({sql}))"
+        for sql in values
+    )
+    standardized = []
+    for sql, (quartiles, deviation) in zip(values, df.selectExpr(*spreads).first(), strict=True):
+        low, median, high = quartiles or (0.0, 0.0, 0.0)
+        scale = (high - low) / _NORMAL_IQR or deviation or 1.0
+        standardized.append(f"({sql} - {literal(median)}) / {literal(scale)}")
+    return standardized
+
+
+def _correlations(standardized: DataFrame, size: int) -> np.ndarray:
+    def clipped(place: int) -> str:
+        return f"sign(_z[{place}]) * least(abs(_z[{place}]), {_CLIP_SIGMAS})"
+
+    pairs = list(combinations(range(size), 2))
+    correlations = ", ".join(
+        f"try_divide(covar_pop({clipped(i)}, {clipped(j)}), "
+        f"stddev_pop({clipped(i)}) * stddev_pop({clipped(j)}))"
+        for i, j in pairs
+    )
+    measured = standardized.agg(*named(pairs=f"array({correlations})", rows="count(*)")).first()
+    matrix = np.eye(size)
+    for (i, j), correlation in zip(pairs, measured.pairs, strict=True):
+        matrix[i, j] = matrix[j, i] = correlation or 0.0
+    # Correlations over different subsets of the rows need not form an invertible matrix.
+    variances, axes = np.linalg.eigh(matrix)
+    return axes * np.maximum(variances, _SMALLEST_VARIANCE) @ axes.T
+
+
+def _inverses_by_pattern(correlations: np.ndarray) -> list:
+    """For each bit set of known features, the inverse of their correlations, padded with zeros."""
+    size = len(correlations)
+    inverses = np.zeros((2**size, size, size))
+    for pattern in range(1, 2**size):
+        known = [place for place in range(size) if pattern >> place & 1]
+        block = np.ix_(known, known)
+        inverses[pattern][block] = np.linalg.inv(correlations[block])
+    return inverses.tolist()
