@@ -42,6 +42,8 @@ def _split(df: DataFrame, key: str, labelled: str, /, **columns: str) -> Snapsho
 
 
 def _encode_tokens(rows: DataFrame) -> DataFrame:
+    # Having no tokens says something too, and it keeps the vocabulary from being empty.
+    rows = with_expressions(rows, _tokens="IF(size(_tokens) > 0, _tokens, array(''))")
     encoder = CountVectorizer(
         inputCol="_tokens", outputCol="_encoded", vocabSize=VOCABULARY_SIZE, binary=True
     )
@@ -91,8 +93,8 @@ def regress(
 def classify(df: DataFrame, *, key: str, labelled: str, target: str, tokens: str) -> DataFrame:
     """Add ``held_out``, a naive Bayes ``prediction`` of a text ``target``, and its ``confidence``.
 
-    The arguments are as in :func:`regress`. A row without known tokens gets the most frequent
-    class. The model tells the ``MAX_CLASSES`` most frequent classes apart.
+    The arguments are as in :func:`regress`. A row whose tokens are all unseen gets the most
+    frequent class. The model tells the ``MAX_CLASSES`` most frequent classes apart.
     """
     rows, training_rows, _ = _split(df, key, labelled, _target=target, _tokens=tokens)
     output = [*map(quote, df.columns), "held_out"]

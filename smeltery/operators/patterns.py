@@ -30,24 +30,29 @@ def cluster(
     count, scales = df.where(usable).selectExpr("count(*)", f"array({moments})").first()
     if not count:
         return with_expressions(df, segment="int(NULL)")
-    scaled = ", ".join(
-        f"IF({usable}, ({sql} - {literal(mean)}) / {literal(deviation)}, 0)"
-        if deviation > 1e-12
-        else "0D"
+    scaled = [
+        f"({sql} - {literal(mean)}) * {literal(1 / deviation if deviation > 1e-12 else 0.0)}"
         for sql, (mean, deviation) in zip(coordinates, scales, strict=True)
+    ]
+    placed = with_expressions(df, _point=f"IF({usable}, array({', '.join(scaled)}), NULL)")
+    distances = ", ".join(
+        " + ".join(f"pow(_point[{axis}] - {literal(x)}, 2)" for axis, x in enumerate(center))
+        for center in sorted(_centers(placed.where(usable), k, seeds))
     )
-    placed = with_expressions(df, _point=f"array({scaled})")
-    with Workspace(df.sparkSession, "points") as scratch:
+    nearest = f"int(array_position(array({distances}), array_min(array({distances}))))"
+    return with_expressions(placed, segment=nearest).drop("_point")
+
+
+def _centers(placed: DataFrame, k: int, seeds: Sequence[int]) -> list[list[float]]:
+    with Workspace(placed.sparkSession, "points") as scratch:
         # Equal points are merged into one with a weight, so copies cannot crowd out the seeding.
-        distinct = scratch.save(placed.where(usable).groupBy("_point").count()).rows
-        points = distinct.withColumn("_vector", array_to_vector("_point"))
-        kmeans = KMeans(k=k, featuresCol="_vector", weightCol="count", predictionCol="_cluster")
-        models = [kmeans.setSeed(seed).fit(points) for seed in seeds]
-        model = min(models, key=lambda fitted: fitted.summary.trainingCost)
-    by_first_coordinate = np.argsort([center[0] for center in model.clusterCenters()])
-    number = f"int(array_position(array({', '.join(map(str, by_first_coordinate))}), _cluster))"
-    assigned = model.transform(placed.withColumn("_vector", array_to_vector("_point")))
-    return assigned.selectExpr(*map(quote, df.columns), f"IF({usable}, {number}, NULL) AS segment")
+        distinct = scratch.save(placed.groupBy("_point").count())
+        if k == 1 or distinct.counted <= k:
+            return [point for point, _ in distinct.rows.take(k)]
+        points = distinct.rows.withColumn("features", array_to_vector("_point"))
+        models = [KMeans(k=k, weightCol="count", seed=seed).fit(points) for seed in seeds]
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        return [center.tolist() for center in tightest.clusterCenters()]
 
 
 def score_anomalies(df: DataFrame, features: Mapping[str, str]) -> DataFrame:

@@ -17,7 +17,8 @@ from smeltery.sources import folders
 FORMATS = ("csv", "json", "parquet")
 ROWS_PER_TEXT_FILE = 50_000
 
-_CSV_DIALECT = {"header": True, "escape": '"'}
+# Quotes are escaped by doubling them, and no other character is special.
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _Reader = DataFrameReader | DataStreamReader
 
 

@@ -164,7 +164,7 @@ class StoredTable:
         return [
             staging
             for staging in folders.children(self.spark, f"{self.path}/_staged")
-            if not folders.exists(self.spark, f"{staging}/applied.json")
+            if folders.read_marker(self.spark, f"{staging}/applied.json") is None
             and folders.read_marker(self.spark, f"{staging}/change.json")
         ]
 
