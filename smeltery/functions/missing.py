@@ -27,7 +27,10 @@ _PLACEHOLDER_LOOKALIKE = r"(?i)^[ \t]*+(?:\[\]|\{\}|null|none|n/a|na|nan|undefin
 def is_missing(value: str, sql_type: str, placeholders: Sequence[str] = PLACEHOLDERS) -> str:
     """Whether cleaning treats the value as null: null, NaN, only spaces, or a placeholder."""
     if sql_type == "string":
-        return f"({value} IS NULL OR trim({value}) = '' OR {one_of(value, placeholders)})"
+        # Checking the length first spares ids and long texts from being hashed.
+        longest = max((len(text.encode()) for text in placeholders), default=0)
+        listed = f"octet_length({value}) <= {longest} AND {one_of(value, placeholders)}"
+        return f"({value} IS NULL OR trim({value}) = '' OR ({listed}))"
     if sql_type in ("float", "double"):
         return f"({value} IS NULL OR isnan({value}))"
     return f"({value} IS NULL)"
@@ -42,4 +45,9 @@ def is_gap(value: str, sql_type: str, placeholders: Sequence[str] = PLACEHOLDERS
 
 def looks_missing(text: str) -> str:
     """Whether the text is null or resembles a placeholder once case and padding are ignored."""
-    return f"({text} IS NULL OR {text} RLIKE r'{_PLACEHOLDER_LOOKALIKE}')"
+    # Only short or padded texts can match, and the others are spared the pattern.
+    candidate = (
+        f"octet_length({text}) <= {max(map(len, PLACEHOLDERS))} OR {text} < '!' "
+        rf"OR endswith({text}, ' ') OR endswith({text}, '\t')"
+    )
+    return f"({text} IS NULL OR (({candidate}) AND {text} RLIKE r'{_PLACEHOLDER_LOOKALIKE}'))"

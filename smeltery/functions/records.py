@@ -8,7 +8,6 @@ from smeltery.functions.sql import ddl, let, literal, one_of
 # The quantifiers are possessive, so matching needs neither backtracking nor stack on long files.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
@@ -71,27 +70,34 @@ def json_value(staged: str, sql_type: str, *, non_finite: bool = False) -> str:
     return f"CASE WHEN {accepted} THEN try_cast({staged} AS {sql_type}) END"
 
 
-def json_field_kinds(content: str) -> str:
-    """For each object of a file, an array of ``(field, kind)``; of a repeated key the last counts.
+def tagged_json_fields(content: str) -> str:
+    """For each object of a file, its ``(key, value)`` texts; of a repeated key the last counts.
 
-    A kind is null, 'empty' for an empty string, 'string', 'array', 'struct', 'boolean', 'bigint'
-    or 'double'. Every string gets a leading ``s`` before parsing, which tells "40" from 40.
+    A space is put after every quote before parsing. Between tokens it means nothing, and at the
+    start of a string it is a tag that tells "40" from 40.
     """
-    marked = f"""regexp_replace({content}, {literal(_JSON_STRING)}, '"s$1')"""
-    kind = """CASE
-        WHEN entry.value IS NULL THEN NULL
-        WHEN entry.value = 's' THEN 'empty'
-        WHEN startswith(entry.value, 's') THEN 'string'
-        WHEN startswith(entry.value, '[') THEN 'array'
-        WHEN startswith(entry.value, '{') THEN 'struct'
-        WHEN entry.value IN ('true', 'false') THEN 'boolean'
-        WHEN contains(entry.value, '.') OR try_cast(entry.value AS bigint) IS NULL THEN 'double'
-        ELSE 'bigint' END"""
+    tagged = f"""replace({content}, '"', '" ')"""
     last_entries = """IF(
         size(array_distinct(map_keys(record))) = size(record),
         map_entries(record),
         filter(map_entries(record), (entry, place) ->
             NOT array_contains(slice(map_keys(record), place + 2, size(record)), entry.key)))"""
-    described = f"named_struct('field', substr(entry.key, 2), 'kind', {kind})"
-    records = json_objects(marked, "map<string, string>")
-    return f"transform({records}, record -> transform({last_entries}, entry -> {described}))"
+    return f"transform({json_objects(tagged, 'map<string, string>')}, record -> {last_entries})"
+
+
+def json_name(tagged: str) -> str:
+    """A key from :func:`tagged_json_fields` as the file has it."""
+    return f"""replace(substr({tagged}, 2), '" ', '"')"""
+
+
+def json_kind(tagged: str) -> str:
+    """The SQL type of a value from :func:`tagged_json_fields`, or 'empty' for an empty string."""
+    return f"""CASE
+        WHEN {tagged} IS NULL THEN NULL
+        WHEN {tagged} = ' ' THEN 'empty'
+        WHEN startswith({tagged}, ' ') THEN 'string'
+        WHEN startswith({tagged}, '[') THEN 'array'
+        WHEN startswith({tagged}, '{{') THEN 'struct'
+        WHEN {tagged} IN ('true', 'false') THEN 'boolean'
+        WHEN contains({tagged}, '.') OR try_cast({tagged} AS bigint) IS NULL THEN 'double'
+        ELSE 'bigint' END"""

@@ -1,6 +1,6 @@
-"""Walking parent links of any length by pointer doubling.
+"""Walking parent links of any length by pointer jumping.
 
-Every pass doubles the distance that a node can see, so the passes grow with the logarithm of the
+Every pass multiplies the distance that a node can see, so the passes grow with the logarithm of the
 longest chain. Each keeps one row per node; the pairs of ancestors and descendants are never built.
 """
 
@@ -12,6 +12,9 @@ from smeltery.functions.sql import named, quote
 from smeltery.operators.joins import flag_parent, lookup
 from smeltery.sources.workspace import Workspace
 
+# Three leaps between two writes quadruple the distance covered.
+_LEAPS_PER_PASS = 3
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow each node's parents to the end.
@@ -50,13 +53,13 @@ def _unrooted_ancestors(state: DataFrame) -> DataFrame:
 
 
 def _leap(state: DataFrame) -> DataFrame:
-    onward = state.selectExpr(
-        "node AS ancestor", "struct(ancestor, steps, rooted) AS onward"
-    )
-    moved = lookup(state.where("NOT rooted"), onward, "ancestor", "inner").selectExpr(
-        "node", "parent", "onward.ancestor", "steps + onward.steps AS steps", "onward.rooted"
-    )
-    return state.where("rooted").unionByName(moved)
+    onward = state.selectExpr("node AS ancestor", "struct(ancestor, steps, rooted) AS onward")
+    moving = state.where("NOT rooted")
+    for _ in range(_LEAPS_PER_PASS):
+        moving = lookup(moving, onward, "ancestor").selectExpr(
+            "node", "parent", "onward.ancestor", "steps + onward.steps AS steps", "onward.rooted"
+        )
+    return state.where("rooted").unionByName(moving)
 
 
 def roll_up(forest: DataFrame, measures: Mapping[str, str]) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Small supervised models with an honest holdout, trained in a few passes over the data.
+"""Small supervised models with an honest holdout.
 
+The data is read twice: once to merge equal training rows into weighted cases, and once to predict.
 Labels and list entries enter as tokens. A model has a weight for each of the ``VOCABULARY_SIZE``
 most frequent tokens, which bounds its size; rarer and unseen tokens simply carry no weight.
 """
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from smeltery.functions.sql import literal, named, quote
 from smeltery.functions.text import label_key
 from smeltery.operators.frames import with_expressions
-from smeltery.sources.workspace import Snapshot, Workspace
+from smeltery.sources.workspace import Workspace
 
 HOLDOUT_PERCENT = 20
 VOCABULARY_SIZE = 1000
@@ -30,24 +32,29 @@ def label_tokens(columns: Iterable[str]) -> str:
     return f"array({', '.join(tokens)})"
 
 
-def _split(df: DataFrame, key: str, labelled: str, /, **columns: str) -> Snapshot:
-    """Add ``held_out`` and the model's columns, where ``_target`` is null outside the training set.
+def _with_holdout(df: DataFrame, key: str, labelled: str) -> tuple[DataFrame, str]:
+    """The rows with ``held_out``, and the condition for those that may be trained on.
 
     The holdout depends on the key's hash alone, so all rows of one key fall on the same side.
     """
     reserved = f"pmod(xxhash64({quote(key)}), 100) < {HOLDOUT_PERCENT}"
-    columns["_target"] = f"CASE WHEN ({labelled}) AND NOT {reserved} THEN {columns['_target']} END"
-    marked = with_expressions(df, held_out=f"({labelled}) IS TRUE AND {reserved}", **columns)
-    return Workspace(df.sparkSession, "features").save(marked, counting="_target IS NOT NULL")
+    marked = with_expressions(df, held_out=f"({labelled}) IS TRUE AND {reserved}")
+    return marked, f"({labelled}) AND NOT {reserved}"
 
 
-def _encode_tokens(rows: DataFrame) -> DataFrame:
+def _with_tokens(df: DataFrame, tokens: str) -> DataFrame:
     # Having no tokens says something too, and it keeps the vocabulary from being empty.
-    rows = with_expressions(rows, _tokens="IF(size(_tokens) > 0, _tokens, array(''))")
-    encoder = CountVectorizer(
-        inputCol="_tokens", outputCol="_encoded", vocabSize=VOCABULARY_SIZE, binary=True
-    )
-    return encoder.fit(rows.where("_target IS NOT NULL")).transform(rows)
+    listed = with_expressions(df, _tokens=tokens)
+    return with_expressions(listed, _tokens="IF(size(_tokens) > 0, sort_array(_tokens), array(''))")
+
+
+def _token_encoder(training: DataFrame) -> CountVectorizerModel:
+    columns = {"inputCol": "_tokens", "outputCol": "_encoded"}
+    return CountVectorizer(**columns, vocabSize=VOCABULARY_SIZE, binary=True).fit(training)
+
+
+def _clip(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {literal(low)}), {literal(high)})"
 
 
 def regress(
@@ -61,33 +68,34 @@ def regress(
     the training labels. They are null only if there is nothing to train on.
     """
     features = {f"_number_{place}": f"double({sql})" for place, sql in enumerate(numbers)}
-    finite = f"IF(abs({target}) < double('inf'), double({target}), NULL)"
-    rows, training_rows, _ = _split(df, key, labelled, _target=finite, _tokens=tokens, **features)
-    output = [*map(quote, df.columns), "held_out"]
-    if not training_rows:
-        return rows.selectExpr(*output, "double(NULL) AS prediction")
-
-    usual = {name: f"percentile_approx({name}, array(0.001, 0.999))" for name in features}
-    limits = named(**usual, prediction="array(min(_target), max(_target))")
-    clipped = {
-        name: f"least(greatest({name}, {literal(low)}), {literal(high)})"
-        for name, (low, high) in rows.where(
-            "_target IS NOT NULL"
-        ).agg(*limits).first().asDict().items()
-    }
-    prediction = clipped.pop("prediction")
-    assembler = VectorAssembler(inputCols=["_encoded", *features], outputCol="_features")
-    encoded = assembler.transform(_encode_tokens(with_expressions(rows, **clipped)))
-    training = encoded.where("_target IS NOT NULL")
-
-    ridge = LinearRegression(
-        featuresCol="_features", labelCol="_target", regParam=0.001, solver="normal"
-    )
-    rough = ridge.fit(training)
+    marked, trainable = _with_holdout(df, key, labelled)
+    rows = with_expressions(_with_tokens(marked, tokens), **features)
+    labels = with_expressions(rows.where(trainable), _target=f"double({target})")
+    merged = labels.where("abs(_target) < double('inf')").groupBy("_tokens", *features, "_target")
+    output = list(map(quote, marked.columns))
+    with Workspace(df.sparkSession, "training") as scratch:
+        cases = scratch.save(merged.count())
+        if not cases.counted:
+            return marked.selectExpr(*output, "double(NULL) AS prediction")
+        usual = {name: f"percentile_approx({name}, array(0.001, 0.999))" for name in features}
+        limits = cases.rows.agg(
+            *named(**usual, _target="array(min(_target), max(_target))")
+        ).first()
+        clipped = {name: _clip(name, *limits[name]) for name in features}
+        assembler = VectorAssembler(inputCols=["_encoded", *features], outputCol="_features")
+        encoder = PipelineModel([_token_encoder(cases.rows), assembler])
+        model = _fit_without_outliers(encoder.transform(with_expressions(cases.rows, **clipped)))
+    scored = model.transform(encoder.transform(with_expressions(rows, **clipped)))
+    return scored.selectExpr(*output, f"{_clip('prediction', *limits['_target'])} AS prediction")
+
+
+def _fit_without_outliers(cases: DataFrame) -> LinearRegressionModel:
+    columns = {"featuresCol": "_features", "labelCol": "_target", "weightCol": "count"}
+    ridge = LinearRegression(**columns, regParam=0.001, solver="normal")
+    rough = ridge.fit(cases)
     tolerance = _OUTLIER_SIGMAS * rough.summary.rootMeanSquaredError
-    inliers = rough.transform(training).where(f"abs(prediction - _target) <= {literal(tolerance)}")
-    model = ridge.fit(inliers.drop("prediction"))
-    return model.transform(encoded).selectExpr(*output, f"{prediction} AS prediction")
+    inliers = rough.transform(cases).where(f"abs(prediction - _target) <= {literal(tolerance)}")
+    return ridge.fit(inliers.drop("prediction"))
 
 
 def classify(df: DataFrame, *, key: str, labelled: str, target: str, tokens: str) -> DataFrame:
@@ -96,19 +104,22 @@ def classify(df: DataFrame, *, key: str, labelled: str, target: str, tokens: str
     The arguments are as in :func:`regress`. A row whose tokens are all unseen gets the most
     frequent class. The model tells the ``MAX_CLASSES`` most frequent classes apart.
     """
-    rows, training_rows, _ = _split(df, key, labelled, _target=target, _tokens=tokens)
-    output = [*map(quote, df.columns), "held_out"]
-    if not training_rows:
-        return rows.selectExpr(*output, "string(NULL) AS prediction", "double(NULL) AS confidence")
-
-    frequencies = rows.where("_target IS NOT NULL").groupBy("_target").count()
-    frequent = frequencies.orderBy(["count", "_target"], ascending=[False, True]).take(MAX_CLASSES)
-    classes = f"array({', '.join(literal(name) for name, _ in frequent)})"
-    encoded = with_expressions(
-        _encode_tokens(rows), _class=f"array_position({classes}, _target) - 1"
-    )
-    bayes = NaiveBayes(featuresCol="_encoded", labelCol="_class")
-    scored = bayes.fit(encoded.where("_class >= 0")).transform(encoded)
+    marked, trainable = _with_holdout(df, key, labelled)
+    rows = _with_tokens(marked, tokens)
+    merged = rows.where(trainable).groupBy("_tokens", *named(_target=target))
+    output = list(map(quote, marked.columns))
+    with Workspace(df.sparkSession, "training") as scratch:
+        cases = scratch.save(merged.count())
+        if not cases.counted:
+            return with_expressions(marked, prediction="string(NULL)", confidence="double(NULL)")
+        frequencies = cases.rows.groupBy("_target").agg(*named(rarity="-sum(count)"))
+        frequent = frequencies.orderBy("rarity", "_target").take(MAX_CLASSES)
+        classes = f"array({', '.join(literal(name) for name, _ in frequent)})"
+        numbered = with_expressions(cases.rows, _class=f"array_position({classes}, _target) - 1")
+        encoder = _token_encoder(cases.rows)
+        bayes = NaiveBayes(featuresCol="_encoded", labelCol="_class", weightCol="count")
+        model = bayes.fit(encoder.transform(numbered.where("_class >= 0")))
+    scored = model.transform(encoder.transform(rows))
     return scored.withColumn("_chances", vector_to_array("probability")).selectExpr(
         *output, f"{classes}[int(prediction)] AS prediction", "array_max(_chances) AS confidence"
     )

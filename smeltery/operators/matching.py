@@ -20,7 +20,9 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """
     signatures = _signatures(texts.toDF("text"))
     characters = signatures.where("width = 1").selectExpr("signature", "text AS text_b")
-    met = lookup(signatures.withColumnRenamed("text", "text_a"), characters, "signature", "inner")
+    probes = signatures.withColumnRenamed("text", "text_a")
+    # Spark's size estimate ignores that each text became many rows, so it must not broadcast them.
+    met = lookup(probes, characters.hint("merge"), "signature", "inner")
     pairs = met.where("(width = 0 OR text_a < text_b) AND levenshtein(text_a, text_b, 1) = 1")
     return pairs.select("text_a", "text_b").distinct()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.functions.measures import DEFAULT_THRESHOLDS, Thresholds, percent
 from smeltery.functions.missing import PLACEHOLDERS, is_gap, is_missing, looks_missing
-from smeltery.functions.sql import literal, named, names_where, quote, rows_of
+from smeltery.functions.sql import literal, named, names_where, quote
 from smeltery.operators.cleaning import missing_tests
 from smeltery.operators.frames import aggregate_to_rows, with_expressions
 
@@ -52,13 +52,9 @@ def grade_rows(df: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Da
 
 def gap_spellings(df: DataFrame) -> DataFrame:
     """Count each text that is or resembles a missing value, and say who recognises it."""
-    cells = rows_of(
-        {"column_name": literal(name), "value": quote(name)}
-        for name, sql_type in df.dtypes
-        if sql_type == "string"
-    )
+    texts = [quote(name) for name, sql_type in df.dtypes if sql_type == "string"]
     counts = (
-        df.selectExpr(f"inline({cells})")
+        df.unpivot([], texts, "column_name", "value")
         .where(looks_missing("value"))
         .groupBy("column_name", "value")
         .agg(*named(row_count="count(*)"))
@@ -74,9 +70,14 @@ def gap_overlaps(df: DataFrame) -> DataFrame:
     Rows are first counted by their set of missing columns, and only the distinct sets are paired.
     Each column is also paired with itself, which gives its own count without a second scan.
     """
-    patterns = df.selectExpr(f"{names_where(_gap_tests(df))} AS gaps").groupBy("gaps").count()
+    tests = _gap_tests(df)
+    flags = {name: f"_gap_{place}" for place, name in enumerate(tests)}
+    patterns = df.groupBy(*named(**{flags[name]: test for name, test in tests.items()})).count()
+    gaps = names_where(flags)
+    # Exploding the column instead of its expression would make Spark infer a filter over all flags,
+    # from which it derives a number of constraints that is exponential in the table's width.
     pairs = (
-        patterns.selectExpr("*", "posexplode(gaps) AS (place, column_a)")
+        patterns.selectExpr("count", f"{gaps} AS gaps", f"posexplode({gaps}) AS (place, column_a)")
         .selectExpr("count", "column_a", "explode(slice(gaps, place + 1, size(gaps))) AS column_b")
         .groupBy("column_a", "column_b")
         .agg(*named(missing_both="sum(count)"))
@@ -100,15 +101,21 @@ def estimate_distinct(df: DataFrame, precision: int = 14) -> DataFrame:
     Each column has a HyperLogLog sketch of ``2**precision`` buckets; 14 errs by about 0.8 percent.
     """
     columns = [name for name, sql_type in df.dtypes if not sql_type.startswith("array")]
-    rows = []
-    for name, missing in missing_tests(df, columns).items():
-        present = f"count_if(NOT {missing})"
-        sketch = f"hll_sketch_agg(IF({missing}, NULL, xxhash64({quote(name)})), {precision:d})"
-        estimate = f"least(hll_sketch_estimate({sketch}), {present})"
-        rows.append(
-            {"column_name": literal(name), "present": present, "distinct_estimate": estimate}
-        )
-    return aggregate_to_rows(df, rows)
+    hashes = {
+        name: f"IF({missing}, NULL, xxhash64({quote(name)}))"
+        for name, missing in missing_tests(df, columns).items()
+    }
+    rows = (
+        {
+            "column_name": literal(name),
+            "present": f"count({quote(name)})",
+            "sketch": f"hll_sketch_agg({quote(name)}, {precision:d})",
+        }
+        for name in columns
+    )
+    return aggregate_to_rows(df.select(*named(**hashes)), rows).selectExpr(
+        "column_name", "present", "least(hll_sketch_estimate(sketch), present) AS distinct_estimate"
+    )
 
 
 def frequent_values(df: DataFrame, columns: Iterable[str], share: float = 0.01) -> DataFrame:

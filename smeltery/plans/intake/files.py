@@ -4,7 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from smeltery.functions.records import csv_records, json_field_kinds, json_objects
+from smeltery.functions.records import (
+    csv_records,
+    json_kind,
+    json_name,
+    json_objects,
+    tagged_json_fields,
+)
 from smeltery.functions.sql import literal, named, one_of
 from smeltery.operators.joins import lookup
 from smeltery.rules import TableSpec
@@ -40,13 +46,13 @@ def infer_json_fields(files: DataFrame, specs: Iterable[TableSpec]) -> DataFrame
     in_folder = files.selectExpr("regexp_extract(path, '^([^/]*)/') AS source", "*").where(
         f"{one_of('source', columns)} AND endswith(path, '.json')"
     )
-    records = in_folder.selectExpr("source", f"explode({json_field_kinds('content')}) AS fields")
+    records = in_folder.selectExpr("source", f"explode({tagged_json_fields('content')}) AS fields")
     # An extra entry without a name counts the records in the same pass.
     entries = records.selectExpr("source", "inline(array_append(fields, NULL))")
     fields = (
-        entries.groupBy("source", "field", "kind")
+        entries.groupBy("source", "key", *named(kind=json_kind("value")))
         .count()
-        .groupBy("source", "field")
+        .groupBy("source", *named(field=json_name("key")))
         .agg(
             *named(
                 entries="sum(count)",

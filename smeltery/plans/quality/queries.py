@@ -11,6 +11,7 @@ from smeltery.operators.frames import labelled, union_all
 from smeltery.plans.quality import report
 from smeltery.plans.silver.jobs import export_path
 from smeltery.session import concurrently
+from smeltery.sources.workspace import Workspace
 
 
 def _for_each_source(
@@ -25,8 +26,9 @@ def data_quality_report(
 ) -> DataFrame:
     """Store the report that flags every column of the bronze exports by its missing values."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
-    paths = concurrently(spark, lambda spec: export_path(source, lake, spec), SOURCES)
-    report.run_quality_job(paths, lake.quality_table)
+    with Workspace(spark, "landing") as scratch:
+        paths = concurrently(spark, lambda spec: export_path(source, spec, scratch), SOURCES)
+        report.run_quality_job(paths, lake.quality_table)
     return lake.quality_table.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from smeltery.functions.parsing import FLOAT_TYPES, INTEGER_TYPES, known_date
-from smeltery.functions.sql import literal, names_where, quote, rows_of
+from smeltery.functions.sql import literal, named, names_where, quote, rows_of
 from smeltery.operators.cleaning import (
     conform,
     is_kept,
@@ -17,19 +17,17 @@ from smeltery.rules import TableSpec
 
 def audit_stages(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in and out and the cells changed by each stage of cleaning, from one scan."""
-    given = {name: f"_given_{place}" for place, name in enumerate(raw.columns)}
-    flags = {flag: f"{quote(name)} IS NOT NULL" for name, flag in given.items()}
-    rows = conform(with_expressions(raw, **flags), spec)
-    defaulted = {*spec.defaults.scalars, *spec.defaults.lists} - set(spec.dropped)
+    rows = conform(raw.selectExpr("*", "struct(*) AS _raw"), spec)
     missing = missing_tests(rows, [*raw.columns, *spec.derived], spec.placeholders)
-    nulled = " + ".join(f"int({flag} AND {missing[name]})" for name, flag in given.items())
-    filled = " + ".join(f"int({test})" for name, test in missing.items() if name in defaulted)
-    kept = is_kept(rows, spec)
-    totals = rows.selectExpr(
+    flags = rows.select("_raw", *named(**missing, _kept=is_kept(rows, spec)))
+    defaulted = {*spec.defaults.scalars, *spec.defaults.lists} - set(spec.dropped)
+    nulled = (f"count_if({name} AND _raw.{name} IS NOT NULL)" for name in map(quote, raw.columns))
+    filled = (f"count_if({quote(name)} AND _kept)" for name in missing if name in defaulted)
+    totals = flags.selectExpr(
         "count(*) AS raw_rows",
-        f"count_if({kept}) AS kept_rows",
-        f"coalesce(sum({nulled}), 0) AS nulled",
-        f"coalesce(sum(IF({kept}, {filled or 0}, 0)), 0) AS filled",
+        "count_if(_kept) AS kept_rows",
+        f"{' + '.join(nulled)} AS nulled",
+        f"{' + '.join(filled) or '0L'} AS filled",
     )
     stages = rows_of(
         {

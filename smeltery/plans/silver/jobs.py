@@ -13,6 +13,7 @@ from smeltery.rules import TableSpec
 from smeltery.sources import folders
 from smeltery.sources.exports import format_of, read_export, write_export
 from smeltery.sources.tables import RowCounts, StoredTable
+from smeltery.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +25,13 @@ def land(source: Tables, lake: Lake, spec: TableSpec) -> None:
         write_export(source.raw(spec), target)
 
 
-def export_path(source: Tables, lake: Lake, spec: TableSpec) -> str:
-    """The path of a raw table in its own format. One that is held in another is landed first."""
+def export_path(source: Tables, spec: TableSpec, scratch: Workspace) -> str:
+    """The path of a raw table in its own format; one held in another is landed in ``scratch``."""
     if format_of(source.raw_path(spec)) == format_of(spec.export):
         return source.raw_path(spec)
-    land(source, lake, spec)
-    return lake.raw_path(spec)
+    landing = Lake(source.spark, scratch.path)
+    land(source, landing, spec)
+    return landing.raw_path(spec)
 
 
 def run_silver_job(

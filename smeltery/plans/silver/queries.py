@@ -20,6 +20,7 @@ from smeltery.plans.silver import audit
 from smeltery.plans.silver.jobs import dates_as_text, export_path, run_silver_job
 from smeltery.rules import TableSpec
 from smeltery.session import concurrently
+from smeltery.sources.workspace import Workspace
 
 DATED_TASKS = "dated_tasks"
 
@@ -28,7 +29,8 @@ def _from_export(
     spark: SparkSession, data_dir: str, lake_dir: str | None, spec: TableSpec
 ) -> DataFrame:
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
-    run_silver_job(spec, export_path(source, lake, spec), lake.silver_table(spec))
+    with Workspace(spark, "landing") as scratch:
+        run_silver_job(spec, export_path(source, spec, scratch), lake.silver_table(spec))
     return dates_as_text(lake.silver(spec))
 
 

@@ -21,7 +21,8 @@ def label_standardization(
 
     def deliver(spec: TableSpec) -> None:
         rows = forms.with_standard_labels(tables[spec], spec, spellings)
-        lake.table("standardized", spec.silver_name).write(rows, spec.partition_columns(grain))
+        table = lake.table("standardized", spec.silver_name)
+        table.write(rows, spec.partition_columns(grain), rebalance=grain != "year")
 
     concurrently(spark, deliver, tables)
     return spellings

@@ -70,7 +70,8 @@ def _read_csv(reader: _Reader, path: str, columns: Mapping[str, str] | None) ->
 
 
 def _read_json(reader: _Reader, path: str, columns: Mapping[str, str] | None) -> DataFrame:
-    reader.options(multiLine=True, mode="FAILFAST")
+    # Without a named encoding, Spark goes back to the file for each list or number in a text field.
+    reader.options(multiLine=True, mode="FAILFAST", encoding="UTF-8")
     if not columns:
         return reader.json(path)
     staged = reader.schema(ddl(json_staging_types(columns))).json(path)

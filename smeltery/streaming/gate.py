@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from smeltery.functions.sql import quote
-from smeltery.operators.joins import flag_parent
+from smeltery.operators.joins import with_parent, without_parent
 from smeltery.sources import folders
 from smeltery.sources.tables import IncompleteTableError
-from smeltery.sources.workspace import Workspace
 from smeltery.streaming.runner import Run
 
 
@@ -60,14 +59,10 @@ class ParentGate:
         if number > 0:
             earlier = self.spark.read.schema(schema).parquet(self._waiting_after(number - 1))
             children = children.union(earlier)
-        with Workspace(self.spark, "gate") as scratch:
-            judged = scratch.save(flag_parent(children, column, parents, "_free", "parent")).rows
-            outputs = {
-                "_free": f"{self.path}/released/batch={number}",
-                "NOT _free": self._waiting_after(number),
-            }
-            for condition, folder in outputs.items():
-                judged.where(condition).drop("_free").write.parquet(folder, mode="overwrite")
+        released = with_parent(children, column, parents, "parent")
+        released.write.parquet(f"{self.path}/released/batch={number}", mode="overwrite")
+        waiting = without_parent(children, column, parents, "parent")
+        waiting.write.parquet(self._waiting_after(number), mode="overwrite")
         progress = {"batch": number, "schema": schema.jsonValue()}
         folders.write_marker(self.spark, f"{self.path}/_progress.json", progress)
 

@@ -44,6 +44,7 @@ ODD_JSON = [
     *('{"tags": ["a"', '{"estimated_hours": [1,', '{"estimated_hours": 01}', '{"id": "a\tb"}'),
     '{"id": "first", "id": "last", "estimated_hours": 1, "estimated_hours": "2", "ID": "upper"}',
     '{"id": "x", "actual_hours": 4, "actual_hours": null, "new": {"k": 1, "k": 2}, "": 1}',
+    '{"a \\"quoted\\" name": " ", " padded ": "\\""}',
     '{"id": "", "name": 3, "status": true, "tags": ["a", null], "description": "\\u00e9\\"\\\\"}',
     '[{"estimated_hours": 1.0}, {"estimated_hours": 2147483648}, {"estimated_hours": -7}]',
     '[{"big": 9223372036854775808, "whole": 1, "mixed": 1, "blank": "", "exponent": 1e2},'
