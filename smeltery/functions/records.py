@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from smeltery.functions.parsing import FLOAT_TYPES, INTEGER_TYPES
 from smeltery.functions.sql import ddl, let, literal, one_of
 
+# In CSV a quote is escaped by doubling it, and no other character is special.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # The quantifiers are possessive, so matching needs neither backtracking nor stack on long files.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
@@ -25,7 +28,8 @@ def csv_records(content: str) -> str:
 def csv_fields(record: str, names: Iterable[str]) -> str:
     """A struct of one record's fields by position, as text; empty and absent fields are null."""
     schema = ddl(dict.fromkeys(names, "string"))
-    return f"""from_csv({record}, {literal(schema)}, map('escape', '"'))"""
+    options = ", ".join(literal(text) for option in CSV_QUOTING.items() for text in option)
+    return f"from_csv({record}, {literal(schema)}, map({options}))"
 
 
 def json_objects(content: str, object_type: str = "struct<unread: string>") -> str:

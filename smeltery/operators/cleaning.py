@@ -71,22 +71,27 @@ def require_columns(
     return df.where(all_present(df, columns, placeholders))
 
 
-def fill_defaults(df: DataFrame, defaults: Defaults) -> DataFrame:
-    """Replace nulls and NaN with defaults, each cast to its column's own type.
+def clean_lists(df: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Make real lists non-null and free of blanks; fill lists held as text, without parsing them.
 
-    A real list also loses its blank elements and is empty instead of null. A list held as text is
-    not parsed. An absent list column is skipped; any other absent column is an error.
+    Absent columns are skipped.
     """
-    filled, values = {}, defaults.scalars
-    for name, sql_type in _types_of(df, values).items():
-        value = f"nanvl({quote(name)}, NULL)" if sql_type in FLOAT_TYPES else quote(name)
-        filled[name] = f"coalesce({value}, try_cast({literal(values[name])} AS {sql_type}))"
+    cleaned = {}
     for name, sql_type in df.dtypes:
-        if name in defaults.lists and sql_type.startswith("array"):
-            filled[name] = f"coalesce({without_blanks(quote(name))}, array())"
-        elif name in defaults.lists:
-            filled[name] = f"coalesce({quote(name)}, {literal(NO_LIST)})"
-    return with_expressions(df, **filled)
+        if name in columns and sql_type.startswith("array"):
+            cleaned[name] = f"coalesce({without_blanks(quote(name))}, array())"
+        elif name in columns:
+            cleaned[name] = f"coalesce({quote(name)}, {literal(NO_LIST)})"
+    return with_expressions(df, **cleaned)
+
+
+def fill_defaults(df: DataFrame, defaults: Defaults) -> DataFrame:
+    """Replace nulls and NaN with defaults in each column's type. An absent column is an error."""
+    types, filled = _types_of(df, [*defaults.scalars, *defaults.lists]), {}
+    for name, default in defaults.scalars.items():
+        value = f"nanvl({quote(name)}, NULL)" if types[name] in FLOAT_TYPES else quote(name)
+        filled[name] = f"coalesce({value}, try_cast({literal(default)} AS {types[name]}))"
+    return clean_lists(with_expressions(df, **filled), defaults.lists)
 
 
 def stamp(df: DataFrame, column: str = "received_at", as_of: datetime | None = None) -> DataFrame:

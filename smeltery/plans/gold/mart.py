@@ -113,8 +113,8 @@ def run_gold_job(
 
 
 def largest_first(mart: DataFrame) -> DataFrame:
-    """The mart's rows by headcount, descending."""
-    return mart.orderBy("total_employees", ascending=False)
+    """The mart's rows by headcount, descending. The key spreads equal headcounts over tasks."""
+    return mart.orderBy(mart["total_employees"].desc(), *KEY)
 
 
 def drill_down_by_hire_year(employees: DataFrame, departments: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from smeltery.functions.sql import all_of, named, quote
+from smeltery.operators.frames import with_expressions
+from smeltery.operators.joins import lookup
 from smeltery.operators.merging import replace_where
 from smeltery.rules import TableSpec
-from smeltery.session import session_settings
 from smeltery.sources import folders
 from smeltery.sources.tables import RowCounts, StoredTable
 from smeltery.sources.workspace import Workspace
@@ -67,6 +68,10 @@ def purge_before(table: StoredTable, spec: TableSpec, cutoff: date, owner: Works
     """
     expired = expired_folders(table, spec, cutoff)
     for folder in expired:
+        # The last day of a month or year takes that folder with it.
+        parent = folder.rpartition("/")[0]
+        while parent != table.path and folders.children(table.spark, parent) == [folder]:
+            folder, parent = parent, parent.rpartition("/")[0]
         owner.remove(folder)
     return expired
 
@@ -85,17 +90,24 @@ def compact(
 ) -> RowCounts:
     """Copy a silver table at a coarser grain into files of up to about the target size.
 
-    The source is only read, so it can serve readers until they are pointed at the finished copy.
+    Each new partition gets as many files as its present bytes call for, and its rows are dealt out
+    evenly among them. The source is only read, so it serves readers until they move to the copy.
     """
-    spark = source.spark
-    folders.require_apart(spark, source.path, target.path)
-    rows = source.read()
-    rows_per_file = rows.count() * target_file_bytes // folders.size_in_bytes(spark, source.path)
-    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}
-    with session_settings(spark, task_size):
-        return target.write(
-            rows, spec.partition_columns(grain), rows_per_file=max(rows_per_file, 1)
+    folders.require_apart(source.spark, source.path, target.path)
+    partition_by = spec.partition_columns(grain)
+    keys = list(map(quote, partition_by))
+    rows = source.read().selectExpr("*", "_metadata AS _file")
+    size = "sum(IF(_file.row_index = 0, _file.file_size, 0))"
+    needed = rows.groupBy(*keys).agg(*named(_files=f"ceil({size} / {target_file_bytes:d})"))
+    with Workspace(source.spark, "compaction") as scratch:
+        files = scratch.save(needed).rows
+        tasks = files.selectExpr("coalesce(sum(_files), 1)").first()[0]
+        dealt = with_expressions(
+            lookup(rows, files, partition_by),
+            _number="pmod(xxhash64(_file.file_path, _file.row_index), _files)",
         )
+        gathered = dealt.repartition(tasks, *keys, "_number").drop("_file", "_files", "_number")
+        return target.write(gathered, partition_by, rebalance=False)
 
 
 def describe_partitions(table: StoredTable, spec: TableSpec, /, **measures: str) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.functions.parsing import convert
-from smeltery.functions.records import json_staging_types, json_value
+from smeltery.functions.records import CSV_QUOTING, json_staging_types, json_value
 from smeltery.functions.sql import ddl, named, quote
 from smeltery.sources import folders
 
 FORMATS = ("csv", "json", "parquet")
 ROWS_PER_TEXT_FILE = 50_000
 
-# Quotes are escaped by doubling them, and no other character is special.
-_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_CSV_DIALECT = {"header": True, **CSV_QUOTING}
 _Reader = DataFrameReader | DataStreamReader
 
 
@@ -91,6 +90,7 @@ _READERS = {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet}
 def write_export(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_TEXT_FILE) -> None:
     """Replace the export at a path with a folder of files that :func:`read_export` reads back."""
     name = format_of(path)
+    folders.require_replaceable(df.sparkSession, path)
     if name == "parquet":
         df.write.parquet(path, mode="overwrite")
     elif name == "csv":

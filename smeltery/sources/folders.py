@@ -1,11 +1,15 @@
 """Small marker files and listings, on any file system that Spark can reach."""
 
 import json
+import re
 from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Data files, partition folders, and the markers and staging folders beside them.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_)|\.spark-staging-|[^=]+=")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path as that file system wants it."""
@@ -51,10 +55,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but an earlier Spark output, so a mistyped path does no harm."""
+    names = (entry.rpartition("/")[2] for entry in children(spark, path))
+    if is_file(spark, path) or not all(map(_SPARK_OUTPUT.match, names)):
+        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced")
 
 
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:

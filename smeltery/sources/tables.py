@@ -75,7 +75,6 @@ class StoredTable:
         *,
         keep: str | None = None,
         rebalance: bool = True,
-        rows_per_file: int | None = None,
     ) -> RowCounts:
         """Replace the whole table in one action.
 
@@ -85,9 +84,9 @@ class StoredTable:
             keep: A boolean column of ``df``. Rows where it is false are counted but not stored.
             rebalance: Gather each partition into files of even size, splitting large partitions
                 over many tasks. Without it there is no shuffle, which suits a handful of folders.
-            rows_per_file: The most rows in one file.
         """
-        counts = self._save(df, partition_by, "static", keep, rebalance, rows_per_file)
+        folders.require_replaceable(self.spark, self.path)
+        counts = self._save(df, partition_by, "static", keep, rebalance)
         self.declare(StructType([field for field in df.schema if field.name != keep]), partition_by)
         return counts
 
@@ -189,7 +188,6 @@ class StoredTable:
         overwrite: str,
         keep: str | None = None,
         rebalance: bool = True,
-        rows_per_file: int | None = None,
     ) -> RowCounts:
         if partition_by and rebalance:
             df = df.hint("rebalance", *map(quote, partition_by))
@@ -199,8 +197,6 @@ class StoredTable:
         df = df.observe(seen, *named(read="count(*)", written=f"count_if({kept})"))
         writer = (df.where(kept).drop(keep) if keep else df).write
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        if rows_per_file:
-            writer.option("maxRecordsPerFile", rows_per_file)
         with session_defaults(df.sparkSession, PARALLEL_SMALL_WRITES if partition_by else {}):
             writer.parquet(self.path, partitionBy=list(partition_by) or None)
         return RowCounts(**seen.get)

@@ -97,14 +97,20 @@ def start_reject_rate(
 ) -> StreamingQuery:
     """Keep, for each day, the share of a feed's changes that cleaning would drop.
 
-    A change can be delivered again at any time, so every ``update_id`` stays in the state.
+    A change can be delivered again at any time, so every ``update_id`` stays in the state. Streams
+    shuffle before they drop duplicates; doing it per input split first keeps a flood of copies of
+    one change from meeting in one task.
     """
     typed = conform(updates, spec)
     judged = typed.selectExpr(
-        "update_id", "CAST(changed_at AS date) AS day", f"NOT {is_kept(typed, spec)} AS dropped"
+        "update_id",
+        "CAST(changed_at AS date) AS day",
+        f"NOT {is_kept(typed, spec)} AS dropped",
+        "spark_partition_id() AS split",
     )
     days = (
-        judged.dropDuplicates(["update_id"])
+        judged.dropDuplicates(["update_id", "split"])
+        .dropDuplicates(["update_id"])
         .groupBy("day")
         .agg(*named(updates="count(*)", rejected="count_if(dropped)"))
     )

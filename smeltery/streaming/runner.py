@@ -73,8 +73,9 @@ class Run:
 def finish(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, the others are stopped and its error is raised."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

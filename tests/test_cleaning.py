@@ -58,7 +58,14 @@ def test_rules_alone_take_a_source_to_silver(orders):
     assert set(rows(silver, "string(received_at)")) == {("2025-01-01 12:00:00",)}
 
 
-@pytest.mark.parametrize("rule", [{"required": ["typo"]}, {"defaults": Defaults(strings=["typo"])}])
+@pytest.mark.parametrize(
+    "rule",
+    [
+        {"required": ["typo"]},
+        {"defaults": Defaults(strings=["typo"])},
+        {"defaults": Defaults(lists=["typo"])},
+    ],
+)
 def test_a_rule_for_an_absent_column_is_an_error(orders, rule):
     with pytest.raises(ValueError, match="typo"):
         cleaning.to_silver(orders, replace(ORDERS, **rule))
@@ -100,7 +107,7 @@ def test_real_lists_are_cleaned_and_text_lists_only_filled(spark):
     lists = cleaning.normalize_missing(
         spark.createDataFrame(records, "real array<string>, text string")
     )
-    filled = cleaning.fill_defaults(lists, Defaults(lists=["real", "text", "absent"]))
+    filled = cleaning.clean_lists(lists, ["real", "text", "absent"])
     expected = [([], "Not available"), ([], "Not available"), (["b", "N/A", "b"], '["a", " "]')]
     assert_same_rows(filled.collect(), expected)
 

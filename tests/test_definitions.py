@@ -5,7 +5,7 @@ import pytest
 from smeltery.catalog import QUERIES
 from smeltery.definitions import definition, definition_files
 from tests.awkward import write_awkward_company
-from tests.support import PROCESSING_TIMES, assert_matches_sql
+from tests.support import PROCESSING_TIMES, assert_matches_sql, run_ahead
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -15,7 +15,15 @@ def data_dir(request, tmp_path_factory) -> str:
     return write_awkward_company(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir).drop(*PROCESSING_TIMES, "data_files")
+        assert_matches_sql(result, definition(name), data_dir)
+
+    yield from run_ahead(request, compare)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in definition_files()])
-def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).drop(*PROCESSING_TIMES, "data_files")
-    assert_matches_sql(result, definition(name), data_dir)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

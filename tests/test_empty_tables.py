@@ -3,7 +3,7 @@
 import pytest
 
 from smeltery.catalog import QUERIES
-from tests.support import RAW_COLUMNS, add_extracts
+from tests.support import RAW_COLUMNS, add_extracts, run_ahead
 
 # The results that have a row per column, rule or job, and so are not empty.
 FIXED_ROWS = {
@@ -31,12 +31,13 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def nothing(tmp_path_factory) -> str:
-    return add_extracts(tmp_path_factory.mktemp("empty"), **{name: [] for name in RAW_COLUMNS})
+def results(request, spark, tmp_path_factory):
+    nothing = add_extracts(tmp_path_factory.mktemp("empty"), **{name: [] for name in RAW_COLUMNS})
+    yield from run_ahead(request, lambda name: QUERIES[name](spark, nothing).collect())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_sources(spark, nothing, name):
-    result = QUERIES[name](spark, nothing).collect()
+def test_query_on_empty_sources(results, name):
+    result = results[name].result()
     assert len(result) == FIXED_ROWS.get(name, 0)
     assert all(row.asDict().get("succeeded", True) for row in result)

@@ -11,7 +11,23 @@ from tests.support import assert_same_rows, rows
 
 def awkward_texts(count: int) -> list[str]:
     chance = random.Random(4)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "é", "😀", "\x00", "﻿"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        "\n",
+        "\r",
+        "\r\n",
+        "\\",
+        " ",
+        "\t",
+        "#",
+        "a",
+        "é",
+        "😀",
+        "\x00",
+        "\ufeff",
+    ]
     return ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(count)]
 
 

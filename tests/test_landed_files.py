@@ -58,6 +58,7 @@ ODD_CSV = ["", " \n \n", "h", "h\n", "\n\nh\n\na\n", 'h\n""\n \n,\n', 'h\na"b,c"
 
 def random_csv(chance: random.Random) -> str:
     pieces = ['"', ",", "\n", "\r\n", "\\", " ", "\t", "a", "é", "😀", "1", "-2", ".5", "e3", "NaN"]
+    pieces += ["\r", "\x00", "#", "\ufeff"]
     out = io.StringIO()
     quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(out, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting)

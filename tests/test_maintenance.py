@@ -86,6 +86,7 @@ def test_a_purge_removes_expired_folders_and_rewrites_nothing(spark, tmp_path):
     before = data_files(table.path)
     removed = partitions.purge_before(table, SALARY_HISTORY, cutoff, workspace)
     assert len(removed) == 2 and not any(Path(folder).exists() for folder in removed)
+    assert not Path(table.path, "year_effective_date=2015").exists()
     assert days_in(table) == ["0000-01-01", "2018-07-16"]
     assert data_files(table.path) < before
     assert partitions.purge_before(table, SALARY_HISTORY, cutoff, workspace) == []

@@ -32,9 +32,11 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
-def damage_employees(lake: Lake) -> None:
+def damage_employees(lake: Lake) -> Path:
     # A cut-off export, made up for the test.
-    Path(lake.raw_path(EMPLOYEES), "cut-off.json").write_text('[{"id": "e')
+    damaged = Path(lake.raw_path(EMPLOYEES), "cut-off.json")
+    damaged.write_text('[{"id": "e')
+    return damaged
 
 
 def test_a_second_refresh_gives_the_same_lake(spark, extracts, lake):
@@ -53,7 +55,7 @@ def test_a_second_refresh_gives_the_same_lake(spark, extracts, lake):
 
 def test_one_bad_source_stops_only_what_needs_it_and_a_restart_does_the_rest(spark, extracts, lake):
     land_sources(Extracts(spark, extracts), lake)
-    damage_employees(lake)
+    damaged = damage_employees(lake)
     outcomes = refresh_lake(lake)
     errors = {outcome.job: outcome.error for outcome in outcomes if not outcome.succeeded}
     assert errors.keys() == {"silver_employees", "gold_department_analytics", "data_quality_report"}
@@ -64,7 +66,9 @@ def test_one_bad_source_stops_only_what_needs_it_and_a_restart_does_the_rest(spa
     assert not lake.gold_table.is_complete() and not lake.quality_table.is_complete()
 
     tasks = data_files(lake.silver_table(TASKS).path)
-    land_sources(Extracts(spark, extracts), lake, [EMPLOYEES])
+    with pytest.raises(FileExistsError):
+        land_sources(Extracts(spark, extracts), lake, [EMPLOYEES])
+    damaged.write_text("[]")
     assert [outcome.succeeded for outcome in refresh_lake(lake, resume=True)] == [True] * 8
     assert data_files(lake.silver_table(TASKS).path) == tasks
     assert rows(lake.gold_table.read(), "total_employees") == [(2,)]

@@ -54,6 +54,14 @@ def test_partition_columns_keep_their_values_types_and_places(spark, table):
     assert all(Path(table.folder_of(key)).is_dir() for key in table.partitions_of(written))
 
 
+def test_a_scan_of_chosen_partitions_skips_the_other_folders(people):
+    for file in data_files(f"{people.path}/day=3"):
+        # Made-up damage that would fail any read of this file.
+        Path(people.path, "day=3", file).write_text("not Parquet")
+    chosen = people.in_partitions(people.partitions_of(people.spark.sql("SELECT 1 AS day")))
+    assert rows(people.read().where(chosen)) == [("a", "old", 1)]
+
+
 def test_a_write_replaces_everything_whatever_the_session_prefers(spark, people):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         people.write(changes(spark, ("z", "new", 9, 1)), ["day"])
@@ -86,6 +94,15 @@ def test_a_failed_write_leaves_no_table_that_looks_complete(spark, table):
         table.read()
 
 
+def test_a_folder_or_file_that_is_no_table_is_never_overwritten(spark, people, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for mistyped in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            StoredTable(spark, str(mistyped)).write(spark.range(1))
+    assert notes.read_text() == "keep me" and people.is_complete()
+
+
 def test_a_table_written_by_plain_spark_can_be_read(spark, table):
     spark.range(2).write.parquet(table.path)
     assert rows(table.read()) == [(0,), (1,)]
