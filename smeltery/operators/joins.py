@@ -1,15 +1,47 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.sql import all_of, quote
 
+# For the hash of each hot key, the number of tasks that should share its rows.
+HotKeys = Mapping[int, int]
+
+MAX_HOT_KEYS = 100
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _key_hash(on: str | Sequence[str]) -> str:
+    # As text, equal keys hash alike even if one side holds them in a wider type.
+    return f"xxhash64({', '.join(f'string({quote(key)})' for key in _as_list(on))})"
+
+
+def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
+    """The text, integer or date keys with more rows than one shuffle partition should get.
+
+    It takes one pass over the key columns with a sketch of fixed size.
+    """
+    sketch = f"approx_top_k({_key_hash(on)}, {MAX_HOT_KEYS})"
+    total, frequent = rows.selectExpr("count(*)", sketch).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_shares = {key: count * partitions / total for key, count in frequent}
+    # Several small pieces per share even out the load where two pieces hash to one partition.
+    return {key: math.ceil(4 * shares) for key, shares in fair_shares.items() if shares > 1}
+
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a table with one or few rows per key.
 
@@ -18,13 +50,23 @@ def lookup(
     straight from a shuffle and no later step reuses that shuffle, which a plain join to an
     aggregate on the same key does not meet. Null-safe equality hashes differently from a grouping
     and so gives the join shuffles of its own. It also means that a null key matches a null key.
+
+    Adaptive execution goes by compressed bytes, in which a flood of identical rows looks small. So
+    where ``rows`` may hold copies, pass their :func:`hot_keys`. Those rows are salted by the input
+    split they come from, which a retried task repeats, and only their partners are replicated.
+    ``hot`` changes how the work is spread, never the result.
     """
-    keys = [on] if isinstance(on, str) else on
+    keys = _as_list(on)
+    if hot:
+        listed = ", ".join(f"{key}L, {tasks}" for key, tasks in hot.items())
+        tasks = f"coalesce(map({listed})[{_key_hash(keys)}], 1)"
+        salted = rows.selectExpr("*", f"spark_partition_id() % {tasks} AS _salt")
+        replicated = table.selectExpr("*", f"explode(sequence(0, {tasks} - 1)) AS _salt")
+        return lookup(salted, replicated, [*keys, "_salt"], how).drop("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = all_of(f"{quote(key)} <=> {quote(other)}" for key, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(
-        *renamed.values()
-    )
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(*renamed.values())
 
 
 def ids_of(parent: DataFrame, name: str, key: str = "id") -> DataFrame:
@@ -37,9 +79,13 @@ def with_parent(child: DataFrame, column: str, parent: DataFrame, key: str = "id
     return lookup(child, ids_of(parent, column, key), column, "left_semi")
 
 
-def without_parent(child: DataFrame, column: str, parent: DataFrame, key: str = "id") -> DataFrame:
-    """The rows whose ``column`` is no key of ``parent``."""
-    return lookup(child, ids_of(parent, column, key), column, "left_anti")
+def split_by_parent(
+    child: DataFrame, column: str, parent: DataFrame, key: str = "id"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` is a key of ``parent``, and the orphans."""
+    known, hot = ids_of(parent, column, key), hot_keys(child, column)
+    valid = lookup(child, known, column, "left_semi", hot)
+    return valid, lookup(child, known, column, "left_anti", hot)
 
 
 def flag_parent(
@@ -73,4 +119,4 @@ def as_of_join(
         ) AS _in_force""",
     )
     answers = in_force.where("_change IS NULL").selectExpr(quote(key), quote(day), "_in_force.*")
-    return lookup(rows, answers, [key, day])
+    return lookup(rows, answers, [key, day], hot=hot_keys(rows, [key, day]))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from smeltery.functions.sql import named
 from smeltery.operators.joins import lookup
 
 _BLOCK = 64
@@ -15,29 +16,33 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     A text gets one signature per position: a hash of what stands before and after that character.
     Two texts with an equal signature differ by a substitution. A text also gets one per gap
     between its characters, which equals a signature of any text that has one more character there.
-    So, hash collisions aside, only true matches ever meet, and at most one text per letter of the
-    alphabet shares a signature.
+    So at most one text per letter of the alphabet shares a signature, and the final comparison of
+    the texts only has to weed out hash collisions.
     """
-    signatures = _signatures(texts.toDF("text"))
-    characters = signatures.where("width = 1").selectExpr("signature", "text AS text_b")
-    probes = signatures.withColumnRenamed("text", "text_a")
+    named_texts = texts.toDF("text").selectExpr("xxhash64(text) AS handle", "text")
+    signatures = _signatures(named_texts)
+    probes = signatures.withColumnRenamed("handle", "a")
+    characters = signatures.where("width = 1").selectExpr("signature", "handle AS b")
     # Spark's size estimate ignores that each text became many rows, so it must not broadcast them.
-    met = lookup(probes, characters.hint("merge"), "signature", "inner")
-    pairs = met.where("(width = 0 OR text_a < text_b) AND levenshtein(text_a, text_b, 1) = 1")
-    return pairs.select("text_a", "text_b").distinct()
+    met = lookup(probes, characters.hint("merge"), "signature", "inner").where("width = 0 OR a < b")
+    pairs = met.groupBy("a", "b", "width").agg(*named(place="min(place)"))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, named_texts.toDF(side, f"text_{side}"), side, "inner")
+    same_before = "left(text_a, place) = left(text_b, place)"
+    same_after = "substr(text_a, place + width + 1) = substr(text_b, place + 2)"
+    return pairs.where(f"{same_before} AND {same_after}").select("text_a", "text_b")
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    """One row per text and hole of ``width`` 1 (a character) or 0 (a gap).
+    """One small row per text and hole of ``width`` 1 (a character) or 0 (a gap) at a ``place``.
 
     The text outside the hole's block is hashed once per block, not once per hole, which keeps very
     long texts affordable.
     """
-    sized = texts.selectExpr("text", "char_length(text) AS size", "explode(array(0, 1)) AS width")
+    sized = texts.selectExpr("*", "char_length(text) AS size", "explode(array(0, 1)) AS width")
     blocks = sized.selectExpr("*", f"explode(sequence(0, size - width, {_BLOCK})) AS start")
     framed = blocks.selectExpr(
-        "text",
-        "width",
+        "*",
         f"""inline(array(struct(
             xxhash64(start, left(text, start), substr(text, start + {_BLOCK} + width)) AS frame,
             substr(text, start + 1, {_BLOCK} - 1 + width) AS block
@@ -45,7 +50,8 @@ def _signatures(texts: DataFrame) -> DataFrame:
     )
     holes = framed.selectExpr("*", "explode(sequence(0, char_length(block) - width)) AS hole")
     return holes.selectExpr(
-        "text",
+        "handle",
         "width",
+        "start + hole AS place",
         "xxhash64(frame, hole, left(block, hole), substr(block, hole + 1 + width)) AS signature",
     )

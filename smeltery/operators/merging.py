@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from smeltery.functions.sql import named, quote
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import HotKeys, hot_keys, lookup
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.workspace import Workspace
@@ -33,18 +33,21 @@ def newer_changes(
     ).drop("_applied")
 
 
-def with_replacements(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+def with_replacements(
+    stored: DataFrame, keys: DataFrame, rows: DataFrame, hot: HotKeys
+) -> DataFrame:
     """The stored rows whose key is not among the distinct ``keys``, and the new ``rows``."""
-    others = lookup(stored, keys, keys.columns, "left_anti")
+    others = lookup(stored, keys, keys.columns, "left_anti", hot)
     return others.unionByName(rows, allowMissingColumns=True)
 
 
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Store ``rows`` in place of all rows of the distinct ``keys``, wherever those lie."""
     stored = table.read()
-    touched = table.partitions_of(lookup(stored, keys, keys.columns, "left_semi"), rows)
+    hot = hot_keys(stored, keys.columns)
+    touched = table.partitions_of(lookup(stored, keys, keys.columns, "left_semi", hot), rows)
     if touched:
-        content = with_replacements(stored.where(table.in_partitions(touched)), keys, rows)
+        content = with_replacements(stored.where(table.in_partitions(touched)), keys, rows, hot)
         table.replace_partitions(content, vacated=touched)
 
 

@@ -58,11 +58,13 @@ def _centers(placed: DataFrame, k: int, seeds: Sequence[int]) -> list[list[float
 def score_anomalies(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add how far each row lies from the bulk, given how its named SQL ``features`` go together.
 
-    ``anomaly_score`` is the Mahalanobis distance per known feature, about 1 for an ordinary row,
-    and ``main_feature`` contributes most to it. Centres and scales are medians and interquartile
-    ranges, and correlations come from clipped values, so the outliers do not mask themselves. A
-    null feature is left out, not filled: each set of known features has its own inverse matrix,
-    which suits up to about eight features. ``known_features`` counts them.
+    The measure is the Mahalanobis distance, and ``main_feature`` contributes most to it. Centres
+    and scales are medians and interquartile ranges, and correlations come from clipped values, so
+    the outliers do not mask themselves. A null feature is left out, not filled: each set of known
+    features has its own inverse matrix, which suits up to about eight features.
+
+    ``anomaly_score`` restates the distance as a normal deviate, so that it means the same for any
+    number of ``known_features``: about one ordinary row in a thousand scores above 3.
     """
     values = [f"IF(abs({sql}) < double('inf'), double({sql}), NULL)" for sql in features.values()]
     standardized = with_expressions(df, _z=f"array({', '.join(_standardize(df, values))})")
@@ -89,11 +91,17 @@ def score_anomalies(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return weighted.selectExpr(
         *map(quote, df.columns),
         "known_features",
-        f"sqrt(try_divide(greatest({squared}, 0), known_features)) AS anomaly_score",
+        f"{_normal_deviate(squared, 'nullif(known_features, 0)')} AS anomaly_score",
         f"IF(known_features > 0, array_max({parts}).name, NULL) AS main_feature",
     )
 
 
+def _normal_deviate(chi_square: str, freedom: str) -> str:
+    """The Wilson-Hilferty approximation."""
+    variance = f"2 / (9 * {freedom})"
+    return f"(cbrt(({chi_square}) / {freedom}) - 1 + {variance}) / sqrt({variance})"
+
+
 def _standardize(df: DataFrame, values: Sequence[str]) -> list[str]:
     spreads = (
         f"struct(percentile_approx({sql}, array(0.25, 0.5, 0.75)), stddev_pop({sql}))"

@@ -84,6 +84,14 @@ def with_budget_metrics(
     )
 
 
+def mart_from_totals(
+    staff: DataFrame, departments: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """The mart's rows for the departments in some :func:`staff_totals`."""
+    totals = totals_by_department(staff, departments)
+    return stamp(with_budget_metrics(totals), "gold_processed_at", as_of)
+
+
 def department_analytics(
     employees: DataFrame, departments: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
@@ -92,8 +100,7 @@ def department_analytics(
     Use :func:`department_budgets` for each department's own budget. Cost centres that are codes,
     not amounts, leave the figures derived from them null.
     """
-    totals = totals_by_department(staff_totals(employees), departments)
-    return stamp(with_budget_metrics(totals), "gold_processed_at", as_of)
+    return mart_from_totals(staff_totals(employees), departments, as_of)
 
 
 def run_gold_job(

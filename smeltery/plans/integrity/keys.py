@@ -8,7 +8,7 @@ from smeltery.functions.parsing import whole_number
 from smeltery.functions.sql import literal, named, names_where, quote
 from smeltery.operators.cleaning import is_kept, missing_tests, require_columns
 from smeltery.operators.frames import aggregate_to_rows, with_expressions
-from smeltery.operators.joins import flag_parent, lookup
+from smeltery.operators.joins import flag_parent, hot_keys, lookup
 from smeltery.rules import TableSpec
 
 
@@ -25,7 +25,8 @@ def with_parent_state(
 ) -> DataFrame:
     """Add ``parent_state``: 'valid', 'rejected' if cleaning dropped the parent, or 'absent'."""
     state = "CASE WHEN _kept THEN 'valid' WHEN NOT _kept THEN 'rejected' ELSE 'absent' END"
-    matched = lookup(child, _raw_ids(raw_parent, parent, column), column)
+    parents = _raw_ids(raw_parent, parent, column)
+    matched = lookup(child, parents, column, hot=hot_keys(child, column))
     return with_expressions(matched, parent_state=state).drop("_kept")
 
 
@@ -61,10 +62,13 @@ def with_task_states(
         placed = flag_parent(parents, "department_id", departments, "has_department")
         return placed.groupBy(*named(**{key: "id"})).agg(*named(**state))
 
-    ordered = flag_parent(projects, "client_id", clients, "has_client")
+    orders = projects.select("id", "department_id", "client_id").distinct()
+    staff = employees.select("id", "department_id").distinct()
+    ordered = flag_parent(orders, "client_id", clients, "has_client")
     of_projects = states(ordered, "project_id", "project_state", "has_department AND has_client")
-    of_assignees = states(employees, "assigned_to", "assignee_state", "has_department")
-    judged = lookup(lookup(tasks, of_projects, "project_id"), of_assignees, "assigned_to")
+    of_assignees = states(staff, "assigned_to", "assignee_state", "has_department")
+    judged = lookup(tasks, of_projects, "project_id", hot=hot_keys(tasks, "project_id"))
+    judged = lookup(judged, of_assignees, "assigned_to", hot=hot_keys(tasks, "assigned_to"))
     return with_expressions(
         judged.fillna("absent", ["project_state", "assignee_state"]),
         is_valid="project_state = 'valid' AND assignee_state = 'valid'",
@@ -80,7 +84,7 @@ def duplicate_keys(raw: DataFrame, key: str = "id") -> DataFrame:
     identified = require_columns(raw, [key])
     repeated = identified.groupBy(quote(key)).agg(*named(_rows="count(*)")).where("_rows > 1")
     versions = (
-        lookup(identified, repeated, key, "left_semi")
+        lookup(identified, repeated, key, "left_semi", hot_keys(identified, key))
         .groupBy(*map(quote, raw.columns))
         .agg(*named(_copies="count(*)"))
     )
@@ -107,11 +111,12 @@ def loss_funnel(raw_employees: DataFrame, raw_departments: DataFrame) -> DataFra
         *named(employees="count(*)", salary="sum(salary)")
     )
     judged = with_expressions(
-        with_parent_state(groups, "department_id", raw_departments, DEPARTMENTS),
+        lookup(groups, _raw_ids(raw_departments, DEPARTMENTS, "department_id"), "department_id"),
         outcome="""CASE
             WHEN gap IS NOT NULL THEN gap
-            WHEN parent_state = 'valid' THEN 'reaches_gold'
-            ELSE 'department_' || parent_state END""",
+            WHEN _kept THEN 'reaches_gold'
+            WHEN NOT _kept THEN 'department_rejected'
+            ELSE 'department_absent' END""",
     )
     outcomes = [f"missing_{name}" for name in missing]
     outcomes += ["department_absent", "department_rejected", "reaches_gold"]

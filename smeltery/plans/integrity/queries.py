@@ -6,7 +6,7 @@ from smeltery.company import CLIENTS, DEPARTMENTS, EMPLOYEES, FOREIGN_KEYS, PROJ
 from smeltery.lake import Lake, open_tables, silver_tables
 from smeltery.operators.frames import labelled, union_all
 from smeltery.plans.integrity import keys, values
-from smeltery.rules import ForeignKey
+from smeltery.rules import ForeignKey, TableSpec
 from smeltery.session import concurrently
 
 
@@ -44,9 +44,11 @@ def cascading_task_integrity(
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that occur more than once in a source, telling copies from conflicts."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        labelled(keys.duplicate_keys(tables.raw(spec)), table_name=spec.name) for spec in SOURCES
-    )
+
+    def check(spec: TableSpec) -> DataFrame:
+        return labelled(keys.duplicate_keys(tables.raw(spec)), table_name=spec.name)
+
+    return union_all(concurrently(spark, check, SOURCES))
 
 
 def employee_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from smeltery.functions.parsing import known_date
 from smeltery.functions.sql import quote
 from smeltery.operators.cleaning import add_date_parts, to_silver
 from smeltery.operators.frames import with_expressions
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import hot_keys, lookup
 from smeltery.operators.merging import newer_changes, replace_keys, upsert, with_replacements
 from smeltery.operators.ranking import greatest_per_key
-from smeltery.plans.gold.mart import department_analytics
+from smeltery.plans.gold.mart import mart_from_totals, staff_totals
 from smeltery.rules import TableSpec
 from smeltery.sources.exports import read_export
 from smeltery.sources.tables import StoredTable
@@ -47,13 +47,12 @@ def apply_employee_updates_through_gold(
     with Workspace(employees.spark, "updates") as scratch:
         changes = newer_changes(stored, to_silver(updates, EMPLOYEES), "id", CHANGE_ORDER)
         winners = scratch.save(changes).rows
-        ids = winners.select("id")
-        left = lookup(stored, ids, "id", "left_semi").select("department_id")
+        ids, hot = winners.select("id"), hot_keys(stored, "id")
+        left = lookup(stored, ids, "id", "left_semi", hot).select("department_id")
         touched = materialize(left.union(winners.select("department_id")).distinct(), "departments")
-        staff = lookup(
-            with_replacements(stored, ids, winners), touched, "department_id", "left_semi"
-        )
-        replace_keys(mart, touched, scratch.save(department_analytics(staff, departments)).rows)
+        merged = with_replacements(stored, ids, winners, hot)
+        staff = lookup(staff_totals(merged), touched, "department_id", "left_semi")
+        replace_keys(mart, touched, scratch.save(mart_from_totals(staff, departments)).rows)
         replace_keys(employees, ids, winners)
     return touched
 

@@ -33,7 +33,7 @@ def client_segments(spark: SparkSession, data_dir: str, segments: int = 3) -> Da
 
 
 def record_anomaly_scores(
-    spark: SparkSession, data_dir: str, review_above: float = 2.5
+    spark: SparkSession, data_dir: str, review_above: float = 3.0
 ) -> DataFrame:
     """Score employee records by how unusual their mix of pay, rating, experience and hours is."""
     return estimates.score_employees(open_tables(spark, data_dir).raw(EMPLOYEES), review_above)

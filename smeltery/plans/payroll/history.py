@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from smeltery.functions.measures import percent
 from smeltery.functions.sql import literal, named
 from smeltery.operators.frames import with_expressions
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import hot_keys, lookup
 from smeltery.operators.ranking import exact_quantiles, greatest_per_key
+from smeltery.sources.workspace import materialize
 
 _PEER_GROUP = ("position", "currency")
 
@@ -55,7 +56,7 @@ def reconcile(employees: DataFrame, history: DataFrame, day: date) -> DataFrame:
     candidates = until_day.selectExpr("employee_id AS id", "salary AS history_salary", "valid_from")
     in_force = greatest_per_key(candidates, ["id"], ["valid_from", "history_salary"])
     return with_expressions(
-        lookup(employees.select("id", "salary"), in_force, "id"),
+        lookup(employees.select("id", "salary"), in_force, "id", hot=hot_keys(employees, "id")),
         outcome="""CASE
             WHEN history_salary IS NULL THEN 'no_history'
             WHEN salary IS NULL THEN 'recovered'
@@ -110,9 +111,9 @@ def payroll_by_month(periods: DataFrame, first_month: date, last_month: date) ->
 def outliers(history: DataFrame, factor: float) -> DataFrame:
     """The salaries over ``factor`` interquartile ranges outside their peers' exact quartiles."""
     paid = history.where("salary > 0").selectExpr("id", "employee_id", *_PEER_GROUP, "salary")
-    quartiles = exact_quantiles(
-        paid, _PEER_GROUP, "salary", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
-    )
+    places = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    # Written down, the quartiles have a known size, and few of them spare the salaries a shuffle.
+    quartiles = materialize(exact_quantiles(paid, _PEER_GROUP, "salary", places), "quartiles")
     reach = f"{literal(float(factor))} * (q3 - q1)"
     side = f"CASE WHEN q1 - salary > {reach} THEN 'low' WHEN salary - q3 > {reach} THEN 'high' END"
     judged = with_expressions(lookup(paid, quartiles, _PEER_GROUP, "inner"), side=side)

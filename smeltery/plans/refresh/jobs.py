@@ -112,10 +112,10 @@ def _attempt(job: str, layer: str, work: Callable[[], RowCounts]) -> Outcome:
     except Exception as error:
         cause = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
         log.error("%s failed: %s", job, cause)
-        return Outcome(job, layer, seconds=time.monotonic() - started, error=cause)
-    outcome = Outcome(job, layer, counts.read, counts.written, time.monotonic() - started)
-    log.info("%s finished in %.1f s", job, outcome.seconds)
-    return outcome
+        return Outcome(job, layer, seconds=round(time.monotonic() - started, 2), error=cause)
+    seconds = round(time.monotonic() - started, 2)
+    log.info("%s finished in %s s", job, seconds)
+    return Outcome(job, layer, counts.read, counts.written, seconds)
 
 
 def last_run(lake: Lake) -> list[Outcome]:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from smeltery.functions.sql import quote
-from smeltery.operators.joins import with_parent, without_parent
+from smeltery.operators.joins import split_by_parent
 from smeltery.sources import folders
 from smeltery.sources.tables import IncompleteTableError
 from smeltery.streaming.runner import Run
@@ -59,9 +59,8 @@ class ParentGate:
         if number > 0:
             earlier = self.spark.read.schema(schema).parquet(self._waiting_after(number - 1))
             children = children.union(earlier)
-        released = with_parent(children, column, parents, "parent")
+        released, waiting = split_by_parent(children, column, parents, "parent")
         released.write.parquet(f"{self.path}/released/batch={number}", mode="overwrite")
-        waiting = without_parent(children, column, parents, "parent")
         waiting.write.parquet(self._waiting_after(number), mode="overwrite")
         progress = {"batch": number, "schema": schema.jsonValue()}
         folders.write_marker(self.spark, f"{self.path}/_progress.json", progress)

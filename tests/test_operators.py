@@ -44,11 +44,26 @@ def test_valid_rows_and_orphans_make_up_the_input(spark):
     children = spark.createDataFrame([("a",), ("a",), ("A",), (None,)], "parent string")
     parents = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
     assert rows(joins.with_parent(children, "parent", parents)) == [("a",), ("a",)]
-    assert rows(joins.without_parent(children, "parent", parents)) == [(None,), ("A",)]
+    valid, orphans = joins.split_by_parent(children, "parent", parents)
+    assert (rows(valid), rows(orphans)) == ([("a",), ("a",)], [(None,), ("A",)])
     flagged = joins.flag_parent(children, "parent", parents, "found")
     assert rows(flagged) == [(None, False), ("A", False), ("a", True), ("a", True)]
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE int(id) END AS key"
+    facts = spark.range(0, 200, numPartitions=8).selectExpr(key)
+    table = spark.sql(
+        "SELECT * FROM VALUES (1L, 'a'), (1, 'b'), (NULL, 'c'), (7, 'd') t (key, name)"
+    )
+    hot = joins.hot_keys(facts, "key")
+    assert len(hot) == 3
+    salted, plain = (joins.lookup(facts, table, "key", how, keys) for keys in (hot, None))
+    assert salted.columns == plain.columns and rows(salted) == rows(plain)
+
+
 def test_as_of_join(spark, chance):
     days = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(15)]
     history = {
@@ -188,7 +203,7 @@ def test_rolling_up_a_cycle_is_refused(spark):
 
 def test_texts_one_edit_apart(spark, chance):
     texts = {"".join(chance.choices("ab😀", k=chance.randint(1, 5))) for _ in range(250)}
-    for size in (63, 64, 65, 128, 3000):
+    for size in (63, 64, 65, 128, 10_000):
         base = "".join(chance.choices("abcé", k=size))
         texts.add(base)
         for at in (0, 62, 63, 64, 65, size - 1, size):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from smeltery.catalog import QUERIES
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import hot_keys, lookup
 from smeltery.session import session_settings
 from tests.support import final_plan
 
@@ -36,6 +36,30 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, how):
         assert "skew=true" in final_plan(joined.groupBy("key").max().groupBy().max())
 
 
+def test_salting_spreads_copies_that_compress_too_well_to_look_skewed(spark):
+    facts = spark.range(0, 90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    table = spark.range(90_000).toDF("key")
+    always_shuffle = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+
+    def largest_task(hot) -> int:
+        tasks = lookup(facts, table, "key", hot=hot).selectExpr("spark_partition_id() AS task")
+        return max(count for _, count in tasks.groupBy("task").count().collect())
+
+    with session_settings(spark, always_shuffle):
+        assert largest_task(None) > 30_000
+        assert largest_task(hot_keys(facts, "key")) < 10_000
+
+
+def test_a_salted_join_still_reads_only_what_it_needs(spark, test_data):
+    tasks = spark.read.parquet(str(test_data / "sf0.001/tasks.parquet"))
+    joined = lookup(tasks, tasks.select("project_id").distinct(), "project_id", "inner", {0: 4})
+    assert "description" not in final_plan(joined.select("id"))
+
+
 def test_the_quality_report_scans_each_source_once(plan_of):
     assert plan_of("quality_report").count("FileScan") == 6
 
