@@ -1,16 +1,13 @@
-"""Structure in numeric columns without labels: clusters, and rows that fit no pattern."""
+"""Scoring rows by how unusual their combination of numbers is."""
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from smeltery.functions.sql import literal, named, quote, rows_of
+from smeltery.functions.sql import literal, quote, rows_of
 from smeltery.operators.frames import with_expressions
-from smeltery.sources.workspace import Workspace
 
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
@@ -18,43 +15,6 @@ _CLIP_SIGMAS = 3
 _SMALLEST_VARIANCE = 0.05
 
 
-def cluster(
-    df: DataFrame, usable: str, coordinates: Sequence[str], k: int, seeds: Sequence[int] = (1, 2)
-) -> DataFrame:
-    """Add a k-means ``segment`` from 1 to ``k`` to the rows that meet ``usable``; null elsewhere.
-
-    The coordinates are SQL expressions, each scaled to unit variance. Segments are numbered by the
-    first coordinate, ascending. Of the runs from the ``seeds``, the tightest is kept.
-    """
-    moments = ", ".join(f"array(avg({sql}), stddev_pop({sql}))" for sql in coordinates)
-    count, scales = df.where(usable).selectExpr("count(*)", f"array({moments})").first()
-    if not count:
-        return with_expressions(df, segment="int(NULL)")
-    scaled = [
-        f"({sql} - {literal(mean)}) * {literal(1 / deviation if deviation > 1e-12 else 0.0)}"
-        for sql, (mean, deviation) in zip(coordinates, scales, strict=True)
-    ]
-    placed = with_expressions(df, _point=f"IF({usable}, array({', '.join(scaled)}), NULL)")
-    distances = ", ".join(
-        " + ".join(f"pow(_point[{axis}] - {literal(x)}, 2)" for axis, x in enumerate(center))
-        for center in sorted(_centers(placed.where(usable), k, seeds))
-    )
-    nearest = f"int(array_position(array({distances}), array_min(array({distances}))))"
-    return with_expressions(placed, segment=nearest).drop("_point")
-
-
-def _centers(placed: DataFrame, k: int, seeds: Sequence[int]) -> list[list[float]]:
-    with Workspace(placed.sparkSession, "points") as scratch:
-        # Equal points are merged into one with a weight, so copies cannot crowd out the seeding.
-        distinct = scratch.save(placed.groupBy("_point").count())
-        if k == 1 or distinct.counted <= k:
-            return [point for point, _ in distinct.rows.take(k)]
-        points = distinct.rows.withColumn("features", array_to_vector("_point"))
-        models = [KMeans(k=k, weightCol="count", seed=seed).fit(points) for seed in seeds]
-        tightest = min(models, key=lambda model: model.summary.trainingCost)
-        return [center.tolist() for center in tightest.clusterCenters()]
-
-
 def score_anomalies(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add how far each row lies from the bulk, given how its named SQL ``features`` go together.
 
@@ -76,19 +36,17 @@ def score_anomalies(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
         _inverse=f"from_json('{inverses}', 'array<array<array<double>>>')[{pattern}]",
         known_features=f"bit_count({pattern})",
     )
-    shares = [
-        f"_z[{i}] * (" + " + ".join(
-            f"_inverse[{i}][{j}] * coalesce(_z[{j}], 0)" for j in places
-        ) + ")"
-        for i in places
-    ]
-    squared = " + ".join(f"coalesce({share}, 0)" for share in shares)
+
+    def share(i: int) -> str:
+        row = " + ".join(f"_inverse[{i}][{j}] * coalesce(_z[{j}], 0)" for j in places)
+        return f"_z[{i}] * ({row})"
+
+    shared = with_expressions(weighted, _shares=f"array({', '.join(map(share, places))})")
+    squared = " + ".join(f"coalesce(_shares[{i}], 0)" for i in places)
     parts = rows_of(
-        {"share": share, "name": literal(name)} for share, name in zip(
-            shares, features, strict=True
-        )
+        {"share": f"_shares[{i}]", "name": literal(name)} for i, name in enumerate(features)
     )
-    return weighted.selectExpr(
+    return shared.selectExpr(
         *map(quote, df.columns),
         "known_features",
         f"{_normal_deviate(squared, 'nullif(known_features, 0)')} AS anomaly_score",
@@ -125,9 +83,9 @@ def _correlations(standardized: DataFrame, size: int) -> np.ndarray:
         f"stddev_pop({clipped(i)}) * stddev_pop({clipped(j)}))"
         for i, j in pairs
     )
-    measured = standardized.agg(*named(pairs=f"array({correlations})", rows="count(*)")).first()
+    measured, _ = standardized.selectExpr(f"array({correlations})", "count(*)").first()
     matrix = np.eye(size)
-    for (i, j), correlation in zip(pairs, measured.pairs, strict=True):
+    for (i, j), correlation in zip(pairs, measured, strict=True):
         matrix[i, j] = matrix[j, i] = correlation or 0.0
     # Correlations over different subsets of the rows need not form an invertible matrix.
     variances, axes = np.linalg.eigh(matrix)

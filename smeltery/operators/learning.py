@@ -78,9 +78,8 @@ def regress(
         if not cases.counted:
             return marked.selectExpr(*output, "double(NULL) AS prediction")
         usual = {name: f"percentile_approx({name}, array(0.001, 0.999))" for name in features}
-        limits = cases.rows.agg(
-            *named(**usual, _target="array(min(_target), max(_target))")
-        ).first()
+        ranges = named(**usual, _target="array(min(_target), max(_target))")
+        limits = cases.rows.agg(*ranges).first()
         clipped = {name: _clip(name, *limits[name]) for name in features}
         assembler = VectorAssembler(inputCols=["_encoded", *features], outputCol="_features")
         encoder = PipelineModel([_token_encoder(cases.rows), assembler])

@@ -28,9 +28,8 @@ def newer_changes(
             *named(_applied=f"max({version})")
         )
     )
-    return lookup(latest, applied, key).where(
-        f"_applied IS NULL OR {version} > _applied"
-    ).drop("_applied")
+    newer = f"_applied IS NULL OR {version} > _applied"
+    return lookup(latest, applied, key).where(newer).drop("_applied")
 
 
 def with_replacements(

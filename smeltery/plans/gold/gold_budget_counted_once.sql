@@ -2,7 +2,7 @@ SELECT
     *,
     budget - cost_center AS budget_available,
     budget < cost_center AS required_review_department_cost,
-    $cents(total_salary_cost / nullif(budget, 0) * 100) AS salary_budget_ratio,
+    $cents(100 * total_salary_cost / nullif(budget, 0)) AS salary_budget_ratio,
     $cents(budget / total_employees) AS budget_per_employee,
     $cents(cost_center / total_employees) AS cost_center_per_employee
 FROM (

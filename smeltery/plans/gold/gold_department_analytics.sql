@@ -12,7 +12,7 @@ SELECT
     sum(projects_assigned)::BIGINT AS total_projects,
     total_budget - total_cost_center AS budget_available,
     budget_available < 0 AS required_review_department_cost,
-    $cents(total_salary_cost / nullif(total_budget, 0) * 100) AS salary_budget_ratio,
+    $cents(100 * total_salary_cost / nullif(total_budget, 0)) AS salary_budget_ratio,
     $cents(total_budget / total_employees) AS budget_per_employee,
     $cents(total_cost_center / total_employees) AS cost_center_per_employee
 FROM employee_department_pairs

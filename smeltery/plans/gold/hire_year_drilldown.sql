@@ -1,6 +1,7 @@
 SELECT
-    CASE grouping(region, department_id, hire_year) WHEN 7 THEN 0 WHEN 3 THEN 1 WHEN 1 THEN 2 ELSE 3 END
-        AS level,
+    CASE grouping(region, department_id, hire_year)
+        WHEN 7 THEN 0 WHEN 3 THEN 1 WHEN 1 THEN 2 ELSE 3
+    END AS level,
     region,
     department_id,
     department_name,

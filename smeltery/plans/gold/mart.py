@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from smeltery.functions.measures import percent
 from smeltery.functions.parsing import whole_number
 from smeltery.functions.sql import named
 from smeltery.operators.cleaning import stamp
@@ -78,7 +79,7 @@ def with_budget_metrics(
         totals,
         budget_available=available,
         required_review_department_cost=f"{available} < 0",
-        salary_budget_ratio=f"round(try_divide(total_salary_cost, {budget}) * 100, 2)",
+        salary_budget_ratio=f"round({percent('total_salary_cost', budget)}, 2)",
         budget_per_employee=f"round({budget} / total_employees, 2)",
         cost_center_per_employee=f"round({cost_center} / total_employees, 2)",
     )

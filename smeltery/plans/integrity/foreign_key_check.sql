@@ -2,7 +2,8 @@ WITH children (child_table, child_column, parent_table, id) AS (
     SELECT 'employees', 'department_id', 'departments', department_id FROM silver_employees
     UNION ALL SELECT 'tasks', 'assigned_to', 'employees', assigned_to FROM silver_tasks
     UNION ALL SELECT 'tasks', 'project_id', 'projects', project_id FROM silver_tasks
-    UNION ALL SELECT 'salary_history', 'employee_id', 'employees', employee_id FROM silver_salary_history
+    UNION ALL SELECT 'salary_history', 'employee_id', 'employees', employee_id
+    FROM silver_salary_history
     UNION ALL SELECT 'projects', 'department_id', 'departments', department_id FROM silver_projects
     UNION ALL SELECT 'projects', 'client_id', 'client_accounts', client_id FROM silver_projects
 ), parents AS (

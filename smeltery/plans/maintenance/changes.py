@@ -68,7 +68,8 @@ def repair_dates(table: StoredTable, spec: TableSpec, updates: DataFrame) -> int
     corrections = greatest_per_key(dated, ["id"], CHANGE_ORDER).drop(*CHANGE_ORDER)
     table.recover()
     stored = table.read()
-    matched = lookup(stored.where(f"{year} = 0"), corrections, "id", "inner")
+    undated = stored.where(f"{year} = 0")
+    matched = lookup(undated, corrections, "id", "inner", hot_keys(undated, "id"))
     corrected = f"CAST(_corrected AS {dict(stored.dtypes)[spec.date_column]})"
     redated = with_expressions(matched, **{spec.date_column: corrected}).drop("_corrected")
     with Workspace(table.spark, "repair") as scratch:

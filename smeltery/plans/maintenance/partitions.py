@@ -42,9 +42,9 @@ def load_dates(
     """Make the table hold exactly the given silver rows for a range of dates.
 
     Partitions outside the range keep their files. Repeating a load, or overlapping an earlier one,
-    adds no row twice.
+    adds no row twice. Rows without a known date belong to the load that has no ``first`` day.
     """
-    in_range = dated_between(spec, first, last)
+    in_range = f"coalesce({dated_between(spec, first, last)}, {first is None})"
     table.recover()
     if table.is_complete():
         replace_where(table, in_range, silver.where(in_range))
@@ -115,9 +115,8 @@ def describe_partitions(table: StoredTable, spec: TableSpec, /, **measures: str)
     _, month, day = map(quote, spec.date_parts)
     # One bit per day of a month counts the distinct days without a second distinct aggregation.
     days = " + ".join(
-        f"bit_count(bit_or(IF({month} = {number}, shiftleft(1L, {day}), 0)))" for number in range(
-            1, 13
-        )
+        f"bit_count(bit_or(IF({month} = {number}, shiftleft(1L, {day}), 0)))"
+        for number in range(1, 13)
     )
     rows = table.read().selectExpr("*", "_metadata.row_index AS _row_in_file")
     return rows.groupBy(*table.partition_by).agg(

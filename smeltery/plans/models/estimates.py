@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from smeltery.functions.parsing import list_entries, whole_number
 from smeltery.functions.sql import literal
+from smeltery.operators.anomalies import score_anomalies
+from smeltery.operators.clustering import cluster
 from smeltery.operators.frames import with_expressions
 from smeltery.operators.learning import classify, label_tokens, regress
-from smeltery.operators.patterns import cluster, score_anomalies
 from smeltery.rules import UNKNOWN
 
 

@@ -9,7 +9,7 @@ WITH RECURSIVE links AS (
 ), walk (department_id, ancestor, next_ancestor, passed) AS (
     SELECT department_id, department_id, parent_id, [department_id] FROM links
     UNION ALL
-    SELECT walk.department_id, links.department_id, parent_id, list_append(passed, links.department_id)
+    SELECT walk.department_id, next_ancestor, parent_id, list_append(passed, next_ancestor)
     FROM walk
     JOIN links ON links.department_id = next_ancestor
     WHERE NOT list_contains(passed, next_ancestor)

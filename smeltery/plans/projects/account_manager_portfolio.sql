@@ -12,6 +12,7 @@ FROM (
     ORDER BY contract_value DESC, account_manager_id DESC, churn_risk_score DESC
 )
 LEFT JOIN (
-    SELECT client_id AS id, count(*) AS ordered, sum(budget) AS budget FROM silver_projects GROUP BY 1
+    SELECT client_id AS id, count(*) AS ordered, sum(budget) AS budget
+    FROM silver_projects GROUP BY 1
 ) USING (id)
 GROUP BY account_manager_id

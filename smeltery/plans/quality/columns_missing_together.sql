@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT table_name, row_id, column_name, count(*) OVER (PARTITION BY table_name, column_name) AS total
+    SELECT table_name, row_id, column_name, count(*) OVER (PARTITION BY table_name, column_name)
+        AS total
     FROM raw_cells
     WHERE $gap(value)
 )

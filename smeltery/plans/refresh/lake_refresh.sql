@@ -1,5 +1,6 @@
 WITH raw AS (
-    SELECT table_name, count(DISTINCT row_id) AS rows_in, count(DISTINCT row_id) FILTER (kept) AS kept
+    SELECT table_name, count(DISTINCT row_id) AS rows_in, count(DISTINCT row_id) FILTER (kept)
+        AS kept
     FROM judged_cells
     GROUP BY table_name
 )

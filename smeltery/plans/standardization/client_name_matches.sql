@@ -1,7 +1,8 @@
 -- The built-in edit distance counts bytes, so one edit is tested on code points: the two names have
 -- to agree before and after one position.
 WITH names AS (
-    SELECT id, regexp_replace($ascii_lower(min(company_name)), '[^a-z0-9[:^ascii:]]', '', 'g') AS name
+    SELECT id, regexp_replace($ascii_lower(min(company_name)), '[^a-z0-9[:^ascii:]]', '', 'g')
+        AS name
     FROM silver_clients
     WHERE company_name <> 'Unknown'
     GROUP BY id

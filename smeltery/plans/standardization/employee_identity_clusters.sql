@@ -1,5 +1,6 @@
 WITH RECURSIVE people AS (
-    SELECT id, $ascii_lower(trim(email, ' ')) AS email, regexp_replace(phone, '\D', '', 'g') AS phone
+    SELECT id, $ascii_lower(trim(email, ' ')) AS email, regexp_replace(phone, '\D', '', 'g')
+        AS phone
     FROM employees
     WHERE NOT $missing(id)
 ), contacts AS (

@@ -6,7 +6,7 @@ from smeltery.functions.sql import literal, named
 from smeltery.functions.text import ascii_lower, digits, name_key
 from smeltery.operators.cleaning import require_columns
 from smeltery.operators.graph import connected_components
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import hot_keys, lookup
 from smeltery.operators.matching import one_edit_pairs
 from smeltery.rules import UNKNOWN
 from smeltery.sources.workspace import materialize
@@ -47,7 +47,10 @@ def matching_clients(clients: DataFrame) -> DataFrame:
         "name AS text_a", "name AS text_b", "0 AS distance"
     )
     with_first = lookup(accounts.toDF("a", "text_a"), near.union(shared), "text_a", "inner")
-    pairs = lookup(with_first, accounts.toDF("b", "text_b"), "text_b", "inner")
+    # A few rows in can mean many rows out, so they are dealt to tasks regardless of their size.
+    dealt = with_first.repartition(clients.sparkSession.sparkContext.defaultParallelism, "a")
+    hot = hot_keys(accounts, "name")
+    pairs = lookup(dealt, accounts.toDF("b", "text_b"), "text_b", "inner", hot)
     return pairs.where("distance = 1 OR a < b").selectExpr(
         "least(a, b) AS id_a", "greatest(a, b) AS id_b", "distance"
     )
@@ -78,9 +81,8 @@ def person_clusters(raw_employees: DataFrame, max_holders: int) -> DataFrame:
     # An email holds an @ and a phone only digits, so the two kinds cannot be confused.
     email = f"""IF(contains(email, '@'), {ascii_lower("trim(email)")}, NULL)"""
     contacts = identified.selectExpr("id", f"explode(array({email}, {digits('phone')})) AS contact")
-    held = contacts.where(
-        f"contains(contact, '@') OR length(contact) >= {MIN_PHONE_DIGITS}"
-    ).distinct()
+    usable = f"contains(contact, '@') OR length(contact) >= {MIN_PHONE_DIGITS}"
+    held = contacts.where(usable).distinct()
     personal = (
         held.groupBy("contact")
         .agg(*named(holders="count(*)", anchor="min(id)"))

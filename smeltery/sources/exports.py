@@ -15,7 +15,7 @@ from smeltery.functions.sql import ddl, named, quote
 from smeltery.sources import folders
 
 FORMATS = ("csv", "json", "parquet")
-ROWS_PER_TEXT_FILE = 50_000
+ROWS_PER_TEXT_FILE = 20_000
 
 _CSV_DIALECT = {"header": True, **CSV_QUOTING}
 _Reader = DataFrameReader | DataStreamReader

@@ -129,6 +129,7 @@ class StoredTable:
         table before any partition changes, so :meth:`recover` can finish an interrupted change.
         """
         self.recover()
+        self._check_changeable(df)
         staging = Workspace(self.spark, "change", parent=f"{self.path}/_staged")
         try:
             staged = staging.save(df)
@@ -151,6 +152,16 @@ class StoredTable:
         for staging in self._unfinished_changes():
             self._apply(staging)
 
+    def _check_changeable(self, df: DataFrame) -> None:
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace")
+        if folders.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} belongs to a stream, whose log would hide the change")
+        stored = StructType.fromJson(self._layout()["schema"])
+        lost = {(field.name, field.dataType.simpleString()) for field in stored} - set(df.dtypes)
+        if lost:
+            raise ValueError(f"the change drops or retypes columns of {self.path}: {sorted(lost)}")
+
     def _layout(self) -> dict | None:
         return folders.read_marker(self.spark, f"{self.path}/_layout.json")
 

@@ -46,6 +46,17 @@ def test_the_budget_table_counts_each_budget_and_employee_once(spark, company):
     assert figures == [("d1", 100, 3, 33.33), ("d2", 0, 1, 0.0)]
 
 
+def test_an_exact_half_rounds_up(spark):
+    totals = spark.sql(
+        "SELECT 23D AS total_salary_cost, 160L AS total_budget, 1L AS total_cost_center, "
+        "8L AS total_employees"
+    )
+    ratios = rows(
+        mart.with_budget_metrics(totals), "salary_budget_ratio", "cost_center_per_employee"
+    )
+    assert ratios == [(14.38, 0.13)]
+
+
 def test_health_turns_yellow_at_the_threshold(spark, company):
     def flags(threshold_pct: float) -> list[str]:
         health = queries.department_health(spark, company, threshold_pct)

@@ -117,9 +117,8 @@ def json_objects(content: str) -> list[dict] | None:
 
 def csv_value(text: str, kind: str) -> object:
     if kind == "int":
-        return int(text) if re.fullmatch(
-            r"[+-]?\d+", text
-        ) and -(2**31) <= int(text) < 2**31 else None
+        fits = re.fullmatch(r"[+-]?\d+", text) and -(2**31) <= int(text) < 2**31
+        return int(text) if fits else None
     if kind == "float":
         number = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*|NaN", text)
         return float(np.float32(text)) if number else None

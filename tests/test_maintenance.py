@@ -79,6 +79,14 @@ def test_a_reload_replaces_its_range_and_nothing_else(spark, tmp_path, lake):
         assert {file for file in data_files(table.path) if "=2025/" not in file} == earlier
 
 
+def test_two_adjoining_loads_lose_no_undated_row(spark, tmp_path, lake):
+    tasks = [task(day, created_date=day) for day in ("2024-01-01", "2024-01-02", "soon")]
+    silver = Extracts(spark, add_extracts(tmp_path / "in", tasks=tasks)).silver(TASKS)
+    partitions.load_dates(lake.silver_table(TASKS), TASKS, silver, last=date(2024, 1, 1))
+    partitions.load_dates(lake.silver_table(TASKS), TASKS, silver, first=date(2024, 1, 2))
+    assert rows(lake.silver(TASKS), "id") == rows(silver, "id")
+
+
 def test_a_purge_removes_expired_folders_and_rewrites_nothing(spark, tmp_path):
     cutoff, workspace = date(2018, 7, 16), Workspace(spark, "lake")
     source = pay_history(spark, tmp_path, None, date(2015, 1, 1), date(2018, 7, 15), cutoff)

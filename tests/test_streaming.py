@@ -116,3 +116,5 @@ def test_a_running_stream_picks_up_new_bronze_files(spark, tmp_path):
             assert rows(table.read(), "estimated_hours") == [(0,)] * count
     finally:
         stream.stop()
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        table.replace_partitions(table.read())

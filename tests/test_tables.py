@@ -131,6 +131,22 @@ def test_an_upsert_rewrites_only_the_partitions_that_change(spark, people):
     assert data_files(people.path) == files
 
 
+def test_a_change_that_would_damage_the_table_is_refused(spark, people, tmp_path):
+    updates = changes(spark, ("a", "new", 1, 1))
+    with pytest.raises(ValueError, match="retypes"):
+        upsert(
+            people,
+            updates.selectExpr("id", "name", "bigint(day) AS day", "version"),
+            "id",
+            ["version"],
+        )
+    flat = StoredTable(spark, str(tmp_path / "flat"))
+    flat.write(people.read())
+    with pytest.raises(ValueError, match="no partitions"):
+        upsert(flat, updates, "id", ["version"])
+    assert rows(flat.read()) == rows(people.read())
+
+
 def test_rows_leave_partitions_of_any_name(spark, table):
     stored = spark.createDataFrame(list(enumerate(ODD_NAMES)), "id int, name string")
     table.write(stored, ["name"])
