@@ -77,6 +77,11 @@ def _upsert(spark: SparkSession, rules: TableSpec, source: str, table: str) -> N
     changes.apply_updates(StoredTable(spark, table), rules, updates)
 
 
+def _compact(spark: SparkSession, rules: TableSpec, table: str, copy: str, **options) -> None:
+    """Copy a silver table into fewer, larger files."""
+    partitions.compact(StoredTable(spark, table), StoredTable(spark, copy), rules, **options)
+
+
 def _expired(spark: SparkSession, rules: TableSpec, table: str, cutoff: date) -> None:
     """List the folders of a silver table that are dated before a cutoff."""
     for folder in partitions.expired_folders(StoredTable(spark, table), rules, cutoff):
@@ -109,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         "source": {"help": "an export whose name ends in .csv, .json or .parquet"},
         "sources": {"nargs": "+", "help": "exports whose names end in .csv, .json or .parquet"},
         "table": {"help": "the folder of the stored table"},
+        "copy": {"help": "the folder of the compacted table"},
         "lake": {"help": "the lake's folder"},
         "employees": {"help": "the silver employees table"},
         "departments": {"help": "the silver departments table"},
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of": {"type": datetime.fromisoformat, "help": "a fixed processing time"},
         "--first": {**day, "help": "the first day to load"},
         "--last": {**day, "help": "the last day to load"},
+        "--target-file-bytes": {"type": int, "default": partitions.TARGET_FILE_BYTES},
         "--yellow": {"type": float, "default": DEFAULT_THRESHOLDS.yellow, "metavar": "PERCENT"},
         "--red": {"type": float, "default": DEFAULT_THRESHOLDS.red, "metavar": "PERCENT"},
     }
@@ -136,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     add("quality", _quality, "sources", "table", "--yellow", "--red")
     add("reload", _reload, "rules", "source", "table", "--first", "--last")
     add("upsert", _upsert, "rules", "source", "table")
+    add("compact", _compact, "rules", "table", "copy", "--grain", "--target-file-bytes")
     add("expired", _expired, "rules", "table", "cutoff")
     names = add("query", _query).add_subparsers(dest="name", metavar="NAME", required=True)
     for name, function in QUERIES.items():

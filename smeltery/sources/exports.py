@@ -49,7 +49,8 @@ def stream_export(
     spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_export` with declared columns, as a stream of the export's files."""
-    reader = spark.readStream
+    # By default a stream skips a file whose time stamp is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_file(spark, path):

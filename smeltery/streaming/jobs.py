@@ -68,7 +68,8 @@ def start_department_mart(
     """Keep the department mart equal to the batch mart of all employees so far.
 
     The state holds sums per department and position, from which exact distinct counts and means
-    follow. It grows with those pairs, not with the employees.
+    follow. It grows with those pairs, not with the employees. ``departments`` is fixed for the run,
+    so restart the stream after replacing that table.
     """
     latest = {"gold_processed_at": "max(received_at)"}
     staff = (

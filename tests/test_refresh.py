@@ -113,6 +113,8 @@ def test_a_new_source_is_loaded_and_maintained_from_a_rules_file(spark, tmp_path
     main(["upsert", str(rules), str(feed), str(table)])
     stored = StoredTable(spark, str(table)).read()
     assert rows(stored, "id", "day") == [("a", "2024-01-01"), ("c", "2024-04-01")]
+    main(["compact", str(rules), str(table), str(tmp_path / "copy"), "--grain", "year"])
+    assert len(data_files(tmp_path / "copy")) == 1
     main(["expired", str(rules), str(table), "2024-01-02"])
     assert capsys.readouterr().out == f"{table}/year_day=2024/month_day=1/day_day=1\n"
 

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is split, ordered, stopped and replayed."""
 
 import json
+import os
 import random
 from pathlib import Path
 
@@ -76,6 +77,17 @@ def test_each_employee_file_counts_once(spark, tmp_path):
     assert rows(corrupt.read()) == [("employees/a-cut.json",), ("employees/b-cut.json",)]
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    inbox, lake = tmp_path / "inbox", str(tmp_path / "lake")
+    queries.stream_silver_tasks(spark, add_extracts(inbox, tasks=[task("recent")]), lake)
+    seen = set(inbox.glob("*/*"))
+    add_extracts(inbox, tasks=[task("restored")])
+    for restored in set(inbox.glob("*/*")) - seen:
+        os.utime(restored, (10**9, 10**9))
+    stored = queries.stream_silver_tasks(spark, str(inbox), lake)
+    assert rows(stored, "id") == [("recent",), ("restored",)]
+
+
 def test_a_task_waits_until_its_project_arrives(spark, tmp_path):
     def deliver(tasks: list[dict], *project_ids: str) -> list[tuple]:
         projects = [{"id": id, "department_id": "d", "client_id": "c"} for id in project_ids]
