@@ -7,6 +7,18 @@ from smeltery.operators.joins import lookup
 from smeltery.sources.workspace import Workspace, materialize
 
 
+def anchor_of(node: str) -> str:
+    """An aggregate that picks the member to link a group's others to, in place of all its pairs.
+
+    It is the one they would choose as their leader, so the group merges in the first pass.
+    """
+    return f"min({_ranked(node)}).id"
+
+
+def _ranked(node: str) -> str:
+    return f"struct(xxhash64({node}) AS rank, {node} AS id)"
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with the smallest node of its ``component``.
 
@@ -41,7 +53,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame) -> DataFrame:
     """Step twice from each node to the first, by hash, among itself and its neighbours."""
-    first = "least(struct(xxhash64(a) AS h, a AS id), struct(xxhash64(b) AS h, b AS id))"
+    first = f"least({_ranked('a')}, {_ranked('b')})"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS candidate")
     leaders = ends.groupBy("node").agg(*named(leader="min(candidate).id"))
     return _follow(leaders, leaders)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.functions.sql import named
 from smeltery.operators.frames import with_expressions
-from smeltery.operators.graph import connected_components
+from smeltery.operators.graph import anchor_of, connected_components
 from smeltery.operators.hierarchy import roll_up, trace_roots
 from smeltery.operators.joins import lookup, with_parent
 from smeltery.sources.workspace import materialize
@@ -68,7 +68,7 @@ def collaborators(tasks: DataFrame) -> DataFrame:
     has at most one edge per assignment, however large a project is.
     """
     assignments = tasks.selectExpr("project_id", "assigned_to AS node").distinct()
-    anchors = assignments.groupBy("project_id").agg(*named(anchor="min(node)"))
+    anchors = assignments.groupBy("project_id").agg(*named(anchor=anchor_of("node")))
     anchored = lookup(assignments, anchors, "project_id", "inner").select("node", "anchor")
     links = materialize(anchored, "assignments")
     people = links.groupBy("node").agg(*named(anchored_projects="count_if(node = anchor)"))

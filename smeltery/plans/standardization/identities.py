@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from smeltery.functions.sql import literal, named
 from smeltery.functions.text import ascii_lower, digits, name_key
 from smeltery.operators.cleaning import require_columns
-from smeltery.operators.graph import connected_components
+from smeltery.operators.graph import anchor_of, connected_components
 from smeltery.operators.joins import hot_keys, lookup
 from smeltery.operators.matching import one_edit_pairs
 from smeltery.rules import UNKNOWN
@@ -62,7 +62,7 @@ def client_clusters(clients: DataFrame) -> DataFrame:
     Every id is linked to one id of its name only, so the work stays linear in the accounts.
     """
     accounts = _match_names(clients)
-    anchors = accounts.groupBy("name").agg(*named(anchor="min(id)"))
+    anchors = accounts.groupBy("name").agg(*named(anchor=anchor_of("id")))
     near = one_edit_pairs(anchors.select("name"))
     for side in ("a", "b"):
         near = lookup(near, anchors.toDF(f"text_{side}", side), f"text_{side}", "inner")
@@ -85,7 +85,7 @@ def person_clusters(raw_employees: DataFrame, max_holders: int) -> DataFrame:
     held = contacts.where(usable).distinct()
     personal = (
         held.groupBy("contact")
-        .agg(*named(holders="count(*)", anchor="min(id)"))
+        .agg(*named(holders="count(*)", anchor=anchor_of("id")))
         .where(f"holders BETWEEN 2 AND {max_holders:d}")
     )
     links = lookup(held, personal, "contact", "inner").select("id", "anchor")
