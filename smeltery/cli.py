@@ -14,14 +14,15 @@ from smeltery.catalog import QUERIES
 from smeltery.company import CHANGE_COLUMNS, SOURCES
 from smeltery.functions.measures import DEFAULT_THRESHOLDS, Thresholds
 from smeltery.lake import Extracts, Lake
-from smeltery.operators.cleaning import cast_columns, to_silver
+from smeltery.operators.cleaning import cast_columns
 from smeltery.plans.gold.mart import run_gold_job
 from smeltery.plans.maintenance import changes, partitions
 from smeltery.plans.quality.report import run_quality_job
 from smeltery.plans.refresh.jobs import land_sources, outcome_table, refresh_lake
 from smeltery.plans.silver.jobs import run_silver_job
 from smeltery.rules import GRAINS, TableSpec
-from smeltery.sources.exports import read_export
+from smeltery.sources.exports import read_export, read_source
+from smeltery.sources.folders import require_apart
 from smeltery.sources.tables import StoredTable
 
 _SPECS = {spec.silver_name: spec for spec in SOURCES}
@@ -66,14 +67,15 @@ def _quality(
 
 def _reload(spark: SparkSession, rules: TableSpec, source: str, table: str, **dates) -> None:
     """Replace a range of a silver table's dates with those of an export."""
-    silver = to_silver(read_export(spark, source, rules.raw_columns), rules)
-    partitions.load_dates(StoredTable(spark, table), rules, silver, **dates)
+    require_apart(spark, source, table)
+    raw = read_source(spark, source, rules)
+    partitions.load_dates(StoredTable(spark, table), rules, raw, **dates)
 
 
 def _upsert(spark: SparkSession, rules: TableSpec, source: str, table: str) -> None:
     """Merge an export of changed records into a silver table."""
     columns = {**CHANGE_COLUMNS, **rules.raw_columns} if rules.columns else None
-    updates = cast_columns(read_export(spark, source, columns), CHANGE_COLUMNS)
+    updates = cast_columns(read_export(spark, source, columns, rules.multiline), CHANGE_COLUMNS)
     changes.apply_updates(StoredTable(spark, table), rules, updates)
 
 

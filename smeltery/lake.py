@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.operators.cleaning import to_silver
 from smeltery.rules import Feed, TableSpec
 from smeltery.sources import folders
-from smeltery.sources.exports import read_export
+from smeltery.sources.exports import read_source
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.workspace import Workspace
 
@@ -25,7 +25,7 @@ class Extracts:
 
     def raw(self, table: TableSpec | Feed) -> DataFrame:
         """A table's uncleaned rows."""
-        return read_export(self.spark, self.raw_path(table), table.raw_columns)
+        return read_source(self.spark, self.raw_path(table), table)
 
     def silver(self, spec: TableSpec) -> DataFrame:
         """A table's silver rows, cleaned as they are read."""
@@ -50,7 +50,7 @@ class Lake:
 
     def raw(self, table: TableSpec | Feed) -> DataFrame:
         """A table's uncleaned rows."""
-        return read_export(self.spark, self.raw_path(table), table.raw_columns)
+        return read_source(self.spark, self.raw_path(table), table)
 
     def silver(self, spec: TableSpec) -> DataFrame:
         """A table's stored silver rows."""

@@ -10,6 +10,7 @@ from smeltery.operators.cleaning import is_kept, missing_tests, require_columns
 from smeltery.operators.frames import aggregate_to_rows, with_expressions
 from smeltery.operators.joins import flag_parent, hot_keys, lookup
 from smeltery.rules import TableSpec
+from smeltery.sources.workspace import materialize
 
 
 def _raw_ids(raw: DataFrame, spec: TableSpec, name: str) -> DataFrame:
@@ -82,7 +83,9 @@ def duplicate_keys(raw: DataFrame, key: str = "id") -> DataFrame:
     of a row are merged before each shuffle, and no key's rows are ever gathered.
     """
     identified = require_columns(raw, [key])
-    repeated = identified.groupBy(quote(key)).agg(*named(_rows="count(*)")).where("_rows > 1")
+    counts = identified.groupBy(quote(key)).agg(*named(_rows="count(*)"))
+    # Written down, the repeated keys have a known size, and few of them spare the rows a shuffle.
+    repeated = materialize(counts.where("_rows > 1").drop("_rows"), "repeated")
     versions = (
         lookup(identified, repeated, key, "left_semi", hot_keys(identified, key))
         .groupBy(*map(quote, raw.columns))

@@ -4,7 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from smeltery.functions.sql import all_of, named, quote
+from smeltery.functions.sql import all_of, literal, named, quote
+from smeltery.operators.cleaning import to_silver
 from smeltery.operators.frames import with_expressions
 from smeltery.operators.joins import lookup
 from smeltery.operators.merging import replace_where
@@ -35,21 +36,38 @@ def dated_between(spec: TableSpec, first: date | None, last: date | None) -> str
 def load_dates(
     table: StoredTable,
     spec: TableSpec,
-    silver: DataFrame,
+    raw: DataFrame,
     first: date | None = None,
     last: date | None = None,
 ) -> None:
-    """Make the table hold exactly the given silver rows for a range of dates.
+    """Make the table hold exactly the cleaned raw rows for a range of dates.
 
     Partitions outside the range keep their files. Repeating a load, or overlapping an earlier one,
     adds no row twice. Rows without a known date belong to the load that has no ``first`` day.
     """
     in_range = f"coalesce({dated_between(spec, first, last)}, {first is None})"
+    rows = to_silver(_skip_outside(raw, spec, first, last), spec).where(in_range)
     table.recover()
     if table.is_complete():
-        replace_where(table, in_range, silver.where(in_range))
+        replace_where(table, in_range, rows)
     else:
-        table.write(silver.where(in_range), spec.partition_columns())
+        table.write(rows, spec.partition_columns())
+
+
+def _skip_outside(
+    raw: DataFrame, spec: TableSpec, first: date | None, last: date | None
+) -> DataFrame:
+    """Bound a real date column before cleaning fills it, so that the scan can skip row groups."""
+    if dict(raw.dtypes).get(spec.date_column) != "date" or spec.date_column in spec.derived:
+        return raw
+    column = quote(spec.date_column)
+    bounds = all_of(
+        f"{column} {comparison} {literal(bound)}"
+        for comparison, bound in ((">=", first), ("<=", last))
+        if bound
+    )
+    takes_undated = first is None or first.isoformat() <= spec.defaults.missing_date
+    return raw.where(f"{bounds} OR {column} IS NULL" if takes_undated else bounds)
 
 
 def expired_folders(table: StoredTable, spec: TableSpec, cutoff: date) -> list[str]:
@@ -113,17 +131,12 @@ def compact(
 def describe_partitions(table: StoredTable, spec: TableSpec, /, **measures: str) -> DataFrame:
     """Each partition's rows, distinct ids and days, any further ``measures``, and data files."""
     _, month, day = map(quote, spec.date_parts)
-    # One bit per day of a month counts the distinct days without a second distinct aggregation.
-    days = " + ".join(
-        f"bit_count(bit_or(IF({month} = {number}, shiftleft(1L, {day}), 0)))"
-        for number in range(1, 13)
-    )
     rows = table.read().selectExpr("*", "_metadata.row_index AS _row_in_file")
     return rows.groupBy(*table.partition_by).agg(
         *named(
             row_count="count(*)",
             distinct_ids="count(DISTINCT id)",
-            distinct_days=f"bigint({days})",
+            distinct_days=f"count(DISTINCT {month}, {day})",
             **measures,
             data_files="count_if(_row_in_file = 0)",
         )

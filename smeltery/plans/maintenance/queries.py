@@ -49,13 +49,13 @@ def silver_partition_reload(
 ) -> DataFrame:
     """Load the pay history, then reload only its recent days; show which load wrote each day."""
     spec = SALARY_HISTORY
-    silver = open_tables(spark, data_dir).silver(spec)
+    raw = open_tables(spark, data_dir).raw(spec)
     table = Lake.at(spark, lake_dir).silver_table(spec)
     table.recover()
     if not table.is_complete():
         last = first_load_before - timedelta(days=1)
-        partitions.load_dates(table, spec, with_expressions(silver, load_number="1"), last=last)
-    partitions.load_dates(table, spec, with_expressions(silver, load_number="2"), first=reload_from)
+        partitions.load_dates(table, spec, with_expressions(raw, load_number="1"), last=last)
+    partitions.load_dates(table, spec, with_expressions(raw, load_number="2"), first=reload_from)
     measures = named(
         row_count="count(*)",
         total_salary="sum(salary)",

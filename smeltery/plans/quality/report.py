@@ -43,16 +43,18 @@ def run_quality_job(
 
     A declared column that a known export lacks altogether is reported as wholly missing.
     """
-    declared = {spec.export: spec.columns for spec in SOURCES}
+    specs = {spec.export: spec for spec in SOURCES}
     exports = {path.rstrip("/").rpartition("/")[2]: path for path in paths}
     if not paths or len(exports) < len(paths):
         raise ValueError("expected one or more exports, each with a file name of its own")
 
     def read(name: str) -> DataFrame:
         folders.require_apart(target.spark, exports[name], target.path)
-        rows = read_export(target.spark, exports[name])
+        if name not in specs:
+            return read_export(target.spark, exports[name])
+        rows = read_export(target.spark, exports[name], multiline=specs[name].multiline)
         found = {column.lower() for column in rows.columns}
-        absent = [column for column in declared.get(name, ()) if column.lower() not in found]
+        absent = [column for column in specs[name].columns if column.lower() not in found]
         return with_expressions(rows, **dict.fromkeys(absent, "string(NULL)"))
 
     sources = dict(zip(exports, concurrently(target.spark, read, exports), strict=True))

@@ -11,7 +11,7 @@ from smeltery.operators.cleaning import to_silver
 from smeltery.operators.frames import with_expressions
 from smeltery.rules import TableSpec
 from smeltery.sources import folders
-from smeltery.sources.exports import format_of, read_export, write_export
+from smeltery.sources.exports import format_of, read_source, write_export
 from smeltery.sources.tables import RowCounts, StoredTable
 from smeltery.sources.workspace import Workspace
 
@@ -22,7 +22,7 @@ def land(source: Tables, lake: Lake, spec: TableSpec) -> None:
     """Put a raw table into the lake's bronze layer in its own format, unless it lies there."""
     origin, target = source.raw_path(spec), lake.raw_path(spec)
     if not folders.contains(lake.spark, target, origin):
-        write_export(source.raw(spec), target)
+        write_export(source.raw(spec), target, spec.multiline)
 
 
 def export_path(source: Tables, spec: TableSpec, scratch: Workspace) -> str:
@@ -47,12 +47,14 @@ def run_silver_job(
     ``grain`` is the finest date partition, and ``as_of`` fixes ``received_at``.
     """
     folders.require_apart(target.spark, source_path, target.path)
-    raw = read_export(target.spark, source_path, spec.raw_columns)
+    raw = read_source(target.spark, source_path, spec)
     cleaned = to_silver(raw, spec, as_of=as_of, mark="_complete")
     counts = target.write(cleaned, spec.partition_columns(grain), keep="_complete")
     log.info(
         "%s: read %d, dropped %d, wrote %d", spec.name, counts.read, counts.dropped, counts.written
     )
+    if counts.read and not counts.written:
+        log.warning("%s: no row has all of %s", spec.name, ", ".join(spec.required))
     return counts
 
 

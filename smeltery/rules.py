@@ -57,6 +57,8 @@ class TableSpec:
         date_label: The ending of the date part columns, if it is not ``date_column``.
         leading_partitions: Columns that partition the table above the date.
         placeholders: The texts that stand for a missing value in this source.
+        multiline: Whether a CSV or JSON record may span lines. If not, the export has one record
+            per line, and Spark can split a large file among tasks.
     """
 
     name: str
@@ -71,6 +73,7 @@ class TableSpec:
     date_label: str | None = None
     leading_partitions: Sequence[str] = ()
     placeholders: Sequence[str] = PLACEHOLDERS
+    multiline: bool = True
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> "TableSpec":
@@ -121,6 +124,7 @@ class Feed:
 
     name: str
     raw_columns: Mapping[str, str]
+    multiline: bool = True
 
     @property
     def export(self) -> str:

@@ -1,7 +1,7 @@
-"""Reading and writing bronze exports: CSV, whole-file JSON and Parquet.
+"""Reading and writing bronze exports: CSV, JSON and Parquet.
 
-An export is a file, or a folder of files, whose name ends in its format. One task reads one CSV or
-JSON file, because their records span lines, so a large export has to be a folder.
+An export is a file, or a folder of files, whose name ends in its format. Where CSV or JSON records
+span lines, one task has to read a whole file, so a large export of that kind has to be a folder.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from smeltery.functions.parsing import convert
 from smeltery.functions.records import CSV_QUOTING, json_staging_types, json_value
 from smeltery.functions.sql import ddl, named, quote
+from smeltery.rules import Feed, TableSpec
 from smeltery.sources import folders
 
 FORMATS = ("csv", "json", "parquet")
@@ -34,7 +35,7 @@ def format_of(path: str) -> str:
 
 
 def read_export(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, multiline: bool = True
 ) -> DataFrame:
     """Read an export with the reader that its suffix asks for.
 
@@ -42,26 +43,31 @@ def read_export(
     bind by position and the others by name, and a mistyped CSV or JSON value becomes null. A JSON
     file that is cut off fails the read, so that it cannot pass for a smaller export.
     """
-    return _READERS[format_of(path)](spark.read, path, columns)
+    return _READERS[format_of(path)](spark.read.option("multiLine", multiline), path, columns)
 
 
-def stream_export(
-    spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int | None = None
+def read_source(spark: SparkSession, path: str, table: TableSpec | Feed) -> DataFrame:
+    """Read an export as its table declares it."""
+    return read_export(spark, path, table.raw_columns, table.multiline)
+
+
+def stream_source(
+    spark: SparkSession, path: str, table: TableSpec | Feed, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like :func:`read_export` with declared columns, as a stream of the export's files."""
+    """Like :func:`read_source`, as a stream of the export's files."""
     # By default a stream skips a file whose time stamp is a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", multiLine=table.multiline)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_file(spark, path):
         # A stream reads folders and patterns only; braces make a pattern for just this file.
         stem, _, suffix = path.rpartition(".")
-        return _READERS[format_of(path)](reader, f"{stem}.{{{suffix}}}", columns)
-    return _READERS[format_of(path)](reader, path, columns)
+        return _READERS[format_of(path)](reader, f"{stem}.{{{suffix}}}", table.raw_columns)
+    return _READERS[format_of(path)](reader, path, table.raw_columns)
 
 
 def _read_csv(reader: _Reader, path: str, columns: Mapping[str, str] | None) -> DataFrame:
-    reader.options(multiLine=True, **_CSV_DIALECT)
+    reader.options(**_CSV_DIALECT)
     if not columns:
         return reader.csv(path)
     text = reader.schema(ddl(dict.fromkeys(columns, "string"))).csv(path)
@@ -71,7 +77,7 @@ def _read_csv(reader: _Reader, path: str, columns: Mapping[str, str] | None) ->
 
 def _read_json(reader: _Reader, path: str, columns: Mapping[str, str] | None) -> DataFrame:
     # Without a named encoding, Spark goes back to the file for each list or number in a text field.
-    reader.options(multiLine=True, mode="FAILFAST", encoding="UTF-8")
+    reader.options(mode="FAILFAST", encoding="UTF-8")
     if not columns:
         return reader.json(path)
     staged = reader.schema(ddl(json_staging_types(columns))).json(path)
@@ -88,7 +94,9 @@ def _read_parquet(reader: _Reader, path: str, columns: Mapping[str, str] | None)
 _READERS = {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet}
 
 
-def write_export(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_TEXT_FILE) -> None:
+def write_export(
+    df: DataFrame, path: str, multiline: bool = True, rows_per_file: int = ROWS_PER_TEXT_FILE
+) -> None:
     """Replace the export at a path with a folder of files that :func:`read_export` reads back."""
     name = format_of(path)
     folders.require_replaceable(df.sparkSession, path)
@@ -102,6 +110,8 @@ def write_export(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_TEXT_FI
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
+    elif not multiline:
+        df.write.json(path, mode="overwrite", ignoreNullFields=False)
     else:
         lines = _json_array_lines(df, rows_per_file)
         lines.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file + 1).text(path)

@@ -57,6 +57,10 @@ class StoredTable:
         written = self._layout() is not None or folders.exists(self.spark, f"{self.path}/_SUCCESS")
         return written and not self._unfinished_changes()
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table. Spark then reads only the files that it logged."""
+        return folders.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def read(self) -> DataFrame:
         """The stored rows, with the types and column order they were written with."""
         if not self.is_complete():
@@ -155,7 +159,7 @@ class StoredTable:
     def _check_changeable(self, df: DataFrame) -> None:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
-        if folders.exists(self.spark, f"{self.path}/_spark_metadata"):
+        if self.is_streamed():
             raise ValueError(f"{self.path} belongs to a stream, whose log would hide the change")
         stored = StructType.fromJson(self._layout()["schema"])
         lost = {(field.name, field.dataType.simpleString()) for field in stored} - set(df.dtypes)

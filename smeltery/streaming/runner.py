@@ -10,7 +10,7 @@ from smeltery.functions.sql import quote
 from smeltery.lake import Tables
 from smeltery.rules import Feed, TableSpec
 from smeltery.session import PARALLEL_SMALL_WRITES, session_defaults
-from smeltery.sources.exports import stream_export
+from smeltery.sources.exports import stream_source
 from smeltery.sources.tables import StoredTable
 
 
@@ -18,7 +18,7 @@ def raw_stream(
     tables: Tables, table: TableSpec | Feed, files_per_batch: int | None = None
 ) -> DataFrame:
     """A raw table's rows as its files arrive, with the declared schema."""
-    return stream_export(tables.spark, tables.raw_path(table), table.raw_columns, files_per_batch)
+    return stream_source(tables.spark, tables.raw_path(table), table, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,8 @@ class Run:
         self, rows: DataFrame, table: StoredTable, partition_by: Sequence[str] = ()
     ) -> StreamingQuery:
         """Append a stream to a table. Spark's log of committed files makes that exactly-once."""
+        if table.is_complete() and not table.is_streamed() and not table.read().isEmpty():
+            raise ValueError(f"{table.path} holds batch rows, which a stream's log would hide")
         table.declare(rows.schema, partition_by)
         if partition_by:
             rows = rows.hint("rebalance", *map(quote, partition_by))

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from smeltery.session import session_settings
 from smeltery.sources.exports import UnsupportedFormatError, read_export, write_export
 from tests.support import assert_same_rows, rows
 
@@ -50,6 +51,17 @@ def test_each_json_file_is_one_array_of_bounded_length(spark, tmp_path, count):
     assert sorted(record["id"] for file in files for record in file) == list(range(2 * count))
 
 
+@pytest.mark.parametrize("suffix", ["csv", "json"])
+def test_one_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, suffix):
+    path = str(tmp_path / f"numbers.{suffix}")
+    write_export(spark.range(0, 5000, numPartitions=1), path, multiline=False)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        numbers = read_export(spark, path, {"id": "int"}, multiline=False)
+        found = rows(numbers, "id", "spark_partition_id()")
+    assert [number for number, _ in found] == list(range(5000))
+    assert len({split for _, split in found}) > 4
+
+
 def test_typed_values_survive_json(spark, tmp_path):
     columns = {"n": "int", "x": "float", "b": "boolean"}
     floats = [4.1, 1e-30, -3e38, float("nan"), float("inf"), None]

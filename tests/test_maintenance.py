@@ -11,9 +11,19 @@ from smeltery.plans.gold.queries import gold_department_analytics
 from smeltery.plans.maintenance import changes, partitions, queries
 from smeltery.plans.silver.jobs import store_silver
 from smeltery.plans.silver.queries import DATED_TASKS, quarantine_invalid_dates
+from smeltery.session import session_settings
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.workspace import Workspace
-from tests.support import add_extracts, data_files, department, employee, rows, task, update
+from tests.support import (
+    add_extracts,
+    data_files,
+    department,
+    employee,
+    final_plan,
+    rows,
+    task,
+    update,
+)
 
 
 @pytest.fixture
@@ -65,10 +75,10 @@ def test_a_reload_replaces_its_range_and_nothing_else(spark, tmp_path, lake):
     new = pay_history(
         spark, tmp_path / "new", date(2020, 1, 1), *[date(2025, 1, 1)] * 2, date(2025, 3, 1)
     )
-    partitions.load_dates(table, spec, old.silver(spec))
+    partitions.load_dates(table, spec, old.raw(spec))
     earlier = {file for file in data_files(table.path) if "=2025/" not in file}
     for _ in range(2):
-        partitions.load_dates(table, spec, new.silver(spec), first=date(2025, 1, 1))
+        partitions.load_dates(table, spec, new.raw(spec), first=date(2025, 1, 1))
         assert days_in(table) == [
             "0000-01-01",
             "2024-12-31",
@@ -79,12 +89,22 @@ def test_a_reload_replaces_its_range_and_nothing_else(spark, tmp_path, lake):
         assert {file for file in data_files(table.path) if "=2025/" not in file} == earlier
 
 
+def test_a_reload_pushes_its_range_into_the_scan(spark, tmp_path, lake, monkeypatch):
+    plans = []
+    monkeypatch.setattr(StoredTable, "write", lambda _, df, *rest: plans.append(final_plan(df)))
+    raw = pay_history(spark, tmp_path / "in", date(2025, 1, 1)).raw(SALARY_HISTORY)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        table = lake.silver_table(SALARY_HISTORY)
+        partitions.load_dates(table, SALARY_HISTORY, raw, first=date(2025, 1, 1))
+    assert "GreaterThanOrEqual(effective_date,2025-01-01)" in plans[0]
+
+
 def test_two_adjoining_loads_lose_no_undated_row(spark, tmp_path, lake):
     tasks = [task(day, created_date=day) for day in ("2024-01-01", "2024-01-02", "soon")]
-    silver = Extracts(spark, add_extracts(tmp_path / "in", tasks=tasks)).silver(TASKS)
-    partitions.load_dates(lake.silver_table(TASKS), TASKS, silver, last=date(2024, 1, 1))
-    partitions.load_dates(lake.silver_table(TASKS), TASKS, silver, first=date(2024, 1, 2))
-    assert rows(lake.silver(TASKS), "id") == rows(silver, "id")
+    raw = Extracts(spark, add_extracts(tmp_path / "in", tasks=tasks)).raw(TASKS)
+    partitions.load_dates(lake.silver_table(TASKS), TASKS, raw, last=date(2024, 1, 1))
+    partitions.load_dates(lake.silver_table(TASKS), TASKS, raw, first=date(2024, 1, 2))
+    assert rows(lake.silver(TASKS), "id") == rows(raw, "id")
 
 
 def test_a_purge_removes_expired_folders_and_rewrites_nothing(spark, tmp_path):

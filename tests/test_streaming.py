@@ -11,7 +11,8 @@ import pytest
 from smeltery.catalog import QUERIES
 from smeltery.company import TASKS
 from smeltery.definitions import definition
-from smeltery.lake import Lake
+from smeltery.lake import Extracts, Lake
+from smeltery.plans.silver.jobs import store_silver
 from smeltery.streaming import jobs, queries
 from smeltery.streaming.runner import Run, raw_stream
 from tests.awkward import write_awkward_company
@@ -88,6 +89,14 @@ def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     assert rows(stored, "id") == [("recent",), ("restored",)]
 
 
+def test_a_stream_refuses_to_hide_the_rows_of_a_batch_table(spark, tmp_path):
+    source = Extracts(spark, add_extracts(tmp_path / "inbox", tasks=[task("t")]))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    table, run = store_silver(source, lake, TASKS), Run(lake.checkpoint("tasks"))
+    with pytest.raises(ValueError, match="batch rows"):
+        jobs.start_silver(raw_stream(source, TASKS), TASKS, table, run)
+
+
 def test_a_task_waits_until_its_project_arrives(spark, tmp_path):
     def deliver(tasks: list[dict], *project_ids: str) -> list[tuple]:
         projects = [{"id": id, "department_id": "d", "client_id": "c"} for id in project_ids]
