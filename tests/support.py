@@ -119,11 +119,11 @@ def final_plan(df: DataFrame) -> str:
 
 
 def run_ahead(request, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
-    """Run a check for each selected test ``name`` of a module, a few at a time.
+    """Run a check for the ``name`` of each test that uses the calling fixture, a few at a time.
 
     Small Spark jobs leave most cores idle, so this shortens the modules that cover every query.
     """
-    tests = (item for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(check, name) for name in names}

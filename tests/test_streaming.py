@@ -23,6 +23,7 @@ from tests.support import (
     department,
     employee,
     rows,
+    run_ahead,
     task,
 )
 
@@ -44,8 +45,7 @@ def forget_last_commit(lake: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", ARRIVING)
-def test_a_restarted_stream_equals_the_batch_result(spark, tmp_path, name):
+def deliver_in_parts_and_compare(spark, tmp_path: Path, name: str) -> None:
     whole = Path(write_awkward_company(tmp_path / "whole", seed=7))
     tables = {path.stem: pq.read_table(path).to_pylist() for path in whole.iterdir()}
     arriving = {table: tables.pop(table) for table in ARRIVING[name]}
@@ -61,6 +61,19 @@ def test_a_restarted_stream_equals_the_batch_result(spark, tmp_path, name):
     assert_matches_sql(result.drop(*PROCESSING_TIMES), definition(name), whole)
 
 
+@pytest.fixture(scope="module")
+def restarts(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+    yield from run_ahead(
+        request, lambda name: deliver_in_parts_and_compare(spark, root / name, name)
+    )
+
+
+@pytest.mark.parametrize("name", ARRIVING)
+def test_a_restarted_stream_equals_the_batch_result(restarts, name):
+    restarts[name].result()
+
+
 def test_each_employee_file_counts_once(spark, tmp_path):
     inbox, lake = tmp_path / "inbox", tmp_path / "lake"
     for name in ("a", "b"):
