@@ -11,7 +11,9 @@ from smeltery.lake import Extracts
 from smeltery.operators import cleaning
 from smeltery.plans.silver import audit
 from smeltery.plans.silver.jobs import dates_as_text
+from smeltery.plans.silver.queries import silver_new_source_by_rules
 from smeltery.rules import Defaults, TableSpec
+from smeltery.session import session_settings
 from tests.awkward import write_awkward_company
 from tests.support import add_extracts, assert_same_rows, rows, task
 
@@ -141,6 +143,17 @@ def test_bad_dates_can_be_set_aside_with_their_text(spark, tmp_path):
     ]
 
 
+def test_an_event_keeps_its_day_in_any_time_zone(spark, tmp_path):
+    event = {"event_id": 1, "user_id": 1, "ts": datetime(2025, 7, 1, 23, 59)}
+    far_east = {
+        "spark.sql.session.timeZone": "Asia/Tokyo",
+        "spark.sql.parquet.inferTimestampNTZ.enabled": "false",
+    }
+    with session_settings(spark, far_east):
+        silver = silver_new_source_by_rules(spark, add_extracts(tmp_path, events=[event]))
+        assert rows(silver, "event_date") == [("2025-07-01",)]
+
+
 def test_cleaning_twice_changes_nothing(spark, tmp_path):
     extracts = Extracts(spark, write_awkward_company(tmp_path, seed=2))
     for spec in SOURCES:
