@@ -11,7 +11,11 @@ from smeltery.functions.sql import all_of, quote
 # For the hash of each hot key, the number of tasks that should share its rows.
 HotKeys = Mapping[int, int]
 
-MAX_HOT_KEYS = 100
+# The most data that is ever broadcast on the library's own decision.
+BROADCAST_BYTES = 32 << 20
+
+# The most items that Spark lets approx_top_k track.
+_LARGEST_SKETCH = 1_000_000
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -26,14 +30,39 @@ def _key_hash(on: str | Sequence[str]) -> str:
 def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
     """The text, integer or date keys with more rows than one shuffle partition should get.
 
-    It takes one pass over the key columns with a sketch of fixed size.
+    It takes one pass over the key columns, with a sketch whose size follows the partition count.
     """
-    sketch = f"approx_top_k({_key_hash(on)}, {MAX_HOT_KEYS})"
-    total, frequent = rows.selectExpr("count(*)", sketch).first()
+    return hot_keys_of_each(rows, [on])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[str | Sequence[str]]) -> list[HotKeys]:
+    """The :func:`hot_keys` of several keys of one table, found together in a single pass."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_shares = {key: count * partitions / total for key, count in frequent}
+    # Fewer keys than partitions can exceed one partition's share, so no hot key is left out.
+    tracked = min(max(10_000, 20 * partitions), _LARGEST_SKETCH)
+    sketches = (
+        f"approx_top_k({_key_hash(on)}, {min(partitions, tracked)}, {tracked})" for on in keys
+    )
+    total, *found = rows.selectExpr("count(*)", *sketches).first()
     # Several small pieces per share even out the load where two pieces hash to one partition.
-    return {key: math.ceil(4 * shares) for key, shares in fair_shares.items() if shares > 1}
+    return [
+        {
+            key: math.ceil(4 * count * partitions / total)
+            for key, count in frequent
+            if count * partitions > total
+        }
+        for frequent in found
+    ]
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: str = "48") -> DataFrame:
+    """Mark a stored table for broadcast if it measures at most ``BROADCAST_BYTES``.
+
+    ``row_bytes`` is an expression for one row's size in memory. A larger table comes back as it
+    is, and is joined by a shuffle. Worth its extra scan where the other side has wide rows.
+    """
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def lookup(
