@@ -11,21 +11,30 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from smeltery.catalog import QUERIES
-from smeltery.company import CHANGE_COLUMNS, SOURCES
+from smeltery.company import CHANGE_COLUMNS, LANDED_FILES, SOURCES, validated_sources
 from smeltery.functions.measures import DEFAULT_THRESHOLDS, Thresholds
 from smeltery.lake import Extracts, Lake
 from smeltery.operators.cleaning import cast_columns
 from smeltery.plans.gold.mart import run_gold_job
-from smeltery.plans.maintenance import changes, partitions
+from smeltery.plans.maintenance import changes, loads, partitions
 from smeltery.plans.quality.report import run_quality_job
 from smeltery.plans.refresh.jobs import land_sources, outcome_table, refresh_lake
-from smeltery.plans.silver.jobs import run_silver_job
+from smeltery.plans.silver.jobs import require_ruled_columns, run_silver_job
 from smeltery.rules import GRAINS, TableSpec
+from smeltery.session import PARALLEL_SMALL_WRITES, session_defaults
 from smeltery.sources.exports import read_export, read_source
 from smeltery.sources.folders import require_apart
 from smeltery.sources.tables import StoredTable
+from smeltery.sources.workspace import owning_workspace
 
 _SPECS = {spec.silver_name: spec for spec in SOURCES}
+_PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int: int,
+    int | None: int,
+    float: float,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,20 +43,40 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"smeltery {options.pop('command')}").getOrCreate()
-    return options.pop("handler")(spark, **options) or 0
+    with session_defaults(spark, PARALLEL_SMALL_WRITES), owning_workspace(spark):
+        return options.pop("handler")(spark, **options) or 0
 
 
-def _refresh(spark: SparkSession, lake: str, extracts: str | None, **options) -> int:
+def _refresh(
+    spark: SparkSession, lake: str, extracts: str | None, validate: str | None, **options
+) -> int:
     """Rebuild the silver tables, the mart and the quality report of a lake."""
+    specs = SOURCES if validate is None else validated_sources(validate)
     if extracts:
         land_sources(Extracts(spark, extracts), Lake(spark, lake))
-    outcomes = refresh_lake(Lake(spark, lake), **options)
+    outcomes = refresh_lake(Lake(spark, lake), specs, **options)
     outcome_table(spark, outcomes).show(truncate=100)
     return 0 if all(outcome.succeeded for outcome in outcomes) else 1
 
 
-def _silver(spark: SparkSession, rules: TableSpec, source: str, table: str, **options) -> None:
+def _load(spark: SparkSession, lake: str) -> None:
+    """Carry the files that have newly landed in a lake through silver to gold."""
+    opened = Lake(spark, lake)
+    loads.load_new_files(opened, opened.raw(LANDED_FILES)).show()
+
+
+def _silver(
+    spark: SparkSession,
+    rules: TableSpec,
+    source: str,
+    table: str,
+    parent: list[tuple[str, str]],
+    quarantine: str | None,
+    **options,
+) -> None:
     """Clean one export into a silver table."""
+    options["parents"] = {name: StoredTable(spark, path) for name, path in parent}
+    options["quarantine"] = StoredTable(spark, quarantine) if quarantine else None
     run_silver_job(rules, source, StoredTable(spark, table), **options)
 
 
@@ -68,6 +97,7 @@ def _quality(
 def _reload(spark: SparkSession, rules: TableSpec, source: str, table: str, **dates) -> None:
     """Replace a range of a silver table's dates with those of an export."""
     require_apart(spark, source, table)
+    require_ruled_columns(spark, source, rules)
     raw = read_source(spark, source, rules)
     partitions.load_dates(StoredTable(spark, table), rules, raw, **dates)
 
@@ -123,6 +153,20 @@ def _parser() -> argparse.ArgumentParser:
         "cutoff": {**day, "help": "the first day to keep"},
         "--extracts": {"help": "first land the Parquet extracts of this folder in bronze"},
         "--resume": {"action": "store_true", "help": "skip the jobs that succeeded last time"},
+        "--validate": {
+            "nargs": "?",
+            "const": "",
+            "metavar": "RULES",
+            "help": "apply the company's optional rules, or those of this JSON file",
+        },
+        "--parent": {
+            "nargs": 2,
+            "action": "append",
+            "default": [],
+            "metavar": ("NAME", "TABLE"),
+            "help": "a stored table that the rules refer to",
+        },
+        "--quarantine": {"help": "the folder for rows that the optional rules reject"},
         "--grain": {"choices": GRAINS, "default": "day", "help": "the finest date partition"},
         "--as-of": {"type": datetime.fromisoformat, "help": "a fixed processing time"},
         "--first": {**day, "help": "the first day to load"},
@@ -139,8 +183,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **arguments[argument])
         return command
 
-    add("refresh", _refresh, "lake", "--extracts", "--resume", "--grain", "--as-of")
-    add("silver", _silver, "rules", "source", "table", "--grain", "--as-of")
+    add("refresh", _refresh, "lake", "--extracts", "--validate", "--resume", "--grain", "--as-of")
+    add("load", _load, "lake")
+    checks = ("--parent", "--quarantine")
+    add("silver", _silver, "rules", "source", "table", *checks, "--grain", "--as-of")
     add("gold", _gold, "employees", "departments", "table", "--as-of")
     add("quality", _quality, "sources", "table", "--yellow", "--red")
     add("reload", _reload, "rules", "source", "table", "--first", "--last")
@@ -159,10 +205,9 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
     command.add_argument("--output", help="write the result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
     for name, parameter in list(inspect.signature(function).parameters.items())[2:]:
-        parsers = {date: date.fromisoformat, int: int, float: float}
         command.add_argument(
             f"--{name.replace('_', '-')}",
-            type=parsers.get(parameter.annotation, str),
+            type=_PARSERS.get(parameter.annotation, str),
             default=parameter.default,
             help="default: %(default)s",
         )

@@ -3,9 +3,12 @@
 Column lists follow the order of the source files.
 """
 
+import json
 from datetime import date
+from importlib import resources
+from pathlib import Path
 
-from smeltery.rules import Defaults, Feed, ForeignKey, TableSpec
+from smeltery.rules import Defaults, Feed, ForeignKey, TableSpec, with_rules
 
 DEPARTMENTS = TableSpec(
     name="departments",
@@ -36,6 +39,7 @@ DEPARTMENTS = TableSpec(
         strings=("location", "description", "region"),
         lists=("tech_stack",),
     ),
+    journaled=("id",),
 )
 
 EMPLOYEES = TableSpec(
@@ -99,6 +103,7 @@ EMPLOYEES = TableSpec(
         "training_hours",
         "sick_days",
     ),
+    journaled=("department_id",),
 )
 
 SALARY_HISTORY = TableSpec(
@@ -293,3 +298,9 @@ TASK_UPDATES = Feed("task_updates", {**CHANGE_COLUMNS, **TASKS.columns})
 LANDED_FILES = Feed(
     "bronze_files", {"path": "string", "landed_at": "timestamp_ntz", "content": "string"}
 )
+
+
+def validated_sources(rules_file: str | None = None) -> list[TableSpec]:
+    """The sources under the optional rules of a JSON file, by default the company's own."""
+    file = Path(rules_file) if rules_file else resources.files(__package__) / "validation.json"
+    return with_rules(SOURCES, json.loads(file.read_text("utf-8")))

@@ -64,6 +64,10 @@ class Lake:
         """The silver table of a source."""
         return self.table("silver", spec.silver_name)
 
+    def quarantine_table(self, spec: TableSpec) -> StoredTable:
+        """The rows of a source that failed its validation."""
+        return self.table("quarantine", f"invalid_{spec.silver_name}")
+
     @property
     def gold_table(self) -> StoredTable:
         """The department mart."""

@@ -29,6 +29,14 @@ def prefix_columns(df: DataFrame, prefix: str) -> DataFrame:
     return df.toDF(*(prefix + name for name in df.columns))
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a helper column that no column of the given DataFrames has."""
+    taken = {column.lower() for df in frames for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

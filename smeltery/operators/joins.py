@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.sql import all_of, quote
+from smeltery.operators.frames import unused_name
 
 # For the hash of each hot key, the number of tasks that should share its rows.
 HotKeys = Mapping[int, int]
@@ -55,16 +56,46 @@ def hot_keys_of_each(rows: DataFrame, keys: Sequence[str | Sequence[str]]) -> li
     ]
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: str = "48") -> DataFrame:
+def broadcast_if_small(table: DataFrame, row_bytes: str | None = None) -> DataFrame:
     """Mark a stored table for broadcast if it measures at most ``BROADCAST_BYTES``.
 
-    ``row_bytes`` is an expression for one row's size in memory. A larger table comes back as it
-    is, and is joined by a shuffle. Worth its extra scan where the other side has wide rows.
+    A larger table comes back as it is, and is joined by a shuffle. ``row_bytes`` is an expression
+    for one row's size in memory, which only a table with nested columns needs.
     """
+    if row_bytes is None:
+        texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
+        sizes = (f"coalesce(octet_length({quote(name)}), 0)" for name in texts)
+        row_bytes = " + ".join([f"{32 + 8 * len(table.columns)}L", *sizes])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def will_broadcast(table: DataFrame) -> bool:
+    """Whether a join would broadcast the table, as far as is known without reading anything."""
+    execution = table._jdf.queryExecution()
+    if execution.analyzed().nodeName() == "ResolvedHint":
+        return "broadcast" in execution.analyzed().hints().toString()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def hot_keys_against(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
+    """For each column, the keys to salt when it is looked up in its table.
+
+    All columns share one pass over ``rows``. A join by broadcast needs no salt, and so no pass.
+    """
+    shuffled = [column for column, table in tables.items() if not will_broadcast(table)]
+    found = hot_keys_of_each(rows, shuffled) if shuffled else []
+    return dict.fromkeys(tables, {}) | dict(zip(shuffled, found, strict=True))
+
+
+def skewed_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` that first finds the hot keys of ``rows``, unless ``table`` is broadcast."""
+    return lookup(rows, table, on, how, None if will_broadcast(table) else hot_keys(rows, on))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -89,10 +120,11 @@ def lookup(
     if hot:
         listed = ", ".join(f"{key}L, {tasks}" for key, tasks in hot.items())
         tasks = f"coalesce(map({listed})[{_key_hash(keys)}], 1)"
-        salted = rows.selectExpr("*", f"spark_partition_id() % {tasks} AS _salt")
-        replicated = table.selectExpr("*", f"explode(sequence(0, {tasks} - 1)) AS _salt")
-        return lookup(salted, replicated, [*keys, "_salt"], how).drop("_salt")
-    renamed = {key: f"_lookup_{key}" for key in keys}
+        salt = unused_name("_salt", rows, table)
+        salted = rows.selectExpr("*", f"spark_partition_id() % {tasks} AS {salt}")
+        replicated = table.selectExpr("*", f"explode(sequence(0, {tasks} - 1)) AS {salt}")
+        return lookup(salted, replicated, [*keys, salt], how).drop(salt)
+    renamed = {key: unused_name(f"_lookup_{key}", rows, table) for key in keys}
     matches = all_of(f"{quote(key)} <=> {quote(other)}" for key, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
@@ -112,7 +144,8 @@ def split_by_parent(
     child: DataFrame, column: str, parent: DataFrame, key: str = "id"
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``column`` is a key of ``parent``, and the orphans."""
-    known, hot = ids_of(parent, column, key), hot_keys(child, column)
+    known = ids_of(parent, column, key)
+    hot = hot_keys_against(child, {column: known})[column]
     valid = lookup(child, known, column, "left_semi", hot)
     return valid, lookup(child, known, column, "left_anti", hot)
 
@@ -148,4 +181,4 @@ def as_of_join(
         ) AS _in_force""",
     )
     answers = in_force.where("_change IS NULL").selectExpr(quote(key), quote(day), "_in_force.*")
-    return lookup(rows, answers, [key, day], hot=hot_keys(rows, [key, day]))
+    return skewed_lookup(rows, answers, [key, day])

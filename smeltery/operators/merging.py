@@ -1,74 +1,103 @@
-"""Replacing and upserting rows of a stored table by key, rewriting only the partitions involved."""
+"""Replacing and upserting rows of a stored table by key, rewriting only the partitions involved.
+
+Each change scans the whole table once, for its key columns alone, to learn where the keys lie.
+"""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from smeltery.functions.sql import named, quote
-from smeltery.operators.joins import HotKeys, hot_keys, lookup
+from smeltery.operators.joins import broadcast_if_small, lookup, skewed_lookup
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.sources.tables import StoredTable
 from smeltery.sources.workspace import Workspace
 
 
-def newer_changes(
-    stored: DataFrame, changes: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
-    """The latest change of each key, unless the stored rows already hold it or a later one.
+def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame, **change: Any) -> None:
+    """Store ``rows`` in place of all rows of the ``keys``, wherever those lie.
 
-    Stored rows carry the ``order`` columns of the change they came from. Rows of a full load have
-    none, and every change is newer than they are.
+    Both are read several times, so they should be stored. ``change`` holds a journal or notes.
     """
-    latest = greatest_per_key(changes, [key], order)
-    if not set(order) <= set(stored.columns):
-        return latest
-    version = f"struct({', '.join(map(quote, order))})"
-    applied = (
-        stored.dropna(subset=list(order)).groupBy(quote(key)).agg(
-            *named(_applied=f"max({version})")
-        )
-    )
-    newer = f"_applied IS NULL OR {version} > _applied"
-    return lookup(latest, applied, key).where(newer).drop("_applied")
-
-
-def with_replacements(
-    stored: DataFrame, keys: DataFrame, rows: DataFrame, hot: HotKeys
-) -> DataFrame:
-    """The stored rows whose key is not among the distinct ``keys``, and the new ``rows``."""
-    others = lookup(stored, keys, keys.columns, "left_anti", hot)
-    return others.unionByName(rows, allowMissingColumns=True)
-
-
-def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
-    """Store ``rows`` in place of all rows of the distinct ``keys``, wherever those lie."""
-    stored = table.read()
-    hot = hot_keys(stored, keys.columns)
-    touched = table.partitions_of(lookup(stored, keys, keys.columns, "left_semi", hot), rows)
-    if touched:
-        content = with_replacements(stored.where(table.in_partitions(touched)), keys, rows, hot)
-        table.replace_partitions(content, vacated=touched)
+    with Workspace(table.spark, "replace") as scratch:
+        keys = broadcast_if_small(keys)
+        displaced = scratch.save(_locate(table, keys, rows)).rows
+        _rewrite(table, keys, displaced, rows, scratch, **change)
 
 
 def replace_where(table: StoredTable, condition: str, rows: DataFrame) -> None:
     """Store ``rows`` in place of all rows that meet a SQL condition."""
-    stored = table.read()
-    touched = table.partitions_of(stored.where(condition), rows)
-    if touched:
-        staying = stored.where(table.in_partitions(touched)).where(f"({condition}) IS NOT TRUE")
-        table.replace_partitions(
-            staying.unionByName(rows, allowMissingColumns=True), vacated=touched
-        )
+    with Workspace(table.spark, "replace") as scratch:
+        touched = scratch.save(table.partitions_of(table.read().where(condition), rows))
+        if touched.counted:
+            staying = table.read_partitions(touched.rows).where(f"({condition}) IS NOT TRUE")
+            content = staying.unionByName(rows, allowMissingColumns=True)
+            table.replace_partitions(content, touched.rows)
 
 
-def upsert(table: StoredTable, changes: DataFrame, key: str, order: Sequence[str]) -> int:
+def upsert(
+    table: StoredTable,
+    changes: DataFrame,
+    key: str,
+    order: Sequence[str],
+    journaled: Sequence[str] = (),
+) -> int:
     """Let the latest change of each key replace its stored rows; return how many keys changed.
 
-    Late, repeated and replayed changes have no effect, so a stopped run can simply be repeated.
+    Stored rows carry the ``order`` columns of the change they came from; those of a full load have
+    none and are older than any change. Late, repeated and replayed changes thus have no effect, and
+    a stopped run can simply be repeated. The old and new values of the ``journaled`` columns go
+    into the table's journal.
     """
     table.recover()
     with Workspace(table.spark, "upsert") as scratch:
-        winners = scratch.save(newer_changes(table.read(), changes, key, order))
+        winners = scratch.save(greatest_per_key(changes, [key], order))
+        if not winners.counted:
+            return 0
+        keys = broadcast_if_small(winners.rows.select(quote(key)))
+        displaced = scratch.save(_locate(table, keys, winners.rows, [*order, *journaled])).rows
+        if set(order) <= set(displaced.columns):
+            winners = scratch.save(_newer(winners.rows, displaced, key, order))
+            keys = broadcast_if_small(winners.rows.select(quote(key)))
+            displaced = lookup(displaced, keys, key, "left_semi")
         if winners.counted:
-            replace_keys(table, winners.rows.select(quote(key)), winners.rows)
+            old, new = (rows.select(*map(quote, journaled)) for rows in (displaced, winners.rows))
+            journal = old.union(new) if journaled else None
+            _rewrite(table, keys, displaced, winners.rows, scratch, journal=journal)
         return winners.counted
+
+
+def _locate(
+    table: StoredTable, keys: DataFrame, rows: DataFrame, wanted: Sequence[str] = ()
+) -> DataFrame:
+    """The partitions that hold each key, with those of the ``wanted`` columns that are stored.
+
+    Copies are merged before any shuffle, so a hot key needs no salt. Spark moves a join with
+    broadcast keys ahead of that, and then shuffles only the matches.
+    """
+    stored = table.read()
+    table.require_changeable(stored.unionByName(rows, allowMissingColumns=True))
+    needed = {*keys.columns, *table.partition_by, *wanted}
+    held = stored.select(*(quote(name) for name in stored.columns if name in needed)).distinct()
+    return lookup(held, keys, keys.columns, "left_semi")
+
+
+def _newer(latest: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    version = f"struct({', '.join(map(quote, order))})"
+    applied = stored.dropna(subset=list(order)).groupBy(quote(key))
+    compared = lookup(latest, applied.agg(*named(_applied=f"max({version})")), key)
+    return compared.where(f"_applied IS NULL OR {version} > _applied").drop("_applied")
+
+
+def _rewrite(
+    table: StoredTable,
+    keys: DataFrame,
+    displaced: DataFrame,
+    rows: DataFrame,
+    scratch: Workspace,
+    **change: Any,
+) -> None:
+    touched = scratch.save(table.partitions_of(displaced, rows)).rows
+    others = skewed_lookup(table.read_partitions(touched), keys, keys.columns, "left_anti")
+    table.replace_partitions(others.unionByName(rows, allowMissingColumns=True), touched, **change)

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from smeltery.functions.sql import named, quote
+from smeltery.functions.sql import named, quote, rows_of
 from smeltery.operators.joins import lookup
 from smeltery.sources.workspace import materialize
 
@@ -71,13 +71,25 @@ def with_ranks(df: DataFrame, /, **measures: str) -> DataFrame:
         .agg(*named(_measure="grouping_id()", _rows="count(*)"))
         .where(" OR ".join(f"{name} IS NOT NULL" for name in quoted))
     )
-    placed = _place_values(counts, ["_measure"], columns)
-    for rank, column in measures.items():
-        ranks = placed.where(f"{quote(column)} IS NOT NULL").selectExpr(
-            quote(column), f"1 + _total - _below - _rows AS {quote(rank)}"
-        )
-        df = lookup(df, ranks, column)
-    return df
+    ranks = _place_values(counts, ["_measure"], columns).selectExpr(
+        *quoted, "1 + _total - _below - _rows AS _rank"
+    )
+    if len(measures) == 1:
+        return lookup(df, ranks.withColumnRenamed("_rank", *measures), columns)
+    # Each row asks once per column, with the other columns null as in ``ranks``: one join for all.
+    asks = rows_of(
+        {name: quote(name) if name == column else "NULL" for name in columns} for column in columns
+    )
+    copies = df.selectExpr("struct(*) AS _row").groupBy("_row").agg(*named(_copies="count(*)"))
+    asked = copies.select("_row", "_copies", *(f"_row.{name}" for name in quoted))
+    answered = lookup(asked.selectExpr("_row", "_copies", f"inline({asks})"), ranks, columns)
+    picks = {
+        rank: f"max(_rank) FILTER (WHERE {quote(column)} IS NOT NULL)"
+        for rank, column in measures.items()
+    }
+    ranked = answered.groupBy("_row", "_copies").agg(*named(**picks))
+    repeated = ranked.selectExpr("*", "explode(sequence(1, _copies))")
+    return repeated.select("_row.*", *map(quote, measures))
 
 
 def exact_quantiles(

@@ -15,10 +15,12 @@ from smeltery.functions.measures import percent
 from smeltery.functions.parsing import whole_number
 from smeltery.functions.sql import named
 from smeltery.operators.cleaning import stamp
-from smeltery.operators.frames import with_expressions
-from smeltery.operators.joins import lookup
+from smeltery.operators.frames import union_all, with_expressions
+from smeltery.operators.joins import broadcast_if_small, lookup, skewed_lookup
+from smeltery.operators.merging import replace_keys
 from smeltery.sources import folders
 from smeltery.sources.tables import RowCounts, StoredTable
+from smeltery.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -113,13 +115,39 @@ def run_gold_job(
     """Replace the stored mart with one built from the stored silver tables."""
     for source in (employees, departments):
         folders.require_apart(target.spark, source.path, target.path)
-    staff = employees.read()
-    stored = target.write(department_analytics(staff, departments.read(), as_of), PARTITIONS)
-    counts = RowCounts(read=staff.count(), written=stored.written)
+    notes = {"sources": [employees.mark, departments.mark]}
+    rows = department_analytics(employees.read(), departments.read(), as_of)
+    counts = RowCounts(employees.row_count(), target.write(rows, PARTITIONS, notes=notes).written)
     log.info("department mart: %d rows from %d employees", counts.written, counts.read)
     return counts
 
 
+def update_mart(employees: StoredTable, departments: StoredTable, target: StoredTable) -> None:
+    """Make the stored mart equal a rebuild, recomputing only the departments that have changed.
+
+    The mart notes which state of each silver table it has absorbed, and their journals name the
+    departments touched since, by whichever job. If a journal cannot tell, as after a full load of
+    silver, or if there is no mart yet, it is rebuilt whole.
+    """
+    target.recover()
+    sources = (employees, departments)
+    marks = [source.mark for source in sources]
+    absorbed = target.notes.get("sources") if target.is_complete() else None
+    journals = [None]
+    if absorbed and all(source.generation for source in sources):
+        states = zip(sources, absorbed, marks, strict=True)
+        journals = [source.changes_since(known) for source, known, now in states if known != now]
+    if any(journal is None for journal in journals):
+        run_gold_job(employees, departments, target)
+    elif journals:
+        touched = union_all(journal.toDF("department_id") for journal in journals)
+        with Workspace(target.spark, "mart") as scratch:
+            wanted = broadcast_if_small(touched)
+            staff = skewed_lookup(employees.read(), wanted, "department_id", "left_semi")
+            rows = scratch.save(department_analytics(staff, departments.read())).rows
+            replace_keys(target, touched, rows, notes={"sources": marks})
+
+
 def largest_first(mart: DataFrame) -> DataFrame:
     """The mart's rows by headcount, descending. The key spreads equal headcounts over tasks."""
     return mart.orderBy(mart["total_employees"].desc(), *KEY)

@@ -8,7 +8,7 @@ from smeltery.functions.parsing import whole_number
 from smeltery.functions.sql import literal, named
 from smeltery.functions.text import ordinal
 from smeltery.operators.frames import prefix_columns, with_expressions
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import skewed_lookup
 from smeltery.operators.ranking import with_ranks
 from smeltery.plans.gold.mart import KEY
 from smeltery.sources.workspace import materialize
@@ -104,7 +104,7 @@ def join_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Pair each employee with every row of their department, whose columns get a prefix."""
     key = "department_id"
     prefixed = prefix_columns(departments, "departments_").withColumnRenamed("departments_id", key)
-    return lookup(employees, prefixed, key, "inner", hot_keys(employees, key))
+    return skewed_lookup(employees, prefixed, key, "inner")
 
 
 def employee_details(employees: DataFrame, departments: DataFrame) -> DataFrame:

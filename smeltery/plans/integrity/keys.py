@@ -1,5 +1,7 @@
 """Checks of primary and foreign keys. Cleaning asks only that a key is present."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from smeltery.company import DEPARTMENTS, EMPLOYEES
@@ -8,7 +10,7 @@ from smeltery.functions.parsing import whole_number
 from smeltery.functions.sql import literal, named, names_where, quote
 from smeltery.operators.cleaning import is_kept, missing_tests, require_columns
 from smeltery.operators.frames import aggregate_to_rows, with_expressions
-from smeltery.operators.joins import flag_parent, hot_keys, lookup
+from smeltery.operators.joins import flag_parent, hot_keys_against, lookup, skewed_lookup
 from smeltery.rules import TableSpec
 from smeltery.sources.workspace import materialize
 
@@ -21,18 +23,25 @@ def _raw_ids(raw: DataFrame, spec: TableSpec, name: str) -> DataFrame:
     )
 
 
-def with_parent_state(
-    child: DataFrame, column: str, raw_parent: DataFrame, parent: TableSpec
-) -> DataFrame:
-    """Add ``parent_state``: 'valid', 'rejected' if cleaning dropped the parent, or 'absent'."""
+def with_parent_states(
+    child: DataFrame, raw_parents: Mapping[str, tuple[DataFrame, TableSpec]]
+) -> dict[str, DataFrame]:
+    """For each column that refers to a raw parent table, the rows with a ``parent_state``.
+
+    That is 'valid', 'rejected' if cleaning dropped the parent, or 'absent'.
+    """
     state = "CASE WHEN _kept THEN 'valid' WHEN NOT _kept THEN 'rejected' ELSE 'absent' END"
-    parents = _raw_ids(raw_parent, parent, column)
-    matched = lookup(child, parents, column, hot=hot_keys(child, column))
-    return with_expressions(matched, parent_state=state).drop("_kept")
+    parents = {column: _raw_ids(*parent, column) for column, parent in raw_parents.items()}
+    return {
+        column: lookup(child, parents[column], column, hot=hot).selectExpr(
+            "* EXCEPT (_kept)", f"{state} AS parent_state"
+        )
+        for column, hot in hot_keys_against(child, parents).items()
+    }
 
 
 def count_orphans(checked: DataFrame, column: str) -> DataFrame:
-    """Sum up the rows of :func:`with_parent_state` in one row."""
+    """Sum up the rows of :func:`with_parent_states` in one row."""
     orphan = "parent_state != 'valid'"
     return checked.agg(
         *named(
@@ -68,8 +77,9 @@ def with_task_states(
     ordered = flag_parent(orders, "client_id", clients, "has_client")
     of_projects = states(ordered, "project_id", "project_state", "has_department AND has_client")
     of_assignees = states(staff, "assigned_to", "assignee_state", "has_department")
-    judged = lookup(tasks, of_projects, "project_id", hot=hot_keys(tasks, "project_id"))
-    judged = lookup(judged, of_assignees, "assigned_to", hot=hot_keys(tasks, "assigned_to"))
+    hot = hot_keys_against(tasks, {"project_id": of_projects, "assigned_to": of_assignees})
+    judged = lookup(tasks, of_projects, "project_id", hot=hot["project_id"])
+    judged = lookup(judged, of_assignees, "assigned_to", hot=hot["assigned_to"])
     return with_expressions(
         judged.fillna("absent", ["project_state", "assignee_state"]),
         is_valid="project_state = 'valid' AND assignee_state = 'valid'",
@@ -87,7 +97,7 @@ def duplicate_keys(raw: DataFrame, key: str = "id") -> DataFrame:
     # Written down, the repeated keys have a known size, and few of them spare the rows a shuffle.
     repeated = materialize(counts.where("_rows > 1").drop("_rows"), "repeated")
     versions = (
-        lookup(identified, repeated, key, "left_semi", hot_keys(identified, key))
+        skewed_lookup(identified, repeated, key, "left_semi")
         .groupBy(*map(quote, raw.columns))
         .agg(*named(_copies="count(*)"))
     )

@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.company import CLIENTS, DEPARTMENTS, EMPLOYEES, FOREIGN_KEYS, PROJECTS, SOURCES, TASKS
+from smeltery.company import (
+    CLIENTS,
+    DEPARTMENTS,
+    EMPLOYEES,
+    FOREIGN_KEYS,
+    PROJECTS,
+    SOURCES,
+    TASKS,
+    validated_sources,
+)
 from smeltery.lake import Lake, open_tables, silver_tables
 from smeltery.operators.frames import labelled, union_all
 from smeltery.plans.integrity import keys, values
+from smeltery.plans.silver.validation import disallowed_values
 from smeltery.rules import ForeignKey, TableSpec
 from smeltery.session import concurrently
 
@@ -14,11 +24,17 @@ def foreign_key_check(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Store the valid rows and the orphans of every foreign key apart, and count them."""
     tables, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
 
+    def judge(child: TableSpec) -> dict[str, DataFrame]:
+        own = (key for key in FOREIGN_KEYS if key.child is child)
+        parents = {key.column: (tables.raw(key.parent), key.parent) for key in own}
+        return keys.with_parent_states(tables.silver(child), parents)
+
+    children = dict.fromkeys(key.child for key in FOREIGN_KEYS)
+    judged = dict(zip(children, concurrently(spark, judge, children), strict=True))
+
     def check(key: ForeignKey) -> DataFrame:
         table = lake.table("integrity", f"{key.child.silver_name}_by_{key.column}")
-        child, raw_parent = tables.silver(key.child), tables.raw(key.parent)
-        checked = keys.with_parent_state(child, key.column, raw_parent, key.parent)
-        table.write(checked, ["parent_state"], rebalance=False)
+        table.write(judged[key.child][key.column], ["parent_state"], rebalance=False)
         return labelled(
             keys.count_orphans(table.read(), key.column),
             child_table=key.child.name,
@@ -74,6 +90,18 @@ def value_rule_violations(
     return union_all(values.count_violations(*check) for check in checks)
 
 
+def allowed_value_violations(
+    spark: SparkSession, data_dir: str, rules_file: str | None = None
+) -> DataFrame:
+    """List the statuses and priorities that are not allowed, with the value likely meant."""
+    tables = open_tables(spark, data_dir)
+    return union_all(
+        labelled(disallowed_values(tables.silver(spec), spec), table_name=spec.name)
+        for spec in validated_sources(rules_file)
+        if spec.allowed
+    )
+
+
 def type_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the texts that cannot be read as the date or number that their column should hold."""
     tables = open_tables(spark, data_dir)

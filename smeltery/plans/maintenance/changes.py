@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.company import CHANGE_ORDER, EMPLOYEES
+from smeltery.company import CHANGE_ORDER
 from smeltery.functions.parsing import known_date
 from smeltery.functions.sql import quote
 from smeltery.operators.cleaning import add_date_parts, to_silver
 from smeltery.operators.frames import with_expressions
-from smeltery.operators.joins import hot_keys, lookup
-from smeltery.operators.merging import newer_changes, replace_keys, upsert, with_replacements
+from smeltery.operators.joins import skewed_lookup
+from smeltery.operators.merging import replace_keys, upsert
 from smeltery.operators.ranking import greatest_per_key
-from smeltery.plans.gold.mart import mart_from_totals, staff_totals
 from smeltery.rules import TableSpec
 from smeltery.sources.exports import read_export
 from smeltery.sources.tables import StoredTable
-from smeltery.sources.workspace import Workspace, materialize
+from smeltery.sources.workspace import Workspace
 
 
 def apply_updates(table: StoredTable, spec: TableSpec, updates: DataFrame) -> int:
@@ -23,7 +22,13 @@ def apply_updates(table: StoredTable, spec: TableSpec, updates: DataFrame) -> in
     An update that cleaning drops has no effect. Merged rows keep their ``update_id`` and
     ``changed_at``, which is how a later run recognises an outdated update.
     """
-    return upsert(table, to_silver(updates, spec), "id", CHANGE_ORDER)
+    return upsert(table, to_silver(updates, spec), "id", CHANGE_ORDER, spec.journaled)
+
+
+def append_silver(table: StoredTable, spec: TableSpec, rows: DataFrame, **notes: object) -> int:
+    """Add stored, cleaned rows to a silver table and to its journal; return how many there are."""
+    journal = rows.select(*map(quote, spec.journaled)) if spec.journaled else None
+    return table.append(rows, journal=journal, notes=notes)
 
 
 def with_update_id(silver: DataFrame) -> DataFrame:
@@ -33,30 +38,6 @@ def with_update_id(silver: DataFrame) -> DataFrame:
     return with_expressions(silver, update_id="bigint(NULL)")
 
 
-def apply_employee_updates_through_gold(
-    employees: StoredTable, departments: DataFrame, mart: StoredTable, updates: DataFrame
-) -> DataFrame:
-    """Merge updates into the silver employees and recompute the mart rows that they affect.
-
-    Returns the ``department_id`` of every department that an updated employee is or was in. The
-    mart is changed first: once silver is merged, it no longer says which department someone left.
-    """
-    employees.recover()
-    mart.recover()
-    stored = employees.read()
-    with Workspace(employees.spark, "updates") as scratch:
-        changes = newer_changes(stored, to_silver(updates, EMPLOYEES), "id", CHANGE_ORDER)
-        winners = scratch.save(changes).rows
-        ids, hot = winners.select("id"), hot_keys(stored, "id")
-        left = lookup(stored, ids, "id", "left_semi", hot).select("department_id")
-        touched = materialize(left.union(winners.select("department_id")).distinct(), "departments")
-        merged = with_replacements(stored, ids, winners, hot)
-        staff = lookup(staff_totals(merged), touched, "department_id", "left_semi")
-        replace_keys(mart, touched, scratch.save(mart_from_totals(staff, departments)).rows)
-        replace_keys(employees, ids, winners)
-    return touched
-
-
 def repair_dates(table: StoredTable, spec: TableSpec, updates: DataFrame) -> int:
     """Move rows out of year zero to the date of their latest correction; return how many moved.
 
@@ -69,7 +50,7 @@ def repair_dates(table: StoredTable, spec: TableSpec, updates: DataFrame) -> int
     table.recover()
     stored = table.read()
     undated = stored.where(f"{year} = 0")
-    matched = lookup(undated, corrections, "id", "inner", hot_keys(undated, "id"))
+    matched = skewed_lookup(undated, corrections, "id", "inner")
     corrected = f"CAST(_corrected AS {dict(stored.dtypes)[spec.date_column]})"
     redated = with_expressions(matched, **{spec.date_column: corrected}).drop("_corrected")
     with Workspace(table.spark, "repair") as scratch:

@@ -75,7 +75,7 @@ def expired_folders(table: StoredTable, spec: TableSpec, cutoff: date) -> list[s
     if not set(spec.date_parts) <= set(table.partition_by):
         raise ValueError(f"{table.path} is not partitioned by day")
     expired = table.read().where(dated_between(spec, date.min, cutoff - timedelta(days=1)))
-    return sorted(map(table.folder_of, table.partitions_of(expired)))
+    return sorted(table.folder_of(key) for (key,) in table.partitions_of(expired).collect())
 
 
 def purge_before(table: StoredTable, spec: TableSpec, cutoff: date, owner: Workspace) -> list[str]:
@@ -108,15 +108,17 @@ def compact(
 ) -> RowCounts:
     """Copy a silver table at a coarser grain into files of up to about the target size.
 
-    Each new partition gets as many files as its present bytes call for, and its rows are dealt out
-    evenly among them. The source is only read, so it serves readers until they move to the copy.
+    Each new partition gets as many files as its present bytes call for, but never more than it has
+    now, and its rows are dealt out evenly among them. The source is only read, so it serves readers
+    until they move to the copy.
     """
     folders.require_apart(source.spark, source.path, target.path)
     partition_by = spec.partition_columns(grain)
     keys = list(map(quote, partition_by))
     rows = source.read().selectExpr("*", "_metadata AS _file")
     size = "sum(IF(_file.row_index = 0, _file.file_size, 0))"
-    needed = rows.groupBy(*keys).agg(*named(_files=f"ceil({size} / {target_file_bytes:d})"))
+    count = f"least(ceil({size} / {target_file_bytes:d}), count_if(_file.row_index = 0))"
+    needed = rows.groupBy(*keys).agg(*named(_files=count))
     with Workspace(source.spark, "compaction") as scratch:
         files = scratch.save(needed).rows
         tasks = files.selectExpr("coalesce(sum(_files), 1)").first()[0]
@@ -125,7 +127,7 @@ def compact(
             _number="pmod(xxhash64(_file.file_path, _file.row_index), _files)",
         )
         gathered = dealt.repartition(tasks, *keys, "_number").drop("_file", "_files", "_number")
-        return target.write(gathered, partition_by, rebalance=False)
+        return target.write(gathered, partition_by, rebalance=False, staged=False)
 
 
 def describe_partitions(table: StoredTable, spec: TableSpec, /, **measures: str) -> DataFrame:

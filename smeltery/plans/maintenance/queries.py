@@ -1,6 +1,6 @@
 """Maintenance jobs. Each builds the table that it starts from, unless the lake already holds it."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,21 +8,30 @@ from smeltery.company import (
     DEPARTMENTS,
     EMPLOYEE_UPDATES,
     EMPLOYEES,
+    LANDED_FILES,
     PROJECTS,
     SALARY_HISTORY,
     TASK_UPDATES,
     TASKS,
 )
 from smeltery.functions.sql import literal, named
-from smeltery.lake import Lake, open_tables
+from smeltery.lake import Lake, Tables, open_tables
+from smeltery.operators.cleaning import to_silver
 from smeltery.operators.frames import with_expressions
 from smeltery.operators.joins import flag_parent
-from smeltery.plans.gold.mart import run_gold_job
-from smeltery.plans.maintenance import changes, partitions
+from smeltery.plans.gold.mart import update_mart
+from smeltery.plans.maintenance import changes, loads, partitions, recovery
+from smeltery.plans.maintenance.versions import ChangeHistory
 from smeltery.plans.silver.jobs import ensure_silver, store_silver
 from smeltery.plans.silver.queries import DATED_TASKS, quarantine_invalid_dates
+from smeltery.rules import TableSpec
 from smeltery.session import concurrently
-from smeltery.sources.workspace import Workspace
+from smeltery.sources.tables import StoredTable
+from smeltery.sources.workspace import Workspace, materialize
+
+
+def _stored(source: Tables, lake: Lake, *specs: TableSpec) -> list[StoredTable]:
+    return concurrently(lake.spark, lambda spec: ensure_silver(source, lake, spec), specs)
 
 
 def silver_partition_read(
@@ -129,15 +138,51 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Carry the employee updates through to the stored mart, recomputing only their departments."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
-    employees, departments = concurrently(
-        spark, lambda spec: ensure_silver(source, lake, spec), [EMPLOYEES, DEPARTMENTS]
-    )
-    lake.gold_table.recover()
-    if not lake.gold_table.is_complete():
-        run_gold_job(employees, departments, lake.gold_table)
-    touched = changes.apply_employee_updates_through_gold(
-        employees, departments.read(), lake.gold_table, source.raw(EMPLOYEE_UPDATES)
-    )
-    return flag_parent(
-        lake.gold_table.read(), "department_id", touched, "refreshed", "department_id"
-    )
+    employees, departments = _stored(source, lake, EMPLOYEES, DEPARTMENTS)
+    update_mart(employees, departments, lake.gold_table)
+    changes.apply_updates(employees, EMPLOYEES, source.raw(EMPLOYEE_UPDATES))
+    update_mart(employees, departments, lake.gold_table)
+    mart, touched = lake.gold_table.read(), employees.changes_since()
+    if touched is None:
+        return with_expressions(mart, refreshed="false")
+    return flag_parent(mart, "department_id", touched, "refreshed", "department_id")
+
+
+def incremental_lake_load(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    cutoff: datetime = datetime(2025, 8, 1),
+) -> DataFrame:
+    """Load the files landed before a cutoff through to gold, then the rest; count both loads."""
+    source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
+    _stored(source, lake, *loads.LANDING)
+    files = source.raw(LANDED_FILES)
+    early = files.where(f"landed_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
+    return loads.run_load(lake, early, 1).union(loads.run_load(lake, files, 2))
+
+
+def rejected_employee_recovery(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Complete dropped employee rows from updates and pay history; add them to silver and gold."""
+    source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
+    employees, departments = _stored(source, lake, EMPLOYEES, DEPARTMENTS)
+    inputs = source.raw(EMPLOYEES), source.raw(EMPLOYEE_UPDATES), source.silver(SALARY_HISTORY)
+    completed = materialize(recovery.complete_rejected(*inputs), "rejected")
+    recovery.reprocess(completed, employees, lake.table("quarantine", "unrecovered_employees"))
+    update_mart(employees, departments, lake.gold_table)
+    return completed.drop("raw")
+
+
+def employee_change_history(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, buckets: int = 16
+) -> DataFrame:
+    """Keep each version of every employee's department, role, pay and rating, with its period."""
+    source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tracked = ["department_id", "position", "employment_type", "salary", "performance_score"]
+    states, versions = (lake.table("history", f"employee_{x}") for x in ("states", "versions"))
+    history = ChangeHistory(states, versions, tracked, buckets)
+    history.start_from(to_silver(source.raw(EMPLOYEES), EMPLOYEES))
+    history.load(to_silver(source.raw(EMPLOYEE_UPDATES), EMPLOYEES))
+    return history.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from smeltery.functions.measures import percent
 from smeltery.functions.sql import literal, named
 from smeltery.operators.frames import with_expressions
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup, skewed_lookup
 from smeltery.operators.ranking import exact_quantiles, greatest_per_key
 from smeltery.sources.workspace import materialize
 
@@ -56,7 +56,7 @@ def reconcile(employees: DataFrame, history: DataFrame, day: date) -> DataFrame:
     candidates = until_day.selectExpr("employee_id AS id", "salary AS history_salary", "valid_from")
     in_force = greatest_per_key(candidates, ["id"], ["valid_from", "history_salary"])
     return with_expressions(
-        lookup(employees.select("id", "salary"), in_force, "id", hot=hot_keys(employees, "id")),
+        skewed_lookup(employees.select("id", "salary"), in_force, "id"),
         outcome="""CASE
             WHEN history_salary IS NULL THEN 'no_history'
             WHEN salary IS NULL THEN 'recovered'

@@ -15,6 +15,7 @@ from smeltery.operators.frames import with_expressions
 from smeltery.operators.joins import as_of_join, ids_of, with_parent
 from smeltery.operators.ranking import greatest_per_key
 from smeltery.plans.payroll.history import pay_changes
+from smeltery.sources.workspace import materialize
 
 _DONE = "status = 'Done'"
 
@@ -99,11 +100,13 @@ def labour_cost(tasks: DataFrame, history: DataFrame, hours_per_month: float) ->
         f"{known_date('created_date')} AS day",
         "IF(actual_hours > 0, actual_hours, estimated_hours) AS hours",
     )
+    daily = work.groupBy("project_id", "employee_id", "day")
+    daily = materialize(daily.agg(*named(tasks="count(*)", hours="sum(hours)")), "work")
     pay = pay_changes(history).drop("department_id")
-    priced = as_of_join(work, pay, "employee_id", "day", "valid_from")
+    priced = as_of_join(daily, pay, "employee_id", "day", "valid_from")
     return priced.groupBy("project_id", "currency").agg(
         *named(
-            tasks="count(*)",
+            tasks="sum(tasks)",
             hours="sum(hours)",
             labour_cost=f"sum(hours * double(salary)) / {literal(hours_per_month)}",
         )

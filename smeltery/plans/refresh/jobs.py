@@ -2,10 +2,12 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,7 @@ from smeltery.plans.silver.jobs import land, run_silver_job
 from smeltery.rules import TableSpec
 from smeltery.session import concurrently
 from smeltery.sources import folders
-from smeltery.sources.tables import RowCounts
+from smeltery.sources.tables import RowCounts, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -53,54 +55,88 @@ class Outcome:
         return self.error is None
 
 
+@dataclass(frozen=True)
+class Job:
+    """One step of a refresh: the table that it stores, and the jobs whose tables it reads."""
+
+    layer: str
+    table: StoredTable
+    work: Callable[[], RowCounts]
+    needs: Sequence[str] = ()
+
+
 def land_sources(source: Tables, lake: Lake, specs: Iterable[TableSpec] = SOURCES) -> None:
     """Fill the lake's bronze layer with the raw tables, each in its own format."""
     concurrently(lake.spark, lambda spec: land(source, lake, spec), specs)
 
 
+def lake_jobs(
+    lake: Lake,
+    specs: Sequence[TableSpec] = SOURCES,
+    grain: str = "day",
+    as_of: datetime | None = None,
+) -> dict[str, Job]:
+    """The jobs that build a lake from its bronze layer, by name."""
+    names = {spec.name: f"silver_{spec.silver_name}" for spec in specs}
+    tables = {spec.name: lake.silver_table(spec) for spec in specs}
+
+    def silver(spec: TableSpec) -> Job:
+        parents = {name: tables[name] for name in spec.references.values()}
+        options = {"parents": parents, "quarantine": lake.quarantine_table(spec)}
+        source, table = lake.raw_path(spec), tables[spec.name]
+        work = partial(run_silver_job, spec, source, table, grain=grain, as_of=as_of, **options)
+        return Job("silver", table, work, [names[parent] for parent in parents])
+
+    inputs, exports = (EMPLOYEES.name, DEPARTMENTS.name), list(map(lake.raw_path, specs))
+    gold = partial(run_gold_job, *(tables[name] for name in inputs), lake.gold_table, as_of)
+    quality = partial(run_quality_job, exports, lake.quality_table)
+    return {
+        **{names[spec.name]: silver(spec) for spec in specs},
+        GOLD_JOB: Job("gold", lake.gold_table, gold, [names[name] for name in inputs]),
+        QUALITY_JOB: Job("quality", lake.quality_table, quality),
+    }
+
+
 def refresh_lake(
-    lake: Lake, *, resume: bool = False, grain: str = "day", as_of: datetime | None = None
+    lake: Lake,
+    specs: Sequence[TableSpec] = SOURCES,
+    *,
+    resume: bool = False,
+    grain: str = "day",
+    as_of: datetime | None = None,
 ) -> list[Outcome]:
     """Rebuild silver, gold and the quality report from bronze, and log the run under ``runs``.
 
-    Independent jobs run side by side, and one's failure does not stop the others. The mart is
-    skipped unless both of its inputs were rebuilt, so it never mixes new and outdated tables.
-    With ``resume``, jobs that succeeded in the last run are not repeated.
+    Independent jobs run side by side, and one's failure does not stop the others. A job is skipped
+    if one that it reads from failed, so it never mixes new and outdated tables. With ``resume``, a
+    job is not repeated if it succeeded last time, its table is whole and its inputs are unchanged.
     """
-    done = {outcome.job: outcome for outcome in last_run(lake) if resume and outcome.succeeded}
+    jobs = lake_jobs(lake, specs, grain, as_of)
+    order = list(TopologicalSorter({name: job.needs for name, job in jobs.items()}).static_order())
+    earlier = {outcome.job: outcome for outcome in last_run(lake) if resume and outcome.succeeded}
+    done: dict[str, Outcome] = {}
+    for name in order:
+        unchanged = done.keys() >= set(jobs[name].needs)
+        if name in earlier and unchanged and jobs[name].table.is_complete():
+            done[name] = earlier[name]
     run_log = f"{lake.root}/runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}.json"
     # Should this run be killed, the next one must not take an older run's successes for its.
     folders.write_marker(lake.spark, run_log, {"jobs": list(map(asdict, done.values()))})
-
-    def attempt(job: str, layer: str, work: Callable[[], RowCounts]) -> Outcome:
-        return done.get(job) or _attempt(job, layer, work)
-
-    def silver(spec: TableSpec) -> Outcome:
-        source, target = lake.raw_path(spec), lake.silver_table(spec)
-        work = partial(run_silver_job, spec, source, target, grain=grain, as_of=as_of)
-        return attempt(f"silver_{spec.silver_name}", "silver", work)
-
-    def mart_and_inputs() -> list[Outcome]:
-        inputs = concurrently(lake.spark, silver, [EMPLOYEES, DEPARTMENTS])
-        failed = " and ".join(outcome.job for outcome in inputs if not outcome.succeeded)
-        if failed:
-            log.error("%s skipped because %s failed", GOLD_JOB, failed)
-            return [*inputs, Outcome(GOLD_JOB, "gold", error=f"skipped because {failed} failed")]
-        tables = lake.silver_table(EMPLOYEES), lake.silver_table(DEPARTMENTS), lake.gold_table
-        return [*inputs, attempt(GOLD_JOB, "gold", partial(run_gold_job, *tables, as_of))]
-
-    def other_silver() -> list[Outcome]:
-        others = [spec for spec in SOURCES if spec not in (EMPLOYEES, DEPARTMENTS)]
-        return concurrently(lake.spark, silver, others)
-
-    def quality() -> list[Outcome]:
-        paths = [lake.raw_path(spec) for spec in SOURCES]
-        return [
-            attempt(QUALITY_JOB, "quality", partial(run_quality_job, paths, lake.quality_table))
-        ]
-
-    branches = concurrently(lake.spark, lambda run: run(), [mart_and_inputs, other_silver, quality])
-    outcomes = [outcome for branch in branches for outcome in branch]
+    succeeded: dict[str, Future[bool]] = {name: Future() for name in order}
+
+    def run(name: str) -> Outcome:
+        job, outcome = jobs[name], None
+        try:
+            if failed := " and ".join(need for need in job.needs if not succeeded[need].result()):
+                log.error("%s skipped because %s failed", name, failed)
+                return Outcome(name, job.layer, error=f"skipped because {failed} failed")
+            outcome = done.get(name) or _attempt(name, job.layer, job.work)
+            return outcome
+        finally:
+            succeeded[name].set_result(outcome is not None and outcome.succeeded)
+
+    # Jobs start in this order, so one only ever waits for jobs that are already running.
+    outcomes = concurrently(lake.spark, run, order)
     folders.write_marker(lake.spark, run_log, {"jobs": list(map(asdict, outcomes))})
     return outcomes
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.company import validated_sources
+from smeltery.functions.sql import literal, rows_of
 from smeltery.lake import Lake, open_tables
 from smeltery.plans.refresh import jobs
 
@@ -11,3 +13,21 @@ def lake_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     lake = Lake.at(spark, lake_dir)
     jobs.land_sources(open_tables(spark, data_dir), lake)
     return jobs.outcome_table(spark, jobs.refresh_lake(lake)).drop("seconds", "error")
+
+
+def validated_lake_refresh(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
+    """Rebuild the lake under rules for values, parents and dates; account for each ruled table."""
+    lake, specs = Lake.at(spark, lake_dir), validated_sources(rules_file)
+    jobs.land_sources(open_tables(spark, data_dir), lake)
+    errors = [f"{run.job}: {run.error}" for run in jobs.refresh_lake(lake, specs) if run.error]
+    if errors:
+        raise RuntimeError("\n".join(["the refresh is incomplete", *errors]))
+    tallies = {spec.name: lake.silver_table(spec).notes.get("validation") for spec in specs}
+    rows = rows_of(
+        {"table_name": literal(table)} | {name: f"{count}L" for name, count in counts.items()}
+        for table, counts in tallies.items()
+        if counts
+    )
+    return spark.sql(f"SELECT inline({rows})")

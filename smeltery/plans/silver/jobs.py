@@ -1,14 +1,16 @@
 """Landing a source in bronze and cleaning it into its silver table."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.sql import quote
 from smeltery.lake import Lake, Tables
 from smeltery.operators.cleaning import to_silver
 from smeltery.operators.frames import with_expressions
+from smeltery.plans.silver import validation
 from smeltery.rules import TableSpec
 from smeltery.sources import folders
 from smeltery.sources.exports import format_of, read_source, write_export
@@ -18,10 +20,28 @@ from smeltery.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
+def require_ruled_columns(spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """Refuse a Parquet export that lacks a column which the rules require or fill.
+
+    Read with its declared schema it would show nulls there, and cleaning would drop or invent every
+    value. One file's footer usually settles it; all are read only if that one lacks a column.
+    """
+    if format_of(path) != "parquet":
+        return
+    ruled = dict.fromkeys([*spec.required, *spec.defaults.scalars, *spec.defaults.lists])
+    for merged in (False, True):
+        held = {name.lower() for name in spark.read.parquet(path, mergeSchema=merged).columns}
+        absent = [name for name in ruled if name.lower() not in held and name not in spec.derived]
+        if not absent:
+            return
+    raise ValueError(f"the rules name columns that {path} lacks: {', '.join(absent)}")
+
+
 def land(source: Tables, lake: Lake, spec: TableSpec) -> None:
     """Put a raw table into the lake's bronze layer in its own format, unless it lies there."""
     origin, target = source.raw_path(spec), lake.raw_path(spec)
     if not folders.contains(lake.spark, target, origin):
+        require_ruled_columns(lake.spark, origin, spec)
         write_export(source.raw(spec), target, spec.multiline)
 
 
@@ -41,15 +61,32 @@ def run_silver_job(
     *,
     grain: str = "day",
     as_of: datetime | None = None,
+    parents: Mapping[str, StoredTable] | None = None,
+    quarantine: StoredTable | None = None,
 ) -> RowCounts:
     """Replace a silver table with the cleaned rows of an export: one scan, one shuffle, one write.
 
-    ``grain`` is the finest date partition, and ``as_of`` fixes ``received_at``.
+    ``grain`` is the finest date partition, and ``as_of`` fixes ``received_at``. A source with
+    optional rules is judged first, against the ``parents`` that they name. Its rejected rows go to
+    ``quarantine``, if that is given, and the counts into the table's notes under ``validation``.
     """
     folders.require_apart(target.spark, source_path, target.path)
-    raw = read_source(target.spark, source_path, spec)
-    cleaned = to_silver(raw, spec, as_of=as_of, mark="_complete")
-    counts = target.write(cleaned, spec.partition_columns(grain), keep="_complete")
+    require_ruled_columns(target.spark, source_path, spec)
+    raw, partition_by = read_source(target.spark, source_path, spec), spec.partition_columns(grain)
+    if spec.is_validated:
+        with Workspace(target.spark, "validation") as scratch:
+            stored = {name: table.read() for name, table in (parents or {}).items()}
+            judged = scratch.save(validation.judge(raw, spec, stored))
+            if quarantine:
+                folders.require_apart(target.spark, source_path, quarantine.path)
+                quarantine.write(judged.rows.where("reason IS NOT NULL"), ["reason"])
+            notes = {"validation": validation.tally(judged.rows, spec)}
+            accepted = validation.accepted_silver(judged.rows, spec, as_of)
+            written = target.write(accepted, partition_by, staged=False, notes=notes).written
+        counts = RowCounts(judged.counted, written)
+    else:
+        cleaned = to_silver(raw, spec, as_of=as_of, mark="_complete")
+        counts = target.write(cleaned, partition_by, keep="_complete", staged=False)
     log.info(
         "%s: read %d, dropped %d, wrote %d", spec.name, counts.read, counts.dropped, counts.written
     )

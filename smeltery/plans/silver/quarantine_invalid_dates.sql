@@ -1,7 +1,8 @@
 SELECT
     id,
     created_date AS raw_created_date,
-    CASE WHEN $missing(created_date) THEN 'missing' WHEN known IS NULL THEN 'invalid' ELSE 'valid' END
+    CASE WHEN $missing(created_date) THEN 'missing'
+        WHEN known IS NULL THEN 'invalid' ELSE 'valid' END
         AS date_state,
     coalesce($date_text(known), '0000-01-01') AS created_date,
     coalesce(year(known), 0)::INTEGER AS year_created_date,

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from smeltery.functions.parsing import known_date
 from smeltery.functions.sql import literal, named
 from smeltery.functions.text import ascii_lower, digits, name_key
-from smeltery.operators.cleaning import require_columns
+from smeltery.operators.cleaning import missing_tests, require_columns
 from smeltery.operators.graph import anchor_of, connected_components
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import hot_keys, lookup, skewed_lookup
 from smeltery.operators.matching import one_edit_pairs
 from smeltery.rules import UNKNOWN
 from smeltery.sources.workspace import materialize
@@ -14,6 +15,17 @@ from smeltery.sources.workspace import materialize
 MIN_NAME_LENGTH = 5
 MIN_PHONE_DIGITS = 7
 
+# What a master record takes from the freshest of a person's records that has it.
+MASTER_COLUMNS = (
+    "department_id",
+    "position",
+    "employment_type",
+    "education",
+    "salary",
+    "performance_score",
+    "projects_assigned",
+)
+
 
 def _match_names(clients: DataFrame) -> DataFrame:
     """One comparable ``name`` per client ``id``, where it is known and long enough to tell."""
@@ -90,3 +102,26 @@ def person_clusters(raw_employees: DataFrame, max_holders: int) -> DataFrame:
     )
     links = lookup(held, personal, "contact", "inner").select("id", "anchor")
     return _clusters(identified.select("id").distinct(), links, "person_id")
+
+
+def master_records(raw_employees: DataFrame, people: DataFrame) -> DataFrame:
+    """One record per ``person_id`` of :func:`person_clusters`, from all raw rows with an id.
+
+    The hire date is the earliest known. Each other value comes from the most recently reviewed row
+    that has one, ties going to the greatest, and stays null if none has. All of that is an
+    aggregate, so a person with very many rows is reduced before the shuffle.
+    """
+    reviewed = known_date("last_review_date")
+    freshest = {
+        name: f"(max(struct({reviewed}, {name})) FILTER (WHERE NOT {missing})).{name}"
+        for name, missing in missing_tests(raw_employees, MASTER_COLUMNS).items()
+    }
+    rows = skewed_lookup(require_columns(raw_employees, ["id"]), people, "id", "inner")
+    return rows.groupBy("person_id").agg(
+        *named(
+            source_ids="count(DISTINCT id)",
+            source_rows="count(*)",
+            hire_date=f"string(min({known_date('hire_date')}))",
+            **freshest,
+        )
+    )

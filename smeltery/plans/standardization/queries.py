@@ -53,3 +53,14 @@ def employee_identity_clusters(
 ) -> DataFrame:
     """Give the employee ids that share an email or a phone one person id."""
     return identities.person_clusters(open_tables(spark, data_dir).raw(EMPLOYEES), max_holders)
+
+
+def employee_master_records(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, max_holders: int = 10
+) -> DataFrame:
+    """Merge each person's employee records into one, and store which ids belong to whom."""
+    raw, lake = open_tables(spark, data_dir).raw(EMPLOYEES), Lake.at(spark, lake_dir)
+    people, master = lake.table("master", "employee_ids"), lake.table("master", "employees")
+    people.write(identities.person_clusters(raw, max_holders).select("id", "person_id"))
+    master.write(identities.master_records(raw, people.read()))
+    return master.read()

@@ -12,7 +12,7 @@ from smeltery.functions.parsing import list_entries
 from smeltery.functions.sql import literal, named
 from smeltery.functions.text import ordinal
 from smeltery.operators.frames import with_expressions
-from smeltery.operators.joins import lookup, with_parent
+from smeltery.operators.joins import ids_of, lookup, with_parent
 from smeltery.operators.ranking import top_k_per_group, with_ranks
 from smeltery.rules import UNKNOWN
 from smeltery.sources.workspace import materialize
@@ -22,7 +22,8 @@ _LEVEL = ordinal("education", EDUCATION_LEVELS)
 
 def _per_department(rows: DataFrame, departments: DataFrame, /, **measures: str) -> DataFrame:
     totals = rows.groupBy("department_id").agg(*named(**measures))
-    return with_parent(totals, "department_id", departments)
+    # Both sides have one row per key, so a plain join can reuse the shuffles that made them so.
+    return totals.join(ids_of(departments, "department_id"), "department_id", "left_semi")
 
 
 def managers(employees: DataFrame, employment_type: str) -> DataFrame:

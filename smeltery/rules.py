@@ -1,7 +1,7 @@
 """The declarative description of a source table and of how it is cleaned."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from smeltery.functions.missing import PLACEHOLDERS
@@ -59,6 +59,12 @@ class TableSpec:
         placeholders: The texts that stand for a missing value in this source.
         multiline: Whether a CSV or JSON record may span lines. If not, the export has one record
             per line, and Spark can split a large file among tasks.
+        journaled: Columns whose old and new values every change to the silver table records, so
+            that what is derived from it can follow without a rebuild.
+        allowed: For some text columns, the values that they may hold. Another spelling of one is
+            corrected, and any other value rejects its row. Missing values pass.
+        references: For some columns, the name of the table whose stored ids they must be among.
+        year_zero_dates: Whether an unreadable partition date goes to year zero, like a missing one.
     """
 
     name: str
@@ -74,12 +80,21 @@ class TableSpec:
     leading_partitions: Sequence[str] = ()
     placeholders: Sequence[str] = PLACEHOLDERS
     multiline: bool = True
+    journaled: Sequence[str] = ()
+    allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    references: Mapping[str, str] = field(default_factory=dict)
+    year_zero_dates: bool = False
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> "TableSpec":
         """A spec from parsed JSON or YAML whose keys are the attribute names."""
         return cls(**{**config, "defaults": Defaults(**config.get("defaults", {}))})
 
+    @property
+    def is_validated(self) -> bool:
+        """Whether the table has any of the optional rules, and with them a quarantine."""
+        return bool(self.allowed or self.references or self.year_zero_dates)
+
     @property
     def silver_name(self) -> str:
         """The name of the silver table: that of the export, without its suffix."""
@@ -109,6 +124,15 @@ class TableSpec:
         return [*self.leading_partitions, *self.date_parts[: GRAINS.index(grain) + 1]]
 
 
+def with_rules(specs: Iterable[TableSpec], rules: Mapping[str, Mapping]) -> list[TableSpec]:
+    """The specs with further attributes, given by table name as in a parsed rules file."""
+    by_name = {spec.name: spec for spec in specs}
+    parents = {name for added in rules.values() for name in added.get("references", {}).values()}
+    if unknown := sorted({*rules, *parents} - by_name.keys()):
+        raise ValueError(f"the rules name unknown tables: {', '.join(unknown)}")
+    return [replace(spec, **rules.get(name, {})) for name, spec in by_name.items()]
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """A column of one table that should hold an ``id`` of another."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ Result = TypeVar("Result")
 
 # A write to hundreds of folders is bound by file creation, not by bytes. Adaptive execution would
 # give a small one to a single task; this keeps it spread out and leaves large writes as they are.
+# It reaches every query of a session, so it is for whoever builds the session to set.
 PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
@@ -43,6 +45,9 @@ def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one independent Spark job per item at once, so small tables fill idle executors."""
-    with session_defaults(spark, PARALLEL_SMALL_WRITES), ThreadPoolExecutor(8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(8) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -55,6 +55,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+def publish_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below one folder to the same places below another, replacing nothing."""
+    file_system, _ = hadoop_path(spark, target)
+    for entry in children(spark, source):
+        name = entry.rpartition("/")[2]
+        if "=" in name:
+            publish_files(spark, entry, f"{target}/{name}")
+        elif name.startswith("part-"):
+            origin, destination = (hadoop_path(spark, at)[1] for at in (entry, f"{target}/{name}"))
+            file_system.mkdirs(destination.getParent())
+            if not file_system.rename(origin, destination):
+                raise OSError(f"could not move {entry} to {target}")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite anything but an earlier Spark output, so a mistyped path does no harm."""
     names = (entry.rpartition("/")[2] for entry in children(spark, path))

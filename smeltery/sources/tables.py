@@ -1,21 +1,28 @@
 """Folder-partitioned Parquet tables that any Parquet reader can open.
 
 Beside its data a table keeps ``_layout.json``, written last. It marks the table as complete and
-records the column types and order, which partition folders alone would lose. A table takes one
-writer at a time.
+records the column types and order, which partition folders alone would lose, and which state of
+the table this is. A table takes one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.functions.sql import named, one_of, quote
-from smeltery.session import PARALLEL_SMALL_WRITES, concurrently, session_defaults
+from smeltery.functions.sql import literal, named, quote
+from smeltery.operators.frames import with_expressions
+from smeltery.operators.joins import broadcast_if_small
+from smeltery.session import concurrently
 from smeltery.sources import folders
 from smeltery.sources.workspace import Workspace
 
@@ -23,6 +30,10 @@ from smeltery.sources.workspace import Workspace
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# The longest folder name that common file systems allow.
+_FOLDER_NAME_BYTES = 255
+_FOLDERS_AT_ONCE = 256
+
 
 class IncompleteTableError(RuntimeError):
     """The table was never written, or its last write did not finish."""
@@ -45,8 +56,9 @@ class RowCounts:
 class StoredTable:
     """The Parquet table at a path.
 
-    Partitions are named by keys as :meth:`partitions_of` gives them. Their number is that of the
-    table's folders, which Spark lists in the same process anyway.
+    Every change but a first or unstaged write is computed into a staging folder before the table
+    is touched. If it fails there the table stays as it was; if it is stopped later, :meth:`recover`
+    finishes it. ``notes`` are small facts that take effect together with a change's rows.
     """
 
     spark: SparkSession
@@ -72,6 +84,37 @@ class StoredTable:
         stored = self.spark.read.schema(schema).parquet(self.path)
         return stored.selectExpr(*map(quote, schema.names))
 
+    def row_count(self) -> int:
+        """The number of stored rows, without a scan if the writes have kept track of it."""
+        recorded = self._recorded("rows") if self.is_complete() else None
+        return self.read().count() if recorded is None else recorded
+
+    @property
+    def generation(self) -> str | None:
+        """An id that is new whenever the whole table is replaced, and only then."""
+        return self._recorded("generation")
+
+    @property
+    def mark(self) -> list:
+        """The table's present state, to be noted by whoever wants its :meth:`changes_since`."""
+        return [self.generation, self._recorded("version") or 0]
+
+    @property
+    def notes(self) -> dict:
+        """What writers have noted since the whole table was last replaced."""
+        return self._recorded("notes") or {}
+
+    def changes_since(self, mark: Sequence | None = None) -> DataFrame | None:
+        """The journal of the changes after a mark, or by default as far back as it is unbroken.
+
+        ``None`` if there was no change, or if the journal does not cover all since the mark.
+        """
+        (generation, version), complete_from = self.mark, self._recorded("journal_from") or 0
+        known_generation, known = mark or (generation, complete_from)
+        if known_generation != generation or not complete_from <= known < version:
+            return None
+        return self.spark.read.parquet(*map(self._journal, range(known + 1, version + 1)))
+
     def write(
         self,
         df: DataFrame,
@@ -79,25 +122,39 @@ class StoredTable:
         *,
         keep: str | None = None,
         rebalance: bool = True,
+        staged: bool = True,
+        notes: Mapping[str, Any] | None = None,
     ) -> RowCounts:
-        """Replace the whole table in one action.
+        """Replace the whole table.
 
         Args:
-            df: The new content.
+            df: The new content. If the write is staged, it may read from this table.
             partition_by: The columns that become folders.
             keep: A boolean column of ``df``. Rows where it is false are counted but not stored.
             rebalance: Gather each partition into files of even size, splitting large partitions
                 over many tasks. Without it there is no shuffle, which suits a handful of folders.
+            staged: Guard an existing table against any failure, at the cost of writing twice.
+                Otherwise it is safe only from failures before the shuffle, such as bad input.
+            notes: The table's new notes.
         """
         folders.require_replaceable(self.spark, self.path)
-        counts = self._save(df, partition_by, "static", keep, rebalance)
-        self.declare(StructType([field for field in df.schema if field.name != keep]), partition_by)
+        self.recover()
+        schema = StructType([field for field in df.schema if field.name != keep])
+        df = _with_folder_names_checked(_blank_unless(df, keep), partition_by)
+        layout = _new_layout(schema, partition_by) | {"notes": notes}
+        if staged and self.is_complete():
+            # Replacing a table clears its folder, so this staging has to lie beside it.
+            with self._staging(self._beside, "static") as (staging, change):
+                counts = _save(df, f"{staging}/rows", (), "static", keep)
+                change.update(layout=layout | {"rows": counts.written}, rebalance=rebalance)
+        else:
+            counts = _save(df, self.path, partition_by, "static", keep, rebalance)
+            self._record(layout | {"rows": counts.written})
         return counts
 
     def declare(self, schema: StructType, partition_by: Sequence[str]) -> None:
-        """Record the table's columns and partitioning, which makes it readable."""
-        layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
-        folders.write_marker(self.spark, f"{self.path}/_layout.json", layout)
+        """Record the columns and partitioning of a table that something else writes."""
+        self._record(_new_layout(schema, partition_by))
 
     @property
     def partition_by(self) -> list[str]:
@@ -107,15 +164,17 @@ class StoredTable:
             raise IncompleteTableError(f"{self.path} has no recorded layout")
         return layout["partition_by"]
 
-    def partitions_of(self, *frames: DataFrame) -> set[str]:
-        """The keys of the partitions in which the given rows belong."""
+    def partitions_of(self, *frames: DataFrame) -> DataFrame:
+        """The keys of the partitions in which the given rows belong, as a column ``partition``."""
         columns = list(map(quote, self.partition_by))
         values = reduce(DataFrame.union, (df.selectExpr(*columns) for df in frames))
-        return {key for (key,) in values.distinct().selectExpr(self._key()).collect()}
+        return values.distinct().selectExpr(f"{self._key()} AS partition")
 
-    def in_partitions(self, keys: Collection[str]) -> str:
-        """A condition for the rows of some partitions; a scan skips the folders of all others."""
-        return one_of(self._key(), sorted(keys))
+    def read_partitions(self, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions in a stored list of keys; the scan skips all other folders."""
+        # Spark prunes folders by a join only if the joined side has a filter.
+        listed = broadcast_if_small(keys.toDF("_partition")).where("_partition != ''")
+        return self.read().join(listed, F.expr(f"{self._key()} = _partition"), "left_semi")
 
     def folder_of(self, key: str) -> str:
         """The path of a partition."""
@@ -125,38 +184,59 @@ class StoredTable:
         )
         return "/".join([self.path, *levels])
 
-    def replace_partitions(self, df: DataFrame, vacated: Collection[str] = ()) -> int:
+    def replace_partitions(
+        self,
+        df: DataFrame,
+        vacated: DataFrame | None = None,
+        *,
+        journal: DataFrame | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> int:
         """Make ``df`` the whole content of the partitions it falls in; return its row count.
 
         Partitions in ``vacated`` that get no row become empty, and all others keep their files.
-        ``df`` may read from this table and may add columns to it. The rows are staged inside the
-        table before any partition changes, so :meth:`recover` can finish an interrupted change.
+        ``df`` may read from this table and may add columns to it. ``journal`` says what changed,
+        for :meth:`changes_since`.
+        """
+        layout = self._next_layout(df, journal, notes)
+        with self._staging(self._inside, "dynamic") as (staging, change):
+            checked = _with_folder_names_checked(df, self.partition_by)
+            written = _save(checked, f"{staging}/rows", (), "static").written
+            if vacated is not None:
+                staged = self.spark.read.schema(df.schema).parquet(f"{staging}/rows")
+                emptied = vacated.subtract(self.partitions_of(staged))
+                change["emptied"] = _save(emptied, f"{staging}/emptied", (), "static").written
+            change["layout"] = layout | {"rows": None}
+        return written
+
+    def append(
+        self,
+        df: DataFrame,
+        *,
+        journal: DataFrame | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> int:
+        """Add rows as new files, all or none, and return their number. No stored row is rewritten.
+
+        Columns that ``df`` lacks are null. ``journal`` is as in :meth:`replace_partitions`.
         """
         self.recover()
-        self._check_changeable(df)
-        staging = Workspace(self.spark, "change", parent=f"{self.path}/_staged")
-        try:
-            staged = staging.save(df)
-        except Exception:
-            staging.remove(staging.path)
-            raise
-        change = {
-            "rows": staged.path.rpartition("/")[2],
-            "schema": df.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "emptied": sorted(set(vacated) - self.partitions_of(staged.rows)) if vacated else [],
-        }
-        folders.write_marker(self.spark, f"{staging.path}/change.json", change)
-        self._apply(staging.path)
-        staging.remove(staging.path)
-        return staged.counted
+        df = self.read().where("false").unionByName(df, allowMissingColumns=True)
+        layout = self._next_layout(df, journal, notes)
+        with self._staging(self._inside, "append") as (staging, change):
+            checked = _with_folder_names_checked(df, self.partition_by)
+            added = _save(checked, f"{staging}/rows", self.partition_by, "static").written
+            before = layout.get("rows")
+            change["layout"] = layout | {"rows": None if before is None else before + added}
+        return added
 
     def recover(self) -> None:
-        """Finish a change of partitions that an earlier run staged but did not complete."""
+        """Finish a change that an earlier run staged but did not complete."""
         for staging in self._unfinished_changes():
             self._apply(staging)
 
-    def _check_changeable(self, df: DataFrame) -> None:
+    def require_changeable(self, df: DataFrame) -> None:
+        """Refuse to store ``df`` as part of the table if that would damage the rest of it."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
         if self.is_streamed():
@@ -166,55 +246,138 @@ class StoredTable:
         if lost:
             raise ValueError(f"the change drops or retypes columns of {self.path}: {sorted(lost)}")
 
+    @property
+    def _inside(self) -> str:
+        return f"{self.path}/_staged"
+
+    @property
+    def _beside(self) -> str:
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_{name}.staged"
+
+    def _journal(self, version: int) -> str:
+        return f"{self.path}/_journal/{version}"
+
     def _layout(self) -> dict | None:
         return folders.read_marker(self.spark, f"{self.path}/_layout.json")
 
+    def _recorded(self, fact: str) -> Any:
+        return (self._layout() or {}).get(fact)
+
+    def _record(self, layout: dict) -> None:
+        folders.write_marker(self.spark, f"{self.path}/_layout.json", layout)
+
     def _key(self) -> str:
         names = map(quote, self.partition_by)
         values = ", ".join(f"nullif(CAST({name} AS string), '') AS {name}" for name in names)
         return f"to_json(struct({values}), map('ignoreNullFields', 'false'))"
 
+    def _next_layout(
+        self, df: DataFrame, journal: DataFrame | None, notes: Mapping[str, Any] | None
+    ) -> dict:
+        """The layout after a partial change, whose journal is written ahead of it."""
+        self.recover()
+        self.require_changeable(df)
+        version = self.mark[1] + 1
+        layout = self._layout() | {
+            "schema": df.schema.jsonValue(),
+            "version": version,
+            "notes": {**self.notes, **(notes or {})},
+        }
+        if journal is None:
+            return layout | {"journal_from": version}
+        journal.distinct().write.parquet(self._journal(version), mode="overwrite")
+        return layout
+
+    @contextmanager
+    def _staging(self, parent: str, mode: str) -> Iterator[tuple[str, dict]]:
+        """A folder to stage a change in, and its description. After the block it is applied."""
+        staging, change = Workspace(self.spark, "change", parent=parent), {"mode": mode}
+        try:
+            yield staging.path, change
+        except Exception:
+            staging.remove(staging.path)
+            raise
+        folders.write_marker(self.spark, f"{staging.path}/change.json", change)
+        self._apply(staging.path)
+        staging.remove(staging.path)
+
     def _unfinished_changes(self) -> list[str]:
         return [
             staging
-            for staging in folders.children(self.spark, f"{self.path}/_staged")
+            for parent in (self._inside, self._beside)
+            for staging in folders.children(self.spark, parent)
             if folders.read_marker(self.spark, f"{staging}/applied.json") is None
             and folders.read_marker(self.spark, f"{staging}/change.json")
         ]
 
     def _apply(self, staging: str) -> None:
         change = folders.read_marker(self.spark, f"{staging}/change.json")
-        schema, partition_by = StructType.fromJson(change["schema"]), change["partition_by"]
-        rows = self.spark.read.schema(schema).parquet(f"{staging}/{change['rows']}")
-        self._save(rows, partition_by, "dynamic")
-        no_rows = rows.drop(*partition_by).where("false")
-        concurrently(
-            self.spark,
-            lambda key: no_rows.write.mode("overwrite").parquet(self.folder_of(key)),
-            change["emptied"],
-        )
-        self.declare(schema, partition_by)
+        layout, mode = change["layout"], change["mode"]
+        if mode == "append":
+            folders.publish_files(self.spark, f"{staging}/rows", self.path)
+        else:
+            schema, partition_by = StructType.fromJson(layout["schema"]), layout["partition_by"]
+            rows = self.spark.read.schema(schema).parquet(f"{staging}/rows")
+            _save(rows, self.path, partition_by, mode, rebalance=change.get("rebalance", True))
+            if change.get("emptied"):
+                self._empty(f"{staging}/emptied", rows.drop(*partition_by).where("false"))
+        self._record(layout)
         folders.write_marker(self.spark, f"{staging}/applied.json", {})
 
-    def _save(
-        self,
-        df: DataFrame,
-        partition_by: Sequence[str],
-        overwrite: str,
-        keep: str | None = None,
-        rebalance: bool = True,
-    ) -> RowCounts:
-        if partition_by and rebalance:
-            df = df.hint("rebalance", *map(quote, partition_by))
-        # Counting after the last shuffle is exact even if lost map tasks have to run again.
-        seen = Observation()
-        kept = quote(keep) if keep else "true"
-        df = df.observe(seen, *named(read="count(*)", written=f"count_if({kept})"))
-        writer = (df.where(kept).drop(keep) if keep else df).write
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        with session_defaults(df.sparkSession, PARALLEL_SMALL_WRITES if partition_by else {}):
-            writer.parquet(self.path, partitionBy=list(partition_by) or None)
-        return RowCounts(**seen.get)
+    def _empty(self, listed: str, no_rows: DataFrame) -> None:
+        """Spark replaces only partitions that get rows, so these are overwritten one by one."""
+        keys = self.spark.read.parquet(listed).toLocalIterator()
+        while paths := [self.folder_of(key) for (key,) in islice(keys, _FOLDERS_AT_ONCE)]:
+            concurrently(self.spark, lambda at: no_rows.write.parquet(at, mode="overwrite"), paths)
+
+
+def _new_layout(schema: StructType, partition_by: Sequence[str]) -> dict:
+    described = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
+    return described | {"generation": uuid4().hex}
+
+
+def _blank_unless(df: DataFrame, keep: str | None) -> DataFrame:
+    """Rows that are only to be counted cross the shuffle without any of their values."""
+    if keep is None:
+        return df
+    values = (name for name in df.columns if name != keep)
+    return with_expressions(df, **{n: f"IF({quote(keep)}, {quote(n)}, NULL)" for n in values})
+
+
+def _with_folder_names_checked(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Fail on a partition value that no folder can be named after, while no file has changed."""
+
+    def checked(column: str) -> str:
+        value, room = quote(column), _FOLDER_NAME_BYTES - len(f"{_folder_name(column)}=".encode())
+        encoded = f"regexp_count({value}, {literal(_ENCODED_IN_FOLDERS.pattern)})"
+        size = f"octet_length({value})"
+        message = literal(f"a value of the partition column {column} is too long for a folder: ")
+        return f"""IF({size} > {room // 3} AND {size} + 2 * {encoded} > {room},
+            raise_error({message} || left({value}, 50)), {value})"""
+
+    texts = (name for name, kind in df.dtypes if name in partition_by and kind == "string")
+    return with_expressions(df, **{name: checked(name) for name in texts})
+
+
+def _save(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    overwrite: str,
+    keep: str | None = None,
+    rebalance: bool = True,
+) -> RowCounts:
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *map(quote, partition_by))
+    # Counting after the last shuffle is exact even if lost map tasks have to run again.
+    seen = Observation()
+    kept = quote(keep) if keep else "true"
+    df = df.observe(seen, *named(read="count(*)", written=f"count_if({kept})"))
+    writer = (df.where(kept).drop(keep) if keep else df).write
+    writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return RowCounts(**seen.get)
 
 
 def _folder_name(value: str | None) -> str:

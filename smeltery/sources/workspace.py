@@ -1,6 +1,9 @@
 """Scratch space in the cluster's shared folder, where results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -9,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from smeltery.functions.sql import named
 from smeltery.sources import folders
 
+_OWNER: ContextVar[str | None] = ContextVar("owning_workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,12 +39,13 @@ class Workspace:
     """A new, uniquely named folder. It is the only kind of place the library deletes from.
 
     Used in a ``with`` block it removes itself at the end. Otherwise it stays, because a DataFrame
-    handed to the caller still reads from it.
+    handed to the caller still reads from it, until an enclosing :func:`owning_workspace` ends.
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None) -> None:
         self._spark = spark
-        self._path = f"{parent or shared_folder(spark) + '/smeltery'}/{label}-{uuid4().hex}"
+        parent = parent or _OWNER.get() or f"{shared_folder(spark)}/smeltery"
+        self._path = f"{parent}/{label}-{uuid4().hex}"
 
     @property
     def path(self) -> str:
@@ -68,6 +74,20 @@ class Workspace:
             raise OSError(f"could not remove {path}")
 
 
+@contextmanager
+def owning_workspace(spark: SparkSession, label: str = "run") -> Iterator[Workspace]:
+    """A workspace that holds all scratch data made within the block, and goes at its end.
+
+    Write or collect the results inside the block: DataFrames made there may read from it.
+    """
+    with Workspace(spark, label) as owner:
+        token = _OWNER.set(owner.path)
+        try:
+            yield owner
+        finally:
+            _OWNER.reset(token)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a DataFrame once into shared storage, for plans that use it several times."""
     return Workspace(df.sparkSession, label).save(df).rows

@@ -7,11 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from smeltery.functions.sql import quote
-from smeltery.operators.joins import split_by_parent
+from smeltery.operators.joins import broadcast_if_small, skewed_lookup
 from smeltery.sources import folders
 from smeltery.sources.tables import IncompleteTableError
+from smeltery.sources.workspace import Workspace
 from smeltery.streaming.runner import Run
 
+# The parents' keys gain files with every batch, and are compacted after so many.
+COMPACT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class ParentGate:
@@ -42,7 +46,8 @@ class ParentGate:
     def released(self) -> DataFrame:
         """The rows whose parent has arrived."""
         number, schema = self._progress()
-        return self._read_batches("released", schema, number)
+        rows = self.spark.read.schema(schema.add("batch", "long")).parquet(f"{self.path}/released")
+        return rows.where(f"batch <= {number}").drop("batch")
 
     def waiting(self) -> DataFrame:
         """The rows whose parent has not arrived."""
@@ -50,30 +55,40 @@ class ParentGate:
         return self.spark.read.schema(schema).parquet(self._waiting_after(number))
 
     def _admit(self, batch: DataFrame, number: int, column: str) -> None:
-        arrived = batch.select("parent").dropna().distinct()
-        arrived.write.parquet(f"{self.path}/parents/batch={number}", mode="overwrite")
-        parents = self._read_batches("parents", arrived.schema, number)
-
-        children = batch.where("child IS NOT NULL").select("child.*")
-        schema = children.schema
-        if number > 0:
-            earlier = self.spark.read.schema(schema).parquet(self._waiting_after(number - 1))
-            children = children.union(earlier)
-        released, waiting = split_by_parent(children, column, parents, "parent")
-        released.write.parquet(f"{self.path}/released/batch={number}", mode="overwrite")
-        waiting.write.parquet(self._waiting_after(number), mode="overwrite")
+        with Workspace(self.spark, "gate") as scratch:
+            arrivals = scratch.save(batch).rows
+            parents = self._remember(arrivals.select("parent").dropna(), number).toDF(column)
+            children = arrivals.where("child IS NOT NULL").select("child.*")
+            schema = children.schema
+            if number > 0:
+                earlier = self.spark.read.schema(schema).parquet(self._waiting_after(number - 1))
+                children = children.union(earlier)
+            # Only the keys that these rows ask for leave the scan of all parents.
+            asked = broadcast_if_small(children.select(quote(column)).distinct())
+            known = parents.join(asked, column, "left_semi").distinct()
+            known = scratch.save(known.selectExpr("*", "true AS _released")).rows
+            judged = scratch.save(skewed_lookup(children, known, column)).rows
+            released = judged.where("_released").drop("_released")
+            waiting = judged.where("_released IS NULL").drop("_released")
+            released.write.parquet(f"{self.path}/released/batch={number}", mode="overwrite")
+            waiting.write.parquet(self._waiting_after(number), mode="overwrite")
         progress = {"batch": number, "schema": schema.jsonValue()}
         folders.write_marker(self.spark, f"{self.path}/_progress.json", progress)
 
+    def _remember(self, arrived: DataFrame, number: int) -> DataFrame:
+        """Add keys to the table of all parents, and return it. A key added twice does no harm."""
+        period, step = divmod(number, COMPACT_EVERY)
+        current, previous = (f"{self.path}/parents/{turn % 2}" for turn in (period, period - 1))
+        reader = self.spark.read.schema(arrived.schema)
+        if period and not step:
+            arrived = arrived.union(reader.parquet(previous))
+        arrived.distinct().write.parquet(current, mode="append" if step else "overwrite")
+        return reader.parquet(current)
+
     def _waiting_after(self, number: int) -> str:
         # Two folders take turns, so a batch never overwrites what its repetition would read.
         return f"{self.path}/waiting/{number % 2}"
 
-    def _read_batches(self, name: str, schema: StructType, last: int) -> DataFrame:
-        numbered = StructType(list(schema)).add("batch", "long")
-        rows = self.spark.read.schema(numbered).parquet(f"{self.path}/{name}")
-        return rows.where(f"batch <= {last}").drop("batch")
-
     def _progress(self) -> tuple[int, StructType]:
         progress = folders.read_marker(self.spark, f"{self.path}/_progress.json")
         if progress is None:

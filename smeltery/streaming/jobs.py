@@ -8,6 +8,8 @@ from smeltery.functions.measures import DEFAULT_THRESHOLDS, Thresholds, percent
 from smeltery.functions.sql import named
 from smeltery.operators.cleaning import conform, is_kept, to_silver
 from smeltery.operators.frames import with_expressions
+from smeltery.operators.joins import broadcast_if_small, lookup
+from smeltery.operators.merging import replace_keys
 from smeltery.plans.gold import mart
 from smeltery.plans.maintenance.changes import apply_updates
 from smeltery.plans.quality.report import missing_value_report
@@ -47,8 +49,19 @@ def start_json_intake(
 def start_upsert(
     updates: DataFrame, spec: TableSpec, table: StoredTable, run: Run
 ) -> StreamingQuery:
-    """Merge each batch of a change feed into a silver table. The table itself is the only state."""
-    return run.for_each_batch(updates, lambda batch, _: apply_updates(table, spec, batch))
+    """Merge each batch of a change feed into a silver table. The table itself is the only state.
+
+    Progress is kept per generation of the table, so after a rebuild the whole feed applies again.
+    """
+    generation = table.generation
+
+    def merge(batch: DataFrame, _: int) -> None:
+        table.recover()
+        if table.generation != generation:
+            raise RuntimeError(f"{table.path} was rebuilt; restart the stream to merge its feed")
+        apply_updates(table, spec, batch)
+
+    return run.branch(str(generation)).for_each_batch(updates, merge)
 
 
 def start_quality_report(
@@ -63,30 +76,54 @@ def start_quality_report(
 
 
 def start_department_mart(
-    raw_employees: DataFrame, departments: DataFrame, table: StoredTable, run: Run
+    raw_employees: DataFrame,
+    departments: DataFrame,
+    table: StoredTable,
+    run: Run,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep the department mart equal to the batch mart of all employees so far.
 
     The state holds sums per department and position, from which exact distinct counts and means
-    follow. It grows with those pairs, not with the employees. ``departments`` is fixed for the run,
-    so restart the stream after replacing that table.
+    follow. A batch emits only the sums that it changed. They are merged into a copy beside the
+    checkpoint, partitioned into ``buckets`` by department, and only their departments are replaced
+    in the mart. ``departments`` is fixed for the run; if it differs after a restart, the next batch
+    rebuilds the mart whole.
     """
     latest = {"gold_processed_at": "max(received_at)"}
     staff = (
         to_silver(raw_employees, EMPLOYEES)
         .groupBy("department_id", "position")
         .agg(*named(**mart.STAFF_TOTALS, received_at="max(received_at)"))
+        .selectExpr("*", f"pmod(hash(department_id), {buckets:d}) AS bucket")
     )
+    sums = StoredTable(table.spark, f"{run.checkpoint}/staff")
+    checksum = "string(sum(xxhash64(id, name, region, budget, cost_center)::decimal(20)))"
+    notes = {"departments": departments.selectExpr(checksum).first()[0]}
+
+    def mart_rows(totals: DataFrame) -> DataFrame:
+        rows = mart.with_budget_metrics(mart.totals_by_department(totals, departments, **latest))
+        return rows.selectExpr("* EXCEPT (gold_processed_at)", *latest)
 
-    def publish(batch: DataFrame, _: int) -> None:
+    def publish(batch: DataFrame, number: int) -> None:
+        sums.recover()
+        table.recover()
         # A stateful batch is planned without adaptive execution; its written copy has it again.
         with Workspace(table.spark, "staff") as scratch:
-            totals = mart.totals_by_department(scratch.save(batch).rows, departments, **latest)
-            rows = mart.with_budget_metrics(totals)
-            table.write(rows.selectExpr("* EXCEPT (gold_processed_at)", *latest), mart.PARTITIONS)
+            changed = scratch.save(batch)
+            if not number:
+                sums.write(changed.rows, ["bucket"])
+            elif changed.counted:
+                replace_keys(sums, changed.rows.select("department_id", "position"), changed.rows)
+            if not number or table.notes != notes:
+                table.write(mart_rows(sums.read()), mart.PARTITIONS, notes=notes)
+            elif changed.counted:
+                touched = changed.rows.select("department_id")
+                own = lookup(sums.read(), broadcast_if_small(touched), "department_id", "left_semi")
+                replace_keys(table, touched, scratch.save(mart_rows(own)).rows)
 
     with session_defaults(staff.sparkSession, _STATE_ON_DISK):
-        return run.for_each_batch(staff, publish, "complete")
+        return run.for_each_batch(staff, publish, "update")
 
 
 def start_reject_rate(
@@ -98,24 +135,35 @@ def start_reject_rate(
 ) -> StreamingQuery:
     """Keep, for each day, the share of a feed's changes that cleaning would drop.
 
-    A change can be delivered again at any time, so every ``update_id`` stays in the state. Streams
-    shuffle before they drop duplicates; doing it per input split first keeps a flood of copies of
-    one change from meeting in one task.
+    A change can be delivered again at any time, so every ``update_id`` stays in the state, once.
+    The state is an aggregate, which merges a flood of copies before they are shuffled. A batch adds
+    to the stored days the changes that no earlier batch has seen, and notes its number with them,
+    so that repeating it adds nothing.
     """
     typed = conform(updates, spec)
-    judged = typed.selectExpr(
+    deliveries = typed.selectExpr(
         "update_id",
         "CAST(changed_at AS date) AS day",
         f"NOT {is_kept(typed, spec)} AS dropped",
-        "spark_partition_id() AS split",
+        "current_timestamp() AS batch_time",
     )
-    days = (
-        judged.dropDuplicates(["update_id", "split"])
-        .dropDuplicates(["update_id"])
-        .groupBy("day")
-        .agg(*named(updates="count(*)", rejected="count_if(dropped)"))
+    changes = deliveries.groupBy("update_id").agg(
+        *named(day="min(day)", dropped="min(dropped)", is_new="min(batch_time) = max(batch_time)")
     )
     share = percent("rejected", "updates")
-    flagged = with_expressions(days, rejected_pct=share, flag=thresholds.flag(share))
+
+    def publish(batch: DataFrame, number: int) -> None:
+        counts = named(updates="count(*)", rejected="count_if(dropped)")
+        table.recover()
+        with Workspace(table.spark, "rejects") as scratch:
+            days = scratch.save(batch.where("is_new").groupBy("day").agg(*counts)).rows
+            if number and table.notes.get("batch") == number:
+                return
+            if number:
+                days = days.union(table.read().select(*days.columns)).groupBy("day")
+                days = days.agg(*named(updates="sum(updates)", rejected="sum(rejected)"))
+            flagged = with_expressions(days, rejected_pct=share, flag=thresholds.flag(share))
+            table.write(flagged, notes={"batch": number})
+
     with session_defaults(updates.sparkSession, _STATE_ON_DISK):
-        return run.publish(flagged, table)
+        return run.for_each_batch(changes, publish, "update")

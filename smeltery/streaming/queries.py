@@ -1,6 +1,7 @@
 """Each stream, run over what has arrived. Called again with its lake, it takes what is new.
 
-With ``every``, such as ``"1 minute"``, a stream keeps running until it is stopped.
+With ``every``, such as ``"1 minute"``, a stream keeps running until it is stopped. With
+``files_per_batch`` it works through a backlog in steps, each of which is stored on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,82 +17,113 @@ from smeltery.streaming.runner import Run, finish, raw_stream
 
 
 def stream_silver_tasks(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Clean tasks as they arrive and append them to a date-partitioned table."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
     table = lake.table("streamed", "tasks")
     run = Run(lake.checkpoint("tasks"), every)
-    finish(jobs.start_silver(raw_stream(source, TASKS), TASKS, table, run))
+    finish(jobs.start_silver(raw_stream(source, TASKS, files_per_batch), TASKS, table, run))
     return table.read()
 
 
 def stream_employee_files(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Turn each landed employee file into silver rows once, and set the corrupt ones aside."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
     table = lake.table("streamed", "employees")
     run = Run(lake.checkpoint("employee_files"), every)
     corrupt = lake.table("quarantine", "corrupt_employee_files")
-    finish(
-        *jobs.start_json_intake(raw_stream(source, LANDED_FILES), EMPLOYEES, table, corrupt, run)
-    )
+    files = raw_stream(source, LANDED_FILES, files_per_batch)
+    finish(*jobs.start_json_intake(files, EMPLOYEES, table, corrupt, run))
     return table.read()
 
 
 def stream_quality_report(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the missing-value report of the employees current while their rows arrive."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
     table = lake.table("streamed", "missing_values")
     run = Run(lake.checkpoint("missing_values"), every)
-    finish(jobs.start_quality_report(raw_stream(source, EMPLOYEES), EMPLOYEES.export, table, run))
+    employees = raw_stream(source, EMPLOYEES, files_per_batch)
+    finish(jobs.start_quality_report(employees, EMPLOYEES.export, table, run))
     return table.read()
 
 
 def stream_department_analytics(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the department mart current while employee records arrive."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
     table = lake.table("streamed", "department_analytics")
     run = Run(lake.checkpoint("mart"), every)
-    employees, departments = raw_stream(source, EMPLOYEES), source.silver(DEPARTMENTS)
-    finish(jobs.start_department_mart(employees, departments, table, run))
+    employees = raw_stream(source, EMPLOYEES, files_per_batch)
+    finish(jobs.start_department_mart(employees, source.silver(DEPARTMENTS), table, run))
     return table.read()
 
 
 def stream_task_upsert(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply arriving task changes to the stored silver tasks; the newest one of each id wins."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
     table = ensure_silver(source, lake, TASKS)
     run = Run(lake.checkpoint("task_updates"), every)
-    finish(jobs.start_upsert(raw_stream(source, TASK_UPDATES), TASKS, table, run))
+    finish(jobs.start_upsert(raw_stream(source, TASK_UPDATES, files_per_batch), TASKS, table, run))
     return with_update_id(table.read())
 
 
 def stream_daily_reject_rate(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Flag the days on which many of the arriving task changes lack a required column."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
     table = lake.table("streamed", "reject_rate")
     run = Run(lake.checkpoint("reject_rate"), every)
-    finish(jobs.start_reject_rate(raw_stream(source, TASK_UPDATES), TASKS, table, run))
+    updates = raw_stream(source, TASK_UPDATES, files_per_batch)
+    finish(jobs.start_reject_rate(updates, TASKS, table, run))
     return table.read()
 
 
 def stream_tasks_awaiting_project(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Hold each arriving task until its project has arrived too, and list who still waits."""
     source, lake = open_tables(spark, data_dir), Lake.at(spark, lake_dir)
     gate = ParentGate(spark, lake.table("streamed", "tasks_by_project").path)
-    tasks, projects = (to_silver(raw_stream(source, spec), spec) for spec in (TASKS, PROJECTS))
+    tasks, projects = (
+        to_silver(raw_stream(source, spec, files_per_batch), spec) for spec in (TASKS, PROJECTS)
+    )
     run = Run(lake.checkpoint("tasks_by_project"), every)
     finish(gate.start(tasks, "project_id", projects, run))
     released = gate.released().selectExpr("id", "project_id", "'released' AS state")

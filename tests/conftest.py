@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from smeltery.session import session_settings
+from smeltery.lake import Lake
+from smeltery.operators import joins
+from smeltery.session import PARALLEL_SMALL_WRITES, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
+        .config(map=PARALLEL_SMALL_WRITES)
         # The tests compile the same small plans over and over; these two let them share the code.
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -38,3 +41,34 @@ def test_data() -> Path:
 def either_ansi_mode(request, spark):
     with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Treat every table as too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def executed(spark, monkeypatch) -> list[str]:
+    """The physical plan of every DataFrame that is written or collected during the test."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df)
+
+        return run
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "collect", recording(frame.collect))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
 
@@ -27,7 +27,12 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
-_DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
+_DUCKDB_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "VARCHAR[]": "array<string>",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 RAW_COLUMNS = {
     **{
@@ -59,6 +64,20 @@ def task(id: str, project_id: str = "p1", assigned_to: str = "e1", **values) ->
     return {**keys, "created_date": "2024-01-01", **values}
 
 
+def project(id: str, department_id: str = "d1", client_id: str = "c1", **values) -> dict:
+    return {"id": id, "department_id": department_id, "client_id": client_id, **values}
+
+
+def client(id: str, **values) -> dict:
+    return {"id": id, "account_manager_id": "e1", **values}
+
+
+def pay(employee_id: str, day: str, salary: int, department_id: str = "d1", **values) -> dict:
+    keys = {"employee_id": employee_id, "department_id": department_id}
+    change = {"effective_date": date.fromisoformat(day), "salary": salary, "currency": "EUR"}
+    return {"id": f"{employee_id} {day}", **keys, **change, **values}
+
+
 def update(update_id: int, day: int, record: Mapping) -> dict:
     return {"update_id": update_id, "changed_at": datetime(2025, 7, day), **record}
 

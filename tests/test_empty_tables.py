@@ -8,6 +8,8 @@ from tests.support import RAW_COLUMNS, add_extracts, run_ahead
 # The results that have a row per column, rule or job, and so are not empty.
 FIXED_ROWS = {
     "lake_refresh": 8,
+    "validated_lake_refresh": 6,
+    "incremental_lake_load": 8,
     "stage_row_audit": 18,
     "default_fill_impact": 25,
     "org_totals": 1,

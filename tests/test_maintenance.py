@@ -7,6 +7,7 @@ import pytest
 
 from smeltery.company import EMPLOYEES, PROJECTS, SALARY_HISTORY, TASKS
 from smeltery.lake import Extracts, Lake
+from smeltery.plans.gold import mart
 from smeltery.plans.gold.queries import gold_department_analytics
 from smeltery.plans.maintenance import changes, partitions, queries
 from smeltery.plans.silver.jobs import store_silver
@@ -26,11 +27,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
-
-
 def pay_history(spark, folder: Path, *days: date | None) -> Extracts:
     keys = {"id": "s", "employee_id": "e", "department_id": "d"}
     return Extracts(
@@ -169,7 +165,7 @@ def test_a_repair_moves_only_year_zero_rows(spark, tmp_path, lake):
         assert dated < data_files(path)
 
 
-@pytest.mark.parametrize("stopped", [False, True], ids=["undisturbed", "stopped before silver"])
+@pytest.mark.parametrize("stopped", [None, (changes, "upsert"), (mart, "replace_keys")])
 def test_an_incremental_refresh_follows_a_move(spark, tmp_path, lake, monkeypatch, stopped):
     folder = add_extracts(
         tmp_path / "in",
@@ -191,25 +187,46 @@ def test_an_incremental_refresh_follows_a_move(spark, tmp_path, lake, monkeypatc
             "gold_processed_at",
         )
     )
-    replace_keys = changes.replace_keys
 
-    def stop_at_silver(table, *replacement):
-        if table == lake.silver_table(EMPLOYEES):
-            raise KeyboardInterrupt
-        replace_keys(table, *replacement)
+    def stop(*_, **__):
+        raise KeyboardInterrupt
 
     if stopped:
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(changes, "replace_keys", stop_at_silver)
+            patch.setattr(*stopped, stop)
             queries.gold_incremental_refresh(spark, folder, lake.root)
     refreshed = queries.gold_incremental_refresh(spark, folder, lake.root)
     assert rows(refreshed, "department_id", "refreshed") == [("joined", True), ("other", False)]
     times = dict(rows(refreshed, "department_id", "gold_processed_at"))
     assert times["joined"] > times["other"] == built["other"]
-    figures = rows(refreshed.drop("refreshed"))
-    assert rows(
-        queries.gold_incremental_refresh(spark, folder, lake.root).drop("refreshed")
-    ) == figures
+    figures = rows(refreshed)
+    assert rows(queries.gold_incremental_refresh(spark, folder, lake.root)) == figures
+
+
+def test_the_mart_catches_up_with_whatever_happened_to_silver(spark, tmp_path, lake):
+    folder = add_extracts(
+        tmp_path / "in",
+        departments=[department("d1"), department("d2"), department("d3")],
+        employees=[employee("mover"), employee("e2"), employee("e3", "d3")],
+        employee_updates=[update(1, 1, employee("mover", "d2"))],
+    )
+
+    def refreshed() -> list[tuple]:
+        result = queries.gold_incremental_refresh(spark, folder, lake.root)
+        return rows(result, "department_id", "total_employees", "refreshed")
+
+    gold_department_analytics(spark, folder, lake.root)
+    queries.silver_employees_upsert(spark, folder, lake.root)
+    assert refreshed() == [("d1", 1, True), ("d2", 1, True), ("d3", 1, False)]
+    add_extracts(tmp_path / "in", employees=[employee("e4", "d3")])
+    store_silver(Extracts(spark, folder), lake, EMPLOYEES)
+    assert refreshed() == [("d1", 1, True), ("d2", 1, True), ("d3", 2, False)]
+
+
+def test_compaction_never_adds_files(spark, tmp_path, lake):
+    folder = add_extracts(tmp_path / "in", tasks=[task(f"t{number}") for number in range(200)])
+    described = queries.silver_compaction(spark, folder, lake.root, target_file_bytes=1000)
+    assert rows(described, "row_count", "data_files") == [(200, 1)]
 
 
 def test_deliveries_are_matched_by_column_name(spark, tmp_path):

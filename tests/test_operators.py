@@ -221,3 +221,9 @@ def test_texts_one_edit_apart(spark, chance):
     found = one_edit_pairs(spark.createDataFrame([(text,) for text in texts], "text string"))
     expected = [pair for pair in combinations(sorted(texts), 2) if one_apart(*pair)]
     assert_same_rows(map(sorted, found.collect()), expected)
+
+
+def test_all_of_many_hot_keys_are_found(spark):
+    facts = spark.range(300_000).selectExpr("IF(id % 2 = 0, id % 300, id) AS key", "id AS other")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert list(map(len, joins.hot_keys_of_each(facts, ["key", "other"]))) == [150, 0]

@@ -105,3 +105,55 @@ def test_no_product_no_python_and_no_window_over_a_whole_table(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", plan)
     assert not re.search(r"windowspecdefinition\((specified|[^,]+ (ASC|DESC))", plan)
+
+
+def scans_of(plans: list[str], path: str) -> list[str]:
+    """The scans of a table in some plans."""
+    lines = (line for plan in plans for line in plan.splitlines())
+    return [line for line in lines if "FileScan" in line and f"{path}]" in line]
+
+
+def test_an_upsert_scans_all_partitions_once_and_only_for_keys(spark, test_data, lake, executed):
+    QUERIES["silver_employees_upsert"](spark, str(test_data / "sf0.001"), lake.root)
+    keys, rewrite = scans_of(executed, "silver/employees")
+    assert "ReadSchema: struct<id:string,department_id:string>" in keys
+    assert "dynamicpruning" in rewrite
+
+
+def test_rejected_rows_cross_the_shuffle_without_their_values(spark, test_data, executed):
+    QUERIES["silver_employees"](spark, str(test_data / "sf0.001"))
+    shuffled = executed[-1].partition("REBALANCE_PARTITIONS_BY_COL")[2].splitlines()[1]
+    assert re.search(r"if \(_complete#\d+\) .* else null AS skills", shuffled)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_only_touched_departments_are_aggregated(spark, test_data, lake, executed):
+    QUERIES["gold_incremental_refresh"](spark, str(test_data / "sf0.001"), lake.root)
+    _, refresh = (plan for plan in executed if "partial_sum(projects_assigned" in plan)
+    assert "LeftSemi" in refresh.partition("partial_sum(projects_assigned")[2]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    "name, scans",
+    [("foreign_key_check", 3), ("cascading_task_integrity", 2), ("project_labour_cost", 1)],
+)
+def test_tasks_are_searched_for_hot_keys_at_most_once(spark, test_data, executed, name, scans):
+    QUERIES[name](spark, str(test_data / "sf0.001")).collect()
+    assert len(scans_of(executed, "tasks.parquet")) == scans
+
+
+def test_no_hot_keys_are_sought_for_a_broadcast_join(spark, test_data, executed):
+    QUERIES["foreign_key_check"](spark, str(test_data / "sf0.001"))
+    assert len(scans_of(executed, ".parquet")) == 12
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_two_aggregates_are_joined_without_further_shuffles(plan_of):
+    assert plan_of("experience_and_work_life").count("Exchange") == 2
+
+
+def test_four_rankings_take_one_join_to_the_ranks(spark, test_data, executed):
+    QUERIES["department_rankings"](spark, str(test_data / "sf0.001")).collect()
+    # The other join gives each range of values its offset.
+    assert len(re.findall(r"(?:Hash|Merge)Join", executed[-1])) == 2

@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from smeltery.cli import main
-from smeltery.company import EMPLOYEES, SOURCES, TASKS
+from smeltery.company import DEPARTMENTS, EMPLOYEES, SOURCES, TASKS
 from smeltery.lake import Extracts, Lake
 from smeltery.plans.gold.queries import org_totals
 from smeltery.plans.refresh.jobs import land_sources, last_run, refresh_lake
 from smeltery.plans.refresh.queries import lake_refresh
+from smeltery.plans.silver.queries import silver_new_source_by_rules
+from smeltery.sources import folders
 from smeltery.sources.tables import StoredTable
+from smeltery.sources.workspace import shared_folder
 from tests.support import RAW_COLUMNS, add_extracts, data_files, department, employee, rows, task
 
 
@@ -27,11 +30,6 @@ def extracts(tmp_path) -> str:
     return add_extracts(tmp_path / "extracts", **tables)
 
 
-@pytest.fixture
-def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
-
-
 def damage_employees(lake: Lake) -> Path:
     # A cut-off export, made up for the test.
     damaged = Path(lake.raw_path(EMPLOYEES), "cut-off.json")
@@ -129,3 +127,48 @@ def test_any_query_runs_by_name_with_its_parameters(spark, extracts, tmp_path):
 def test_a_job_refuses_to_write_over_its_input(extracts):
     with pytest.raises(ValueError, match="overlaps"):
         main(["silver", "tasks", f"{extracts}/tasks.parquet", extracts])
+
+
+def test_a_resumed_refresh_goes_by_the_tables(spark, extracts, lake, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.conf), "set", lambda *_: pytest.fail("the session was changed"))
+        lake_refresh(spark, extracts, lake.root)
+    tasks, built = data_files(lake.silver_table(TASKS).path), lake.gold_table.generation
+    # As a stop in the middle of a later rebuild would leave it.
+    for marker in ("_layout.json", "_SUCCESS"):
+        Path(lake.silver_table(DEPARTMENTS).path, marker).unlink()
+    assert all(outcome.succeeded for outcome in refresh_lake(lake, resume=True))
+    assert lake.silver_table(DEPARTMENTS).is_complete() and lake.gold_table.generation != built
+    assert data_files(lake.silver_table(TASKS).path) == tasks
+
+
+def test_a_name_too_long_for_a_folder_leaves_the_mart_readable(spark, extracts, lake):
+    lake_refresh(spark, extracts, lake.root)
+    add_extracts(Path(extracts), departments=[department("d1", name="x" * 300)])
+    lake_refresh(spark, extracts, lake.root)
+    (failed,) = (outcome for outcome in last_run(lake) if not outcome.succeeded)
+    assert "department_name is too long" in failed.error
+    assert rows(lake.gold_table.read(), "department_name") == [("d1",)]
+
+
+def test_a_source_without_a_ruled_column_fails_before_anything_is_written(spark, tmp_path, lake):
+    whole = add_extracts(tmp_path / "whole", events=[{"event_id": 1, "user_id": 2}])
+
+    def load_without(column: str):
+        events = spark.read.parquet(f"{whole}/events.parquet").drop(column)
+        events.write.parquet(f"{tmp_path}/{column}/events.parquet")
+        return silver_new_source_by_rules(spark, str(tmp_path / column), lake.root)
+
+    assert load_without("props").count() == 1
+    for ruled in ("user_id", "value"):
+        with pytest.raises(ValueError, match=f"lacks: {ruled}"):
+            load_without(ruled)
+    assert lake.table("silver", "events").read().count() == 1
+
+
+def test_a_command_leaves_no_scratch_data(spark, extracts):
+    scratch = f"{shared_folder(spark)}/smeltery"
+    before = folders.children(spark, scratch)
+    for name in ("duplicate_key_report", "department_rankings"):
+        main(["query", name, extracts])
+    assert folders.children(spark, scratch) == before

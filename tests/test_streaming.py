@@ -9,22 +9,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from smeltery.catalog import QUERIES
-from smeltery.company import TASKS
+from smeltery.company import PROJECTS, TASKS
 from smeltery.definitions import definition
 from smeltery.lake import Extracts, Lake
 from smeltery.plans.silver.jobs import store_silver
-from smeltery.streaming import jobs, queries
+from smeltery.streaming import gate, jobs, queries
 from smeltery.streaming.runner import Run, raw_stream
 from tests.awkward import write_awkward_company
 from tests.support import (
     PROCESSING_TIMES,
     add_extracts,
     assert_matches_sql,
+    data_files,
     department,
     employee,
+    project,
     rows,
     run_ahead,
     task,
+    update,
 )
 
 ARRIVING = {
@@ -130,7 +133,10 @@ def test_a_mart_row_keeps_its_time_until_its_department_changes(spark, tmp_path)
         mart = queries.stream_department_analytics(spark, inbox, str(tmp_path / "lake"))
         return dict(rows(mart, "department_id", "gold_processed_at"))
 
-    before, after = deliver("d1", "d2"), deliver("d2")
+    untouched = tmp_path / "lake/streamed/department_analytics"
+    before, files = deliver("d1", "d2"), {at for at in data_files(untouched) if "=d1/" in at}
+    after = deliver("d2")
+    assert files and files < data_files(untouched)
     assert after["d1"] == before["d1"] and after["d2"] > before["d2"]
 
 
@@ -152,3 +158,46 @@ def test_a_running_stream_picks_up_new_bronze_files(spark, tmp_path):
         stream.stop()
     with pytest.raises(ValueError, match="belongs to a stream"):
         table.replace_partitions(table.read())
+
+
+def test_the_streamed_mart_follows_replaced_departments(spark, tmp_path, lake):
+    def deliver(**tables) -> list[tuple]:
+        inbox = add_extracts(tmp_path / "inbox", **tables)
+        return rows(queries.stream_department_analytics(spark, inbox, lake.root), "department_id")
+
+    staff = [employee("e1", "d1"), employee("e2", "d2")]
+    assert deliver(departments=[department("d1")], employees=staff) == [("d1",)]
+    assert deliver(departments=[department("d2")], employees=staff[:1]) == [("d1",), ("d2",)]
+
+
+def test_the_task_feed_applies_again_after_a_rebuild(spark, tmp_path, lake):
+    done = [update(1, 1, task("t", status="Done"))]
+    inbox = add_extracts(tmp_path / "inbox", tasks=[task("t", status="Open")], task_updates=done)
+    for _ in range(2):
+        store_silver(Extracts(spark, inbox), lake, TASKS)
+        assert rows(queries.stream_task_upsert(spark, inbox, lake.root), "status") == [("Done",)]
+
+
+def test_a_backlog_is_counted_in_steps_with_one_set_of_ids(spark, tmp_path, lake):
+    for number in range(3):
+        feed = [update(9, 1, task(""))] * 50 + [update(number, 1, task("t"))]
+        inbox = add_extracts(tmp_path / "inbox", task_updates=feed)
+    days = queries.stream_daily_reject_rate(spark, inbox, lake.root, files_per_batch=1)
+    assert rows(days, "updates", "rejected") == [(4, 1)]
+    checkpoint = Path(lake.checkpoint("reject_rate"))
+    assert len(list(checkpoint.glob("commits/[0-9]"))) == 3
+    assert len(list(checkpoint.glob("state/*"))) == 1
+
+
+def test_the_gate_reads_a_batch_once_and_compacts_its_parents(spark, tmp_path, lake, monkeypatch):
+    monkeypatch.setattr(gate, "COMPACT_EVERY", 2)
+    door = gate.ParentGate(spark, str(tmp_path / "gate"))
+    for number in range(3):
+        arriving = {"tasks": [task(f"t{number}", "p0")], "projects": [project(f"p{number}")]}
+        source = Extracts(spark, add_extracts(tmp_path / "inbox", **arriving))
+        tasks, projects = raw_stream(source, TASKS), raw_stream(source, PROJECTS)
+        stream = door.start(tasks, "project_id", projects, Run(lake.checkpoint("gate")))
+        stream.awaitTermination()
+        assert stream.lastProgress.numInputRows == 2
+    assert rows(door.released(), "id") == [("t0",), ("t1",), ("t2",)]
+    assert pq.read_table(tmp_path / "gate/parents/0").num_rows == 3

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from smeltery.operators.merging import replace_keys, upsert
-from smeltery.session import session_defaults, session_settings
+from smeltery.session import concurrently, session_defaults, session_settings
 from smeltery.sources import folders
 from smeltery.sources.tables import IncompleteTableError, RowCounts, StoredTable
-from smeltery.sources.workspace import Workspace, shared_folder
+from smeltery.sources.workspace import Workspace, materialize, owning_workspace, shared_folder
 from tests.support import assert_same_rows, data_files, rows
 
 ODD_NAMES = [
@@ -51,15 +51,16 @@ def test_partition_columns_keep_their_values_types_and_places(spark, table):
     assert table.write(written, ["review", "name"]) == RowCounts(len(records), len(records))
     assert table.read().dtypes == written.dtypes
     assert_same_rows(table.read().collect(), records)
-    assert all(Path(table.folder_of(key)).is_dir() for key in table.partitions_of(written))
+    keys = rows(table.partitions_of(written))
+    assert len(keys) == len(records) and all(Path(table.folder_of(*key)).is_dir() for key in keys)
 
 
 def test_a_scan_of_chosen_partitions_skips_the_other_folders(people):
     for file in data_files(f"{people.path}/day=3"):
         # Made-up damage that would fail any read of this file.
         Path(people.path, "day=3", file).write_text("not Parquet")
-    chosen = people.in_partitions(people.partitions_of(people.spark.sql("SELECT 1 AS day")))
-    assert rows(people.read().where(chosen)) == [("a", "old", 1)]
+    chosen = materialize(people.partitions_of(people.spark.sql("SELECT 1 AS day")), "test")
+    assert rows(people.read_partitions(chosen)) == [("a", "old", 1)]
 
 
 def test_a_write_replaces_everything_whatever_the_session_prefers(spark, people):
@@ -202,3 +203,75 @@ def test_temporary_settings_yield_to_the_callers_and_do_not_leak(spark):
     with session_defaults(spark, {chosen: "3", free: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
     assert spark.conf.get(free, None) is None
+
+
+def stop_at(patch, marker: str) -> None:
+    write_marker = folders.write_marker
+
+    def stop(session, path, content):
+        if path.endswith(marker):
+            raise KeyboardInterrupt
+        write_marker(session, path, content)
+
+    patch.setattr(folders, "write_marker", stop)
+
+
+def test_a_failed_replacement_keeps_the_last_good_table(spark, people):
+    before = rows(people.read())
+    with pytest.raises(Exception, match="broken"):
+        people.write(spark.range(100).selectExpr("IF(id = 99, raise_error('broken'), id) AS id"))
+    assert rows(people.read()) == before
+
+
+@pytest.mark.parametrize("name", ["x" * 251, "/" * 84, "é" * 126], ids=["long", "encoded", "wide"])
+def test_a_value_too_long_for_a_folder_changes_nothing(spark, table, name):
+    table.write(spark.createDataFrame([(1, name[1:])], "id int, name string"), ["name"])
+    too_long = spark.createDataFrame([(2, name)], "id int, name string")
+    for change in (
+        lambda: table.write(too_long, ["name"]),
+        lambda: table.write(too_long, ["name"], staged=False),
+        lambda: table.replace_partitions(too_long),
+        lambda: table.append(too_long),
+    ):
+        with pytest.raises(Exception, match="partition column name is too long"):
+            change()
+        assert rows(table.read()) == [(1, name[1:])]
+
+
+@pytest.mark.parametrize("marker", ["change.json", "_layout.json", "applied.json"])
+def test_a_stopped_replacement_or_append_happens_wholly_or_not_at_all(people, monkeypatch, marker):
+    took_effect, new = marker != "change.json", people.spark.sql("SELECT 'z' id, 'new' name, 3 day")
+    files = data_files(people.path)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at(patch, marker)
+        people.append(new, notes={"load": 1})
+    people.recover()
+    assert people.row_count() == people.read().count() == 5 + took_effect
+    assert bool(people.notes) == took_effect and files <= data_files(people.path)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at(patch, marker)
+        people.write(people.read().where("day = 2"), ["day"])
+    assert people.is_complete() != took_effect
+    people.recover()
+    assert people.row_count() == people.read().count() == (2 if took_effect else 5)
+
+
+def test_the_journal_tells_what_changed_or_that_it_cannot(spark, people):
+    start = people.mark
+    assert people.changes_since() is None
+    upsert(people, changes(spark, ("b", "second", 2, 1)), "id", ["version"], ["name"])
+    middle = people.mark
+    upsert(people, changes(spark, ("b", "third", 2, 2)), "id", ["version"], ["name"])
+    assert rows(people.changes_since(middle)) == [("second",), ("third",)]
+    assert set(rows(people.changes_since(start))) == {("old",), ("second",), ("third",)}
+    upsert(people, changes(spark, ("b", "unrecorded", 2, 3)), "id", ["version"])
+    assert people.changes_since(middle) is None
+
+
+def test_an_owning_workspace_takes_the_scratch_data_of_all_threads_with_it(spark):
+    with owning_workspace(spark) as owner:
+        made = concurrently(spark, lambda n: materialize(spark.range(n), "test"), [1, 2])
+        assert all(folders.contains(spark, owner.path, df.inputFiles()[0]) for df in made)
+    assert not folders.exists(spark, owner.path)
+    assert not folders.contains(spark, owner.path, Workspace(spark, "later").path)
