@@ -1,30 +1,30 @@
 """Small supervised models with an honest holdout.
 
 The data is read twice: once to merge equal training rows into weighted cases, and once to predict.
-Labels and list entries enter as tokens. A model has a weight for each of the ``VOCABULARY_SIZE``
-most frequent tokens, which bounds its size; rarer and unseen tokens simply carry no weight.
+Labels and list entries enter as tokens. Every token and every class counts, however many there are.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from smeltery.functions.sql import literal, named, quote
 from smeltery.functions.text import label_key
 from smeltery.operators.frames import with_expressions
-from smeltery.sources.workspace import Workspace
+from smeltery.operators.joins import lookup, skewed_lookup
+from smeltery.sources.workspace import Workspace, materialize
 
 HOLDOUT_PERCENT = 20
-VOCABULARY_SIZE = 1000
-MAX_CLASSES = 1000
 
 _OUTLIER_SIGMAS = 3
 
+# Tokens are hashed into so many slots each, that few share a weight, within these powers of two.
+_SLOTS_PER_TOKEN = 64
+_SLOT_BITS = range(15, 23)
+
 
 def label_tokens(columns: Iterable[str]) -> str:
     """An array with one token per label column, the same for all spellings of a label."""
@@ -45,12 +45,15 @@ def _with_holdout(df: DataFrame, key: str, labelled: str) -> tuple[DataFrame, st
 def _with_tokens(df: DataFrame, tokens: str) -> DataFrame:
     # Having no tokens says something too, and it keeps the vocabulary from being empty.
     listed = with_expressions(df, _tokens=tokens)
-    return with_expressions(listed, _tokens="IF(size(_tokens) > 0, sort_array(_tokens), array(''))")
+    ordered = "IF(size(_tokens) > 0, sort_array(array_distinct(_tokens)), array(''))"
+    return with_expressions(listed, _tokens=ordered)
 
 
-def _token_encoder(training: DataFrame) -> CountVectorizerModel:
-    columns = {"inputCol": "_tokens", "outputCol": "_encoded"}
-    return CountVectorizer(**columns, vocabSize=VOCABULARY_SIZE, binary=True).fit(training)
+def _token_encoder(training: DataFrame) -> HashingTF:
+    tokens = training.selectExpr("explode(_tokens) AS token")
+    slots = _SLOTS_PER_TOKEN * tokens.selectExpr("approx_count_distinct(token)").first()[0]
+    bits = min(max(slots.bit_length(), _SLOT_BITS[0]), _SLOT_BITS[-1])
+    return HashingTF(inputCol="_tokens", outputCol="_encoded", numFeatures=1 << bits, binary=True)
 
 
 def _clip(value: str, low: float, high: float) -> str:
@@ -90,7 +93,7 @@ def regress(
 
 def _fit_without_outliers(cases: DataFrame) -> LinearRegressionModel:
     columns = {"featuresCol": "_features", "labelCol": "_target", "weightCol": "count"}
-    ridge = LinearRegression(**columns, regParam=0.001, solver="normal")
+    ridge = LinearRegression(**columns, regParam=0.001, solver="l-bfgs", tol=1e-4)
     rough = ridge.fit(cases)
     tolerance = _OUTLIER_SIGMAS * rough.summary.rootMeanSquaredError
     inliers = rough.transform(cases).where(f"abs(prediction - _target) <= {literal(tolerance)}")
@@ -101,7 +104,7 @@ def classify(df: DataFrame, *, key: str, labelled: str, target: str, tokens: str
     """Add ``held_out``, a naive Bayes ``prediction`` of a text ``target``, and its ``confidence``.
 
     The arguments are as in :func:`regress`. A row whose tokens are all unseen gets the most
-    frequent class. The model tells the ``MAX_CLASSES`` most frequent classes apart.
+    frequent class. The model is a table of counts, joined to each distinct set of tokens.
     """
     marked, trainable = _with_holdout(df, key, labelled)
     rows = _with_tokens(marked, tokens)
@@ -111,14 +114,50 @@ def classify(df: DataFrame, *, key: str, labelled: str, target: str, tokens: str
         cases = scratch.save(merged.count())
         if not cases.counted:
             return with_expressions(marked, prediction="string(NULL)", confidence="double(NULL)")
-        frequencies = cases.rows.groupBy("_target").agg(*named(rarity="-sum(count)"))
-        frequent = frequencies.orderBy("rarity", "_target").take(MAX_CLASSES)
-        classes = f"array({', '.join(literal(name) for name, _ in frequent)})"
-        numbered = with_expressions(cases.rows, _class=f"array_position({classes}, _target) - 1")
-        encoder = _token_encoder(cases.rows)
-        bayes = NaiveBayes(featuresCol="_encoded", labelCol="_class", weightCol="count")
-        model = bayes.fit(encoder.transform(numbered.where("_class >= 0")))
-    scored = model.transform(encoder.transform(rows))
-    return scored.withColumn("_chances", vector_to_array("probability")).selectExpr(
-        *output, f"{classes}[int(prediction)] AS prediction", "array_max(_chances) AS confidence"
+        answers = materialize(_naive_bayes(cases.rows, rows, scratch), "classes")
+    return skewed_lookup(rows, answers, "_tokens").select(*output, "prediction", "confidence")
+
+
+def _naive_bayes(cases: DataFrame, rows: DataFrame, scratch: Workspace) -> DataFrame:
+    """The likeliest class of each distinct set of ``_tokens``, and its probability.
+
+    With add-one smoothing, a class scores a baseline that depends only on how many of the tokens
+    are known, plus a lift for each one seen with that class. So a set is joined only to the classes
+    that share a token with it, and all others enter through one summary per number of tokens.
+    """
+    seen = cases.selectExpr("explode(_tokens) AS token", "_target", "count")
+    lifts = seen.groupBy("token", "_target").agg(*named(lift="log1p(sum(count))"))
+    lifts = scratch.save(lifts).rows
+    vocabulary = lifts.select("token").distinct()
+    size = f"ln(sum(count * size(_tokens)) + {vocabulary.count()})"
+    classes = cases.groupBy("_target").agg(*named(prior="ln(sum(count))", size=size))
+
+    asked = rows.select("_tokens").distinct().selectExpr("*", "explode(_tokens) AS token")
+    asked = lookup(asked, with_expressions(vocabulary, is_known="true"), "token")
+    sets = scratch.save(asked.groupBy("_tokens").agg(*named(known="count(is_known)"))).rows
+    lengths = ", ".join(f"{row.known}L" for row in sets.select("known").distinct().collect())
+    baselines = classes.selectExpr("*", f"explode(array({lengths})) AS known").selectExpr(
+        "known", "_target", "prior - known * size AS baseline"
+    )
+    first = "min(struct(-baseline, _target, baseline))"
+    leaders = baselines.groupBy("known").agg(*named(leader=first))
+    summaries = lookup(baselines, leaders, "known").groupBy("known", "leader")
+    summaries = summaries.agg(*named(weight="sum(exp(baseline - leader.baseline))"))
+
+    # A candidate adds weight * exp(score) to the sum over all classes; no baseline counts twice.
+    unlifted = lookup(sets, summaries, "known").selectExpr(
+        "_tokens", "leader._target", "leader.baseline AS score", "weight"
+    )
+    matches = lookup(sets.selectExpr("*", "explode(_tokens) AS token"), lifts, "token", "inner")
+    matches = matches.groupBy("_tokens", "known", "_target").agg(*named(lift="sum(lift)"))
+    lifted = lookup(matches, classes, "_target").selectExpr(
+        "_tokens", "_target", "prior - known * size + lift AS score", "-expm1(-lift) AS weight"
+    )
+    behind = "max(score) OVER (PARTITION BY _tokens) - score"
+    candidates = with_expressions(lifted.union(unlifted), behind=behind)
+    return candidates.groupBy("_tokens").agg(
+        *named(
+            prediction="min(struct(round(behind, 9), _target))._target",
+            confidence="round(1 / sum(weight * exp(-behind)), 12)",
+        )
     )

@@ -1,11 +1,14 @@
 """The models beat simple baselines on held-out rows, and answer for every row however odd."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from smeltery.operators.learning import classify
 from smeltery.plans.models import queries
 from tests.awkward import write_awkward_company
 from tests.support import add_extracts, employee, rows, task
@@ -141,3 +144,44 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
     assert flagged.keys() == {row["id"] for row in planted}
     assert flagged["off the scale"] == "performance_score"
     assert rows(scored.where("anomaly_score IS NULL"), "id", "known_features") == [("blank", 0)]
+
+
+def test_every_one_of_many_positions_is_learned_from_its_own_skill(spark, tmp_path):
+    staff = [
+        employee(f"e{n}", position=f"Position {n % 1500}", skills=f'["Skill {n % 1500}"]')
+        for n in range(15_000)
+    ]
+    proposed = queries.position_imputation(spark, add_extracts(tmp_path, employees=staff))
+    assert set(rows(proposed, "predicted_position = position")) == {(True,)}
+
+
+def test_naive_bayes_by_joins_equals_the_textbook_formula(spark):
+    chance = random.Random(3)
+    records = [
+        (n, chance.choice([*"ABCDEFG", None]), chance.sample(range(40), chance.randint(1, 4)))
+        for n in range(80)
+    ]
+    records.append((99, None, [77]))
+    table = spark.createDataFrame(records, "id int, label string, t array<int>")
+    options = {"labelled": "label IS NOT NULL", "tokens": "CAST(t AS array<string>)"}
+    found = classify(table, key="id", target="label", **options).collect()
+    training = [row for row in found if row.label and not row.held_out]
+    seen = Counter((row.label, token) for row in training for token in row.t)
+    sizes, vocabulary = Counter(label for label, _ in seen.elements()), {token for _, token in seen}
+    for row in found:
+        odds = Counter(other.label for other in training)
+        for label in odds:
+            counts = [seen[label, token] + 1 for token in row.t if token in vocabulary]
+            odds[label] *= math.prod(counts) / (sizes[label] + len(vocabulary)) ** len(counts)
+        assert odds[row.prediction] == pytest.approx(max(odds.values()))
+        assert row.confidence == pytest.approx(odds[row.prediction] / sum(odds.values()))
+
+
+def test_a_rare_tag_among_many_moves_its_estimate(spark, tmp_path):
+    def finished(id: str, tag: str, hours: int) -> dict:
+        return task(id, tags=f'["{tag}"]', estimated_hours=100, actual_hours=hours)
+
+    tasks = [finished(f"t{n}", f"tag {n % 1500}", 90 + n % 23) for n in range(15_000)]
+    tasks += [finished(f"rare {n}", "rare", 300) for n in range(3)]
+    estimates = queries.task_hours_estimate(spark, add_extracts(tmp_path, tasks=tasks))
+    assert set(rows(estimates.where("id LIKE 'rare%'"), "predicted_hours > 250")) == {(True,)}
