@@ -14,6 +14,14 @@ _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
+# The JSON numbers that a parser would print otherwise than they are written.
+_EXPONENT = r"[eE][+-]?\d++"
+_INEXACT = rf"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0)(?=\s*+[,\]}}])"
+_UNTIL_INEXACT = rf'''(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[-\d][-+.\deE]*+)*+'''
+
+# Starts a string that stands for a number. Unicode keeps this character for a program's own use.
+_NUMBER_TAG = "\ufdd0number:"
+
 
 def _is_blank(content: str) -> str:
     return rf"{content} RLIKE r'^\s*+\z'"
@@ -74,6 +82,29 @@ def json_value(staged: str, sql_type: str, *, non_finite: bool = False) -> str:
     return f"CASE WHEN {accepted} THEN try_cast({staged} AS {sql_type}) END"
 
 
+def with_numbers_quoted(content: str) -> str:
+    """JSON text with tagged strings in place of numbers such as ``1.50``, so that parsing keeps
+    their digits. Valid text stays valid, and invalid text invalid.
+    """
+    pattern = literal(rf"\G({_UNTIL_INEXACT})({_INEXACT})")
+    return f"""regexp_replace({content}, {pattern}, '$1"{_NUMBER_TAG}$2"')"""
+
+
+def unquoted_json_value(staged: str, sql_type: str) -> str:
+    """Like :func:`json_value`, for a field parsed from :func:`with_numbers_quoted`."""
+    text = f"CAST({staged} AS string)"
+    is_number = f"startswith({text}, '{_NUMBER_TAG}')"
+    number = f"substr({text}, {len(_NUMBER_TAG) + 1})"
+    if sql_type in FLOAT_TYPES:
+        return f"IF({is_number}, try_cast({number} AS {sql_type}), {json_value(staged, sql_type)})"
+    if sql_type != "string":
+        return json_value(staged, sql_type)
+    return f"""CASE
+        WHEN NOT contains({text}, '{_NUMBER_TAG}') THEN {text}
+        WHEN {is_number} THEN {number}
+        ELSE regexp_replace({text}, '"{_NUMBER_TAG}([^"]*)"', '$1') END"""
+
+
 def tagged_json_fields(content: str) -> str:
     """For each object of a file, its ``(key, value)`` texts; of a repeated key the last counts.
 

@@ -27,10 +27,14 @@ def parse_csv(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def parse_json(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per object: ``path``, then the typed fields by name. Corrupt files give no rows."""
+    """One row per object: ``path``, then the typed fields by name. Corrupt files give no rows.
+
+    In a text column, any value but a string is its JSON text, with numbers as they are written.
+    """
     object_type = f"struct<{ddl(records.json_staging_types(columns))}>"
-    staged = files.selectExpr("path", f"inline({records.json_objects('content', object_type)})")
-    typed = {name: records.json_value(quote(name), kind) for name, kind in columns.items()}
+    quoted = files.selectExpr("path", f"{records.with_numbers_quoted('content')} AS content")
+    staged = quoted.selectExpr("path", f"inline({records.json_objects('content', object_type)})")
+    typed = {name: records.unquoted_json_value(quote(name), kind) for name, kind in columns.items()}
     return staged.select("path", *named(**typed))
 
 

@@ -226,3 +226,18 @@ def test_streamed_employee_files_become_silver_rows(spark, data_dir, tmp_path):
     )
     corrupt = lake.table("quarantine", "corrupt_employee_files").read()
     assert rows(corrupt) == sorted((path,) for path, records in files.items() if records is None)
+
+
+def test_numbers_in_text_columns_stay_as_they_are_written(spark, tmp_path):
+    written = ["1.50", "1e2", "-0", "-1.0E-2", "12345678901234567890.10", '[1.50,{"a":2e0},"3.0]"]']
+    spelled = {text: text for text in written} | {'"a\\": 1.50,"': 'a": 1.50,'}
+    records = (f'{{{KEPT}, "name": {text}, "position": {text}}}' for text in spelled)
+    broken = ['{"name": 01.5}', '{"name": 1.}', "{1.5: 1}", '{"name": 1.5 2.5}', '{"name": +1.5}']
+    files = [
+        {"path": f"{folder}/{number}.json", "content": content}
+        for number, content in enumerate([*records, *broken])
+        for folder in ("tasks", "employees")
+    ]
+    folder, expected = add_extracts(tmp_path, bronze_files=files), sorted(zip(spelled.values()))
+    assert rows(queries.scan_json_typed(spark, folder), "name") == expected
+    assert rows(stream_employee_files(spark, folder), "position") == expected
