@@ -63,10 +63,11 @@ def sampled_quality_report(
 ) -> DataFrame:
     """Estimate the missing-value report from a random part of each source."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        labelled(report.preview(tables.raw(spec), fraction, seed), datasource=spec.export)
+    previews = {
+        spec.export: report.preview(tables.raw(spec), tables.raw_path(spec), fraction, seed)
         for spec in SOURCES
-    )
+    }
+    return union_all(labelled(rows, datasource=name) for name, rows in previews.items())
 
 
 def quality_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.company import SOURCES
 from smeltery.functions.measures import DEFAULT_THRESHOLDS, FLAGS, Thresholds, percent
+from smeltery.functions.missing import is_gap
 from smeltery.functions.parsing import known_date
 from smeltery.functions.sql import literal, named, quote, rows_of
 from smeltery.functions.text import ordinal
@@ -18,7 +19,7 @@ from smeltery.operators.frames import labelled, union_all, with_expressions
 from smeltery.operators.profiling import count_gaps, flag_gaps, profile_gaps
 from smeltery.session import concurrently
 from smeltery.sources import folders
-from smeltery.sources.exports import read_export
+from smeltery.sources.exports import format_of, read_export
 from smeltery.sources.tables import RowCounts, StoredTable
 
 log = logging.getLogger(__name__)
@@ -143,11 +144,34 @@ def monthly_trend(
 
 
 def preview(
-    raw: DataFrame, fraction: float, seed: int, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    raw: DataFrame,
+    export: str,
+    fraction: float,
+    seed: int,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Each column's missing percentage and flag, estimated from a random sample of the rows."""
+    """Each column's missing percentage and flag, estimated from a random sample of the rows.
+
+    ``raw`` is read from the path ``export``. A row's lot is a hash of the seed, its file within the
+    export and its place in that file, so the sample is the same however the files are split among
+    tasks, and each copy of a row has a chance of its own.
+    """
+    folder = literal(export.rstrip("/").rpartition("/")[2])
+    file = f"substring_index(_metadata.file_path, {folder}, -1)"
+    present = {name: f"IF({is_gap(quote(name), kind)}, NULL, true)" for name, kind in raw.dtypes}
+    if format_of(export) == "parquet":
+        placed = raw.select(*named(**present, _file=file, _place="_metadata.row_index"))
+    else:
+        # Text files do not number their records, so that takes a shuffle of the flags.
+        order = "struct(_metadata.file_block_start, monotonically_increasing_id())"
+        placed = with_expressions(
+            raw.select(*named(**present, _file=file, _order=order)),
+            _place="row_number() OVER (PARTITION BY _file ORDER BY _order)",
+        )
+    lot = f"shiftrightunsigned(xxhash64({seed:d}L, _file, _place), 11) / pow(2, 53)"
+    sampled = placed.where(f"{lot} < {literal(float(fraction))}").select(*map(quote, present))
     estimate = percent("null_count", "`count`")
-    return count_gaps(raw.sample(fraction=float(fraction), seed=seed)).selectExpr(
+    return count_gaps(sampled).selectExpr(
         "`column`",
         "`count` AS sample_rows",
         f"{estimate} AS estimated_pct",

@@ -12,6 +12,8 @@ from smeltery.functions.missing import PLACEHOLDERS
 from smeltery.operators import profiling
 from smeltery.plans.payroll.queries import approx_salary_quantiles
 from smeltery.plans.quality import queries, report
+from smeltery.session import session_settings
+from smeltery.sources.exports import read_export
 from tests.awkward import write_awkward_company
 from tests.support import duckdb_over, rows
 
@@ -140,3 +142,17 @@ def test_the_sampled_report_is_close_and_repeatable(spark, data_dir):
             assert abs(estimate - 100 * nulls / count) <= 250 / math.sqrt(size)
         else:
             assert estimate is None and flag is None
+
+
+@pytest.mark.parametrize("suffix", ["parquet", "json"])
+def test_the_sample_does_not_depend_on_how_files_are_split(spark, tmp_path, suffix):
+    path = str(tmp_path / f"copies.{suffix}")
+    copies = spark.range(0, 20_000, numPartitions=2).selectExpr("IF(id % 3 = 0, '', 'same') AS x")
+    copies.write.option("parquet.block.size", 256).format(suffix).save(path)
+
+    def sampled(split_bytes: str, seed: int = 0) -> list[tuple]:
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            return rows(report.preview(read_export(spark, path, multiline=False), path, 0.1, seed))
+
+    assert sampled("1g") == sampled("3k") != sampled("1g", seed=1)
+    assert 1800 < sampled("1g")[0][1] < 2200
