@@ -21,7 +21,7 @@ from smeltery.llm.batches import (
     split_words,
 )
 from smeltery.llm.documents import KEY, ascii_lower, keyed, without
-from smeltery.operators.joins import broadcast_if_small, hot_keys, lookup
+from smeltery.operators.joins import broadcast_if_small, lookup, skewed_lookup
 from smeltery.sources.workspace import Workspace, materialize
 
 # A word, once A-Z is in lower case: digits, a-z and everything beyond ASCII.
@@ -40,14 +40,16 @@ def find_contamination(
 ) -> DataFrame:
     """For each row of ``docs``, which of its words repeat a passage of which benchmark items.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII
-    characters, with A-Z in lower case. A window is ``window_words`` consecutive words of an item, or
-    all of a shorter one. A document's word is hit if it lies in an occurrence of any window.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and
+    non-ASCII characters, with A-Z in lower case. A window is ``window_words`` consecutive words of
+    an item, or all of a shorter one. A document's word is hit if it lies in an occurrence of any
+    window.
 
-    Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the ``spans`` of hit words (from 0, end
-    exclusive), the sorted ``item_ids``, and ``contaminated`` if at least one word and ``min_percent``
-    of all are hit. Null and empty texts have no words. A repeated row gets its result again, a
-    repeated item is listed once, and an item with a null id hits words but is not listed.
+    Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the ``spans`` of hit words (from 0,
+    end exclusive), the sorted ``item_ids``, and ``contaminated`` if at least one word and
+    ``min_percent`` of all are hit. Null and empty texts have no words. A repeated row gets its
+    result again, a repeated item is listed once, and an item with a null id hits words but is not
+    listed.
 
     A window is the set of its shingles, ordered by how rare they are in the documents. It can only
     be contained where every one of them occurs, so its necessary prefix is the single rarest. That
@@ -98,7 +100,7 @@ def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _window_shingles(items: DataFrame) -> DataFrame:
-    """Each distinct window's shingles with their ``offset`` in it. A short window is one shingle."""
+    """Each distinct window's shingles and their ``offset`` in it. A short window has one."""
 
     def shingle(texts: pa.Array) -> Iterator[tuple[np.ndarray, dict]]:
         words = _words_of(texts)
@@ -193,8 +195,7 @@ def _probes(docs: DataFrame, prefixes: DataFrame, lengths: list[int], size: int)
 
 def _verify(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The occurrences of whole windows."""
-    prefixes = broadcast_if_small(prefixes, "64 + octet_length(window)")
-    candidates = lookup(probes, prefixes, "shingle", "inner", hot_keys(probes, "shingle"))
+    candidates = skewed_lookup(probes, broadcast_if_small(prefixes), "shingle", "inner")
     contained = """CASE WHEN start >= 0 AND start + length <= n_words
         THEN array_join(slice(context, int(start - first) + 1, length), ' ') = window END"""
     return (
@@ -218,6 +219,6 @@ def _hit_spans(matches: DataFrame) -> DataFrame:
 
 def _matched_items(matches: DataFrame, items: DataFrame) -> DataFrame:
     windows = matches.select(*KEY, "window").distinct()
-    sources = broadcast_if_small(items.drop("length").distinct(), "48 + octet_length(window)")
+    sources = broadcast_if_small(items.drop("length").distinct())
     named_items = lookup(windows, sources, "window", "inner").groupBy(*KEY)
     return named_items.agg(*named(item_ids="sort_array(collect_set(item_id))"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.sql import all_of, named
+from smeltery.operators.frames import unused_name
 
 # The text's hash tells apart rows whose ids are null or repeated; the id spreads copies of a text.
 KEY = {"doc_id": "doc_id", "text_hash": "xxhash64(text)"}
@@ -26,17 +27,9 @@ def ascii_lower(text: str) -> str:
     )"""
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the caller's columns has."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    name = unused_name(df, "fields")
+    name = unused_name("fields", df)
     df = df.withColumn(name, struct)
     fields = df.schema[name].dataType.names
     return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -71,6 +64,6 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def _join(
     rows: DataFrame, table: DataFrame, key: Mapping[str, str], how: str
 ) -> tuple[DataFrame, str]:
-    found = unused_name(rows, "found")
+    found = unused_name("found", rows)
     matches = all_of(f"({sql}) <=> {found}.{name}" for name, sql in key.items())
     return rows.join(table.select(F.struct("*").alias(found)), F.expr(matches), how), found

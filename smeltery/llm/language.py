@@ -91,9 +91,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest ``language`` and its calibrated probability, ``language_score``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
-    no language. Ties go to the first language in code point order. Every row is kept and judged by
-    its whole text, with no shuffle.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Ties go to the first language in code point order. Every row is kept and
+    judged by its whole text, with no shuffle.
     """
     return with_fields(docs, _identified(docs, model))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.functions.sql import let, literal, named
 from smeltery.llm.documents import KEY, ascii_lower, keyed, with_findings
-from smeltery.operators.joins import broadcast_if_small, hot_keys, lookup
+from smeltery.operators.joins import broadcast_if_small, skewed_lookup
 from smeltery.sources.workspace import Workspace, materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -14,9 +14,10 @@ _LINES = r"split(coalesce(text, ''), '\n')"
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
     """Remove from ``text`` every line that at least ``min_documents`` documents have.
 
-    Lines end at ``\\n`` and are compared without outer ASCII white space and with A-Z in lower case.
-    Those shorter than ``min_length`` code points in that form, such as blank ones, always stay. The
-    rest of a text keeps its order and spelling. Adds ``n_lines``, counted before, and ``n_dropped``.
+    Lines end at ``\\n`` and are compared without outer ASCII white space and with A-Z in lower
+    case. Those shorter than ``min_length`` code points in that form, such as blank ones, always
+    stay. The rest of a text keeps its order and spelling. Adds ``n_lines``, counted before, and
+    ``n_dropped``.
 
     Every row is kept. A null or empty text is one empty line and stays as it is; a text that loses
     all its lines becomes empty. Repeats of a line within a document, or of a row, count once.
@@ -35,7 +36,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     )
 
 
-def without_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
+def without_common_lines(
+    docs: DataFrame, min_documents: int = 10, min_length: int = 1
+) -> DataFrame:
     """Like :func:`drop_common_lines`, but it changes ``text`` alone and adds no column."""
     places = _common_places(docs, min_documents, min_length)
     return with_findings(docs, places, lambda found: {"text": _reassembled(found)})
@@ -47,8 +50,7 @@ def _common_places(docs: DataFrame, min_documents: int, min_length: int) -> Data
         lines = scratch.save(_hashed_lines(docs, min_length)).rows
         holders = lines.select("line", *KEY).distinct().groupBy("line").count()
         common = scratch.save(holders.where(f"count >= {min_documents}").select("line")).rows
-        hot = hot_keys(lines, "line")
-        hits = lookup(lines, broadcast_if_small(common), "line", "left_semi", hot).groupBy(*KEY)
+        hits = skewed_lookup(lines, broadcast_if_small(common), "line", "left_semi").groupBy(*KEY)
         places = materialize(hits.agg(*named(places="collect_set(place)")), "common-lines")
     return broadcast_if_small(places, "80 + 4 * size(places)")
 

@@ -25,7 +25,7 @@ from smeltery.llm.batches import (
     places_in,
     split_words,
 )
-from smeltery.llm.documents import unused_name
+from smeltery.operators.frames import unused_name
 
 # Token ids are held as little-endian unsigned 32-bit integers, end to end.
 _ID = np.dtype("<u4")
@@ -40,8 +40,8 @@ class Vocabulary(NamedTuple):
     """A ``tokenizers`` file and the id that ends a document.
 
     A relative ``file`` lies in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Set
-    ``drops_white_space`` for a tokenizer that cuts at white space and gives it no ids. Each distinct
-    word is then encoded once, which gives the same ids many times faster.
+    ``drops_white_space`` for a tokenizer that cuts at white space and gives it no ids. Each
+    distinct word is then encoded once, which gives the same ids many times faster.
     """
 
     file: str
@@ -66,8 +66,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     """Tokenize each whole text, add the end id, and cut it only where it exceeds ``capacity``.
 
     One row per piece: ``doc_id``, the ``start`` and ``length`` of the piece within the document's
-    ``doc_tokens``, and its ``ids`` as little-endian 32-bit integers. A null or empty text is the end
-    id alone. Each row of ``docs`` gives its own pieces, repeats included.
+    ``doc_tokens``, and its ``ids`` as little-endian 32-bit integers. A null or empty text is the
+    end id alone. Each row of ``docs`` gives its own pieces, repeats included.
     """
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.load(), {}))
@@ -94,20 +94,24 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
 
 
 def pack(
-    pieces: DataFrame, documents: int, capacity: int = 2048, group_size: int = 2000, seed: int = 0
+    pieces: DataFrame, docs: DataFrame, capacity: int = 2048, group_size: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    The pieces, which come from about so many ``documents``, are dealt by hash into groups of about
-    ``group_size`` documents. Each group is packed on its own: longest piece first, each into the
-    first sequence with room. Ties go by ``doc_id`` and ``start``, so the result depends on the
-    ``seed`` and not on how the input is split. Sequence ids are unique but not consecutive.
+    The pieces of ``docs`` are dealt by hash into groups of about ``group_size`` documents. Each
+    group is packed on its own: longest piece first, each into the first sequence with room. Ties
+    go by ``doc_id`` and ``start``, so the result depends on the ``seed`` alone. Only if one id has
+    more rows than a group should, the input split joins the hash to spread them. Sequence ids are
+    unique but not consecutive.
 
     Other columns pass through the one shuffle; leave out ``ids`` if only the plan is wanted.
     """
-    groups = max(1, math.ceil(documents / group_size))
+    per_id = docs.groupBy("doc_id").count()
+    total, most = per_id.selectExpr("coalesce(sum(count), 1)", "coalesce(max(count), 1)").first()
+    groups = math.ceil(total / group_size)
+    draw = f"xxhash64({seed}, doc_id, start, {'spark_partition_id()' if most > group_size else 0})"
     pieces = pieces.drop("sequence_id", "offset")
-    group = unused_name(pieces, "group")
+    group = unused_name("group", pieces)
 
     def pack_group(table: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
@@ -118,16 +122,17 @@ def pack(
         return table.append_column("offset", pa.array(offsets))
 
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
-    dealt = pieces.withColumn(group, F.expr(f"pmod(xxhash64({seed}, doc_id, start), {groups})"))
+    dealt = pieces.withColumn(group, F.expr(f"pmod({draw}, {groups})"))
     return dealt.groupBy(group).applyInArrow(
         pack_group, StructType(pieces.schema.fields + added.fields)
     )
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``tokens``, their padded ``ids``, and its ``pieces``' places.
+    """One row per ``sequence_id``: its number of ``tokens``, padded ``ids`` and ``pieces``.
 
-    A sequence is padded to ``capacity`` unless its length is a power of two, which batches as it is.
+    A sequence is padded to ``capacity`` unless its length is a power of two, which batches as it
+    is.
     """
     sequences = packed.groupBy("sequence_id").agg(
         *named(

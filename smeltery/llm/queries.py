@@ -70,7 +70,9 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    counts = {f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in PATTERNS}
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))" for kind in PATTERNS
+    }
     entities = f"filter(spans, s -> s.kind != '{TERM}')"
     return sanitize(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
@@ -92,7 +94,7 @@ def plan_sequences(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
     """The place and checksum of each piece of the documents, and on request its token ids."""
     pieces = cut_into_pieces(docs, VOCABULARY).withColumn("ids_crc32", F.crc32("ids"))
     described, ids = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] * keep_ids
-    packed = pack(pieces.select(*described, *ids), docs.count())
+    packed = pack(pieces.select(*described, *ids), docs)
     return packed.select(*described, "sequence_id", "offset", *ids)
 
 

@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product, with a three-phase uniform threshold (Cao and Wang, 2004)."""
+"""Exact top-k inner products, by a three-phase uniform threshold (Cao and Wang, 2004)."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -52,9 +52,9 @@ def top_k(
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``. A query does not find rows with its own
-    id. Ties go to the smaller ``vec_id``. Rows with a null id or vector take no part, shorter vectors
-    are padded with zeros, and scores beyond 64 bits are clamped. A repeated row is found as often as
-    it occurs; a repeated query id is asked once, with its greatest vector.
+    id. Ties go to the smaller ``vec_id``. Rows with a null id or vector take no part, shorter
+    vectors are padded with zeros, and scores beyond 64 bits are clamped. A repeated row is found as
+    often as it occurs; a repeated query id is asked once, with its greatest vector.
 
     The dimensions are cut into ``lists`` parts, so a score is the sum of one entry from each of as
     many lists of partial scores.
@@ -65,9 +65,9 @@ def top_k(
        ``cutoff / lists``, so each task collects the entries at or above that uniform threshold.
     3. Their remaining partial scores are looked up, and the exact sums are ranked.
 
-    All lists of a row lie in one task, so at most ``k`` rows per query and task are shuffled however
-    many tie. Queries are broadcast in blocks of about ``block_components`` numbers, and ``vectors``
-    is scanned twice per block and never shuffled.
+    All lists of a row lie in one task, so at most ``k`` rows per query and task are shuffled
+    however many tie. Queries are broadcast in blocks of about ``block_components`` numbers, and
+    ``vectors`` is scanned twice per block and never shuffled.
     """
     if min(k, lists) < 1:
         raise ValueError("k and lists must be at least 1")

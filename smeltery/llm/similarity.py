@@ -10,6 +10,7 @@ Shingles are compared by 64-bit hashes. Every filter is a proof: no link that ma
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.sql import named
 from smeltery.llm.batches import WHITE_SPACE, as_lists, explode_texts, split_words
-from smeltery.llm.documents import KEY, keyed, only, unused_name, without
+from smeltery.llm.documents import KEY, keyed, only, without
+from smeltery.operators.frames import unused_name
 from smeltery.operators.graph import connected_components
-from smeltery.operators.joins import broadcast_if_small, hot_keys, lookup
+from smeltery.operators.joins import broadcast_if_small, lookup, skewed_lookup
 from smeltery.sources.workspace import Workspace, materialize
 
 _DIGEST = "unhex(sha2(text, 256))"
@@ -34,6 +36,13 @@ _CROWD = 32
 _BLOCK_GROUPS = 1000
 
 
+class SimilarPairs(NamedTuple):
+    """Links as ``id_a``, ``id_b`` and ``jaccard``, and each row with its ``representative_id``."""
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """For each row ``doc_id``, ``text_hash``, ``n_shingles`` and its ``component_id``.
 
@@ -44,27 +53,45 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shingles and no links. A repeated row gets its result again.
 
     Documents with too many shingles of their own are set aside first, and exact copies become one
-    set. Each set is then verified against one anchor, which joins a family of near copies in as many
-    comparisons as it has members. All other candidate pairs are verified unless they are connected
-    already, since those could not change a component.
+    set. Each set is then verified against one anchor, which joins a family of near copies in as
+    many comparisons as it has members. All other candidate pairs are verified unless they are
+    connected already, since those could not change a component.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("words must be at least 1, and percent from 1 to 100")
     with Workspace(docs.sparkSession, "similarity") as scratch:
-        rows, suspects = _screen(docs, words, percent, scratch)
-        texts = only(docs, broadcast_if_small(suspects)).select("text").distinct()
-        sets = _shingled(texts, words).withColumn("set_id", F.monotonically_increasing_id())
-        sets = scratch.save(sets.where("size > 0")).rows
-        members = scratch.save(_prefixes(sets, percent)).rows
-
+        rows, sets, members = _index(docs, words, percent, scratch)
         anchored = connected_components(_link_to_anchors(members, sets, percent, scratch))
         anchored = scratch.save(anchored).rows
         members = scratch.save(_relabel(members, "set_id", anchored)).rows
         candidates = scratch.save(_unconnected_candidates(members, percent, scratch)).rows
         merged = connected_components(_verify(candidates, sets, percent).select("part_a", "part_b"))
+        parts = _relabel(_with_first_id(sets, rows), "set_id", anchored)
+        parts = scratch.save(_relabel(parts, "part", merged)).rows
+        smallest = parts.groupBy("part").agg(*named(smallest="min(first_id)"))
+        names = lookup(parts, smallest, "part", "inner").select("digest", "smallest")
+        return materialize(_named_rows(rows, names, "component_id"), "near-duplicates")
+
 
-        parts = _relabel(_relabel(sets.select("digest", "set_id"), "set_id", anchored), "part", merged)
-        return materialize(_name_by_smallest_id(rows, parts, scratch), "near-duplicates")
+def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> SimilarPairs:
+    """Every link of :func:`group_near_duplicates` between two different texts, with its similarity.
+
+    Exact copies are not expanded into pairs: each text is represented by its smallest id. A family
+    of near copies still has links between most of its members, so where only the groups are wanted,
+    :func:`group_near_duplicates` is far cheaper.
+    """
+    with Workspace(docs.sparkSession, "similarity") as scratch:
+        rows, sets, members = _index(docs, words, percent, scratch)
+        apart = members.withColumn("part", F.col("set_id"))
+        candidates = scratch.save(_unconnected_candidates(apart, percent, scratch)).rows
+        links, names = _verify(candidates, sets, percent), scratch.save(_with_first_id(sets, rows))
+        for side in ("a", "b"):
+            ids = names.rows.select("set_id", "first_id").toDF(side, f"id_{side}")
+            links = lookup(links, ids, side)
+        pairs = links.selectExpr("sort_array(array(id_a, id_b)) AS ids", "jaccard")
+        membership = _named_rows(rows, names.rows.select("digest", "first_id"), "representative_id")
+        return SimilarPairs(
+            materialize(pairs.selectExpr("ids[0] AS id_a", "ids[1] AS id_b", "jaccard"), "pairs"),
+            materialize(membership, "membership"),
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -79,16 +106,29 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     repeated = surplus.where("stays").select(*KEY)
     if repeated.isEmpty():
         return kept
-    place = unused_name(docs, "place")
+    place = unused_name("place", docs)
     numbered = only(docs, broadcast_if_small(repeated)).withColumn(
         place, F.expr("row_number() OVER (PARTITION BY doc_id, text ORDER BY string(struct(*)))")
     )
     return kept.union(numbered.where(f"{place} = 1").drop(place))
 
 
+def _index(
+    docs: DataFrame, words: int, percent: int, scratch: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's digest and size, the set of each text that may have a link, and its prefix."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("words must be at least 1, and percent from 1 to 100")
+    rows, suspects = _screen(docs, words, percent, scratch)
+    texts = only(docs, broadcast_if_small(suspects)).select("text").distinct()
+    sets = _shingled(texts, words).withColumn("set_id", F.monotonically_increasing_id())
+    sets = scratch.save(sets.where("size > 0")).rows
+    return rows, sets, scratch.save(_prefixes(sets, percent)).rows
+
+
 def _shingled(texts: DataFrame, words: int, share: float = 1.0) -> DataFrame:
-    """Replace ``text`` by its ``digest``, its set's ``size``, and those of its ``shingles`` that lie
-    in a fixed ``share`` of all hashes.
+    """Replace ``text`` by its ``digest``, its set's ``size``, and those of its ``shingles`` that
+    lie in a fixed ``share`` of all hashes.
     """
     return explode_texts(
         texts.withColumn("digest", F.expr(_DIGEST)),
@@ -182,7 +222,7 @@ def _link_to_anchors(
         offers = scratch.save(_offers(members, merit, _CROWD if attempt else 2, percent))
         if attempt and not offers.counted:
             break
-        links.append(scratch.save(_verify(offers.rows, sets, percent)).rows)
+        links.append(scratch.save(_verify(offers.rows, sets, percent).select("a", "b")).rows)
         settled = links[-1].select("a").union(offers.rows.select("b").distinct())
         members = members.join(settled.toDF("set_id"), "set_id", "left_anti")
     return reduce(DataFrame.union, links)
@@ -252,7 +292,8 @@ def _unconnected_candidates(members: DataFrame, percent: int, scratch: Workspace
     )
     for side in ("a", "b"):
         on = [f"group_{side}", f"part_{side}"]
-        pairs = lookup(pairs, members.select("group", "part", "set_id").toDF(*on, side), on, "inner")
+        own = members.select("group", "part", "set_id").toDF(*on, side)
+        pairs = lookup(pairs, own, on, "inner")
     return pairs.select("a", "b", "part_a", "part_b")
 
 
@@ -264,9 +305,10 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         needed = own.join(broadcast_if_small(pairs.select(side), "16"), side, "left_semi")
         # Stored sets compress too well for their file size to show that a broadcast is safe.
         compared = lookup(compared, needed.hint("merge"), side, "inner")
-    overlap = "size(array_intersect(set_a, set_b))"
-    similar = f"{100 + percent}L * {overlap} >= {percent}L * (size(set_a) + size(set_b))"
-    return compared.where(similar).select(*pairs.columns)
+    shared = "size(array_intersect(set_a, set_b))"
+    sizes = "(size(set_a) + size(set_b))"
+    similar = compared.where(f"{100 + percent}L * {shared} >= {percent}L * {sizes}")
+    return similar.selectExpr(*pairs.columns, f"{shared} / ({sizes} - {shared}) AS jaccard")
 
 
 def _relabel(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -275,11 +317,13 @@ def _relabel(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn("part", F.coalesce("component", node)).drop("component")
 
 
-def _name_by_smallest_id(rows: DataFrame, parts: DataFrame, scratch: Workspace) -> DataFrame:
+def _with_first_id(sets: DataFrame, rows: DataFrame) -> DataFrame:
     first = rows.groupBy("digest").agg(*named(first_id="min(doc_id)"))
-    parts = scratch.save(parts.join(first, "digest")).rows
-    smallest = parts.groupBy("part").agg(*named(smallest="min(first_id)"))
-    names = lookup(parts, smallest, "part", "inner").select("digest", "smallest")
-    return lookup(rows, names, "digest", hot=hot_keys(rows, "digest")).selectExpr(
-        *KEY, "size AS n_shingles", "coalesce(smallest, doc_id) AS component_id"
+    return sets.select("digest", "set_id").join(first, "digest")
+
+
+def _named_rows(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """Each row with the id that ``names`` gives its digest, or else its own."""
+    return skewed_lookup(rows, names.toDF("digest", "name"), "digest").selectExpr(
+        *KEY, "size AS n_shingles", f"coalesce(name, doc_id) AS {column}"
     )

@@ -7,7 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from smeltery.llm.batches import NOT_ALPHANUMERIC, hash_each, owners_of, per_text, split_words, sums_of
+from smeltery.llm.batches import (
+    NOT_ALPHANUMERIC,
+    hash_each,
+    owners_of,
+    per_text,
+    split_words,
+    sums_of,
+)
 from smeltery.llm.documents import with_fields
 from smeltery.llm.training import Counts, Sample, SampleLimit, draw_sample, minimize, sigmoid
 
@@ -66,7 +73,7 @@ def fit_severity_from_flags(
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Add the expected grade as ``severity``, the median ``grade``, and ``toxic`` if that is over 0.
+    """Add the expected grade as ``severity``, the median ``grade``, and if over 0, ``toxic``.
 
     ``toxic_probability`` is that of a grade over 0. A null or empty text holds no evidence and gets
     the lowest severity there is. Every row is kept and scored by its whole text, with no shuffle.

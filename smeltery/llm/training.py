@@ -45,7 +45,8 @@ def draw_sample(
     nothing and are skipped; of an id's several labels or texts the greatest counts. The choice is
     made on ids alone, so only the chosen texts are ever moved.
     """
-    known = labels.toDF("doc_id", "label").dropna().groupBy("doc_id").agg(*named(label="max(label)"))
+    known = labels.toDF("doc_id", "label").dropna()
+    known = known.groupBy("doc_id").agg(*named(label="max(label)"))
     with Workspace(docs.sparkSession, "sample") as scratch:
         known = scratch.save(known.join(docs.select("doc_id"), "doc_id", "left_semi")).rows
         # A uniform draw times the label's count is the row's expected rank within its label.
@@ -81,10 +82,12 @@ class Counts(NamedTuple):
     SQL_TYPE = "array<struct<feature: int, count: int>>"
 
     @classmethod
-    def tally(cls, found: Iterable[tuple[np.ndarray, np.ndarray]], texts: int, bits: int) -> "Counts":
+    def tally(
+        cls, found: Iterable[tuple[np.ndarray, np.ndarray]], texts: int, bits: int
+    ) -> "Counts":
         """Count pairs of a text's index within its slice and a feature below ``2 ** bits``."""
         keys = np.concatenate(
-            [np.asarray(text, np.uint32) << bits | np.asarray(ids, np.uint32) for text, ids in found]
+            [np.asarray(at, np.uint32) << bits | np.asarray(ids, np.uint32) for at, ids in found]
         )
         keys.sort()
         is_first = np.ones(len(keys), bool)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.sql import let, literal, named
-from smeltery.llm.documents import ascii_lower, with_findings
+from smeltery.functions.sql import let, named
+from smeltery.llm.documents import ascii_lower
+from smeltery.operators.joins import broadcast_if_small, skewed_lookup
 from smeltery.sources.workspace import Workspace, materialize
 
 VERDICTS = ("allow", "block")
@@ -20,7 +21,7 @@ _BOUNDARY_BYTES = 256
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add ``host``, ``path``, the fitting ``rule`` and a ``verdict`` to ``page_id`` and ``url``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that fits it, and a ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z in lower case;
     the path from there to ``?``, ``#`` or the end. Both are empty for a null URL or one without
@@ -29,35 +30,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own. The longest rule, as host and path, wins; ties go to the longer
     host and then to ``block``. A null path is empty, and a rule without a host or with another
-    verdict than ``allow`` or ``block`` is ignored. Where none fits, ``rule`` is null and the verdict
-    is ``default``.
+    verdict than ``allow`` or ``block`` is ignored. Where none fits, ``rule`` is null and the
+    verdict is ``default``.
 
     Written with the host's labels reversed, all that a rule fits is one interval of keys. A URL has
     one key for each of its parent domains. Keys and interval ends are sorted together and swept
-    once, so neither side is broadcast and the rules may be as many as the pages.
+    once, so the rules are never broadcast and may be as many as the pages.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}, not {default!r}")
+    parts = {"host": F.expr(_HOST), "path": F.expr(_PATH)}
+    placed = pages.drop("rule", "verdict").withColumns(parts)
     with Workspace(pages.sparkSession, "urls") as scratch:
         intervals = scratch.save(_intervals(rules)).rows
-        places = pages.select(*named(host=_HOST, path=_PATH)).groupBy("host", "path").count()
-        places = scratch.save(places).rows
+        places = scratch.save(placed.select("host", "path").distinct()).rows
         deepest = intervals.selectExpr("coalesce(max(labels), 1)").first()[0]
-        best = _sweep(_points(places, deepest), intervals).groupBy("host", "path", "count")
-        winners = materialize(best.agg(*named(winner="max(rule)")), "url-rules")
-        total = places.selectExpr("coalesce(sum(count), 0)").first()[0]
-    winners, salt = _spread_hot_urls(winners, total)
-    return with_findings(
-        pages,
-        winners,
-        lambda found: {
-            "host": _HOST,
-            "path": _PATH,
-            "rule": f"{found}.winner.name",
-            "verdict": f"coalesce({found}.winner.verdict, {literal(default)})",
-        },
-        key={"host": _HOST, "path": _PATH, "salt": salt},
-    )
+        fitting = _sweep(_points(places, deepest), intervals).groupBy("host", "path")
+        winners = fitting.agg(*named(rule="max(rule).name", verdict="max(rule).verdict"))
+        winners = broadcast_if_small(materialize(winners, "url-rules"))
+    return skewed_lookup(placed, winners, ["host", "path"]).fillna({"verdict": default})
 
 
 def _key(labels: str) -> str:
@@ -91,7 +82,7 @@ def _points(places: DataFrame, deepest: int) -> DataFrame:
         "*", f"explode(sequence(1, least(size({_LABELS}), {deepest}))) AS labels"
     )
     key = _key(f"slice(reverse({_LABELS}), 1, labels)")
-    return domains.selectExpr("host", "path", "count", f"{key} AS key")
+    return domains.selectExpr("host", "path", f"{key} AS key")
 
 
 def _sweep(points: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -118,7 +109,8 @@ def _sweep(points: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _boundaries(keys: DataFrame) -> list[bytes]:
     """Cuts that give ranges of about equal size, so that a hot host spans many of them."""
-    samples = _partitions(keys) * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = partitions * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE
     draws = keys.selectExpr("xxhash64(key) AS draw", f"substr(key, 1, {_BOUNDARY_BYTES}) AS cut")
     drawn = sorted(bytes(row.cut) for row in draws.orderBy("draw").take(samples))
     return drawn[::_SAMPLES_PER_RANGE]
@@ -138,27 +130,3 @@ def _range_of(key: str, boundaries: list[bytes]) -> Column:
         )
 
     return F.transform(F.array(written), search)[0]
-
-
-def _spread_hot_urls(winners: DataFrame, total: int) -> tuple[DataFrame, str]:
-    """Repeat the verdict of a URL with more pages than one partition should get, once per salt.
-
-    Returns the verdicts and the salt of a page. There are fewer such URLs than partitions.
-    """
-    partitions = _partitions(winners)
-    hot = winners.where(f"count > 1 AND count * {partitions} > {total}").selectExpr(
-        "xxhash64(host, path)", f"ceil(4 * count * {partitions} / {max(total, 1)})"
-    )
-    listed = ", ".join(f"{place}L, {tasks}" for place, tasks in dict(hot.collect()).items())
-    if not listed:
-        return winners.withColumn("salt", F.lit(0)), "0"
-
-    def tasks(host: str, path: str) -> str:
-        return f"coalesce(map({listed})[xxhash64({host}, {path})], 1)"
-
-    salts = F.expr(f"explode(sequence(0, {tasks('host', 'path')} - 1))")
-    return winners.withColumn("salt", salts), f"pmod(hash(page_id, url), {tasks(_HOST, _PATH)})"
-
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
