@@ -12,7 +12,7 @@ from smeltery.llm.language import fit_languages, keep_identified
 from smeltery.llm.lines import without_common_lines
 from smeltery.llm.queries import plan_sequences, read_table
 from smeltery.llm.similarity import drop_near_duplicates
-from smeltery.sources.workspace import Workspace, materialize
+from smeltery.sources.workspace import Workspace, materialize, owning_workspace
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,13 +52,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each reading what the last one wrote as Parquet.
 
-    The tables lie in the cluster's shared folder, and each goes once the next is complete.
+    The tables lie in the cluster's shared folder, and each goes once the next is complete. So does
+    a stage's scratch data.
     """
     *cleaning, (last_name, last_stage) = STAGES
     docs, previous = read_table(spark, sf_dir, "documents"), None
     with Workspace(spark, "corpus") as scratch:
-        for _, stage in cleaning:
-            written = scratch.save(stage(spark, docs, sf_dir))
+        for name, stage in cleaning:
+            with owning_workspace(spark, name):
+                written = scratch.save(stage(spark, docs, sf_dir))
             if previous:
                 scratch.remove(previous)
             docs, previous = written.rows, written.path
