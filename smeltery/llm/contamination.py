@@ -49,7 +49,8 @@ def find_contamination(
     end exclusive), the sorted ``item_ids``, and ``contaminated`` if at least one word and
     ``min_percent`` of all are hit. Null and empty texts have no words. A repeated row gets its
     result again, a repeated item is listed once, and an item with a null id hits words but is not
-    listed.
+    listed. An empty benchmark hits nothing. Other columns are ignored, and an empty table gives an
+    empty result.
 
     A window is the set of its shingles, ordered by how rare they are in the documents. It can only
     be contained where every one of them occurs, so its necessary prefix is the single rarest. That

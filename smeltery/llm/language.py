@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Ties go to the first language in code point order. Every row is kept and
-    judged by its whole text, with no shuffle.
+    judged by its whole text, with no shuffle. Other columns pass through, and an empty table stays
+    empty.
     """
     return with_fields(docs, _identified(docs, model))
 

@@ -20,7 +20,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     ``n_dropped``.
 
     Every row is kept. A null or empty text is one empty line and stays as it is; a text that loses
-    all its lines becomes empty. Repeats of a line within a document, or of a row, count once.
+    all its lines becomes empty. Repeats of a line within a document, or of a row, count once. Other
+    columns pass through, and an empty table stays empty.
 
     Only hashes and positions of lines are shuffled to find them; each text is put together again
     from its own row.

@@ -67,7 +67,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
 
     One row per piece: ``doc_id``, the ``start`` and ``length`` of the piece within the document's
     ``doc_tokens``, and its ``ids`` as little-endian 32-bit integers. A null or empty text is the
-    end id alone. Each row of ``docs`` gives its own pieces, repeats included.
+    end id alone. Each row of ``docs`` gives its own pieces, repeats included. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.load(), {}))

@@ -117,6 +117,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     The mean is weighted by the lines' lengths in code points. A null or empty text, or one of line
     breaks alone, has quality 0. Every row is kept and scored by its whole text, with no shuffle.
+    Other columns pass through, and an empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:

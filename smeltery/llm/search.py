@@ -54,7 +54,8 @@ def top_k(
     Both inputs have ``vec_id`` and an integer ``vector``. A query does not find rows with its own
     id. Ties go to the smaller ``vec_id``. Rows with a null id or vector take no part, shorter
     vectors are padded with zeros, and scores beyond 64 bits are clamped. A repeated row is found as
-    often as it occurs; a repeated query id is asked once, with its greatest vector.
+    often as it occurs; a repeated query id is asked once, with its greatest vector. Other columns
+    are ignored, and an empty table gives an empty result.
 
     The dimensions are cut into ``lists`` parts, so a score is the sum of one entry from each of as
     many lists of partial scores.

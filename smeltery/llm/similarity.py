@@ -50,7 +50,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     A-Z in lower case; a shorter text is one shingle. Two documents are linked if their intersection
     is at least ``percent`` of their union. ``component_id`` is the smallest id that links lead to,
     the document's own included; it is null only if all those ids are. A null or blank text has no
-    shingles and no links. A repeated row gets its result again.
+    shingles and no links. A repeated row gets its result again. Other columns are ignored, and an
+    empty table gives an empty result.
 
     Documents with too many shingles of their own are set aside first, and exact copies become one
     set. Each set is then verified against one anchor, which joins a family of near copies in as
@@ -302,7 +303,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     compared = pairs
     for side in ("a", "b"):
         own = sets.select("set_id", "shingles").toDF(side, f"set_{side}")
-        needed = own.join(broadcast_if_small(pairs.select(side), "16"), side, "left_semi")
+        needed = own.join(broadcast_if_small(pairs.select(side).distinct()), side, "left_semi")
         # Stored sets compress too well for their file size to show that a broadcast is safe.
         compared = lookup(compared, needed.hint("merge"), side, "inner")
     shared = "size(array_intersect(set_a, set_b))"

@@ -77,6 +77,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     ``toxic_probability`` is that of a grade over 0. A null or empty text holds no evidence and gets
     the lowest severity there is. Every row is kept and scored by its whole text, with no shuffle.
+    Other columns pass through, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

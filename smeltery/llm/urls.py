@@ -25,7 +25,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z in lower case;
     the path from there to ``?``, ``#`` or the end. Both are empty for a null URL or one without
-    ``://``. Every row is kept, repeats included.
+    ``://``. Every row is kept, repeats included. Other columns pass through, and an empty table
+    stays empty.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own. The longest rule, as host and path, wins; ties go to the longer
