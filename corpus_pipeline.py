@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given. Null ids and texts, repeated
+rows and empty tables are treated as the operators state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
