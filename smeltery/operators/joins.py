@@ -105,7 +105,7 @@ def lookup(
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a table with one or few rows per key.
 
-    Nothing is broadcast by force: Spark does that only if ``table`` measures small. Otherwise
+    ``table`` is broadcast only if Spark or :func:`broadcast_if_small` measures it small. Otherwise
     adaptive execution splits a hot key over many tasks. It can only do so if both inputs come
     straight from a shuffle and no later step reuses that shuffle, which a plain join to an
     aggregate on the same key does not meet. Null-safe equality hashes differently from a grouping
@@ -119,7 +119,9 @@ def lookup(
     keys = _as_list(on)
     if hot:
         listed = ", ".join(f"{key}L, {tasks}" for key, tasks in hot.items())
-        tasks = f"coalesce(map({listed})[{_key_hash(keys)}], 1)"
+        # A map is searched entry by entry, so all other rows are turned away by a hashed set first.
+        is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
+        tasks = f"IF({is_hot}, map({listed})[{_key_hash(keys)}], 1)"
         salt = unused_name("_salt", rows, table)
         salted = rows.selectExpr("*", f"spark_partition_id() % {tasks} AS {salt}")
         replicated = table.selectExpr("*", f"explode(sequence(0, {tasks} - 1)) AS {salt}")

@@ -200,4 +200,4 @@ def test_the_gate_reads_a_batch_once_and_compacts_its_parents(spark, tmp_path, l
         stream.awaitTermination()
         assert stream.lastProgress.numInputRows == 2
     assert rows(door.released(), "id") == [("t0",), ("t1",), ("t2",)]
-    assert pq.read_table(tmp_path / "gate/parents/0").num_rows == 3
+    assert pq.read_table(tmp_path / "gate/parents/1").num_rows == 3
