@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,14 +19,19 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2048
 
+# Spark holds several copies of a batch outside its heap, for every running task.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * SLICE_BYTES
+
 # An odd 64-bit number with well-mixed bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _READABLE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def per_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column of one value for each row's ``text``. A null text is passed as an empty one."""
+    _keep_batches_small(docs.sparkSession)
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -43,6 +48,7 @@ def explode_texts(
     ``compute`` yields the new columns together with the index of the text that each new row comes
     from. The other columns of ``docs`` are repeated. A null text is passed as an empty one.
     """
+    _keep_batches_small(docs.sparkSession)
     carried = docs.drop("text").schema
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,13 +62,19 @@ def explode_texts(
     return docs.withColumn("text", F.expr(_READABLE_TEXT)).mapInArrow(over_batches, schema)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the caller has chosen a size. It has to last, as it is read when a plan runs."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts; one that is longer than a slice makes a slice of its own."""
+    """Runs of whole texts, each ending with the text that fills it."""
     ends = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        full = int(np.searchsorted(ends, ends[start] + SLICE_BYTES))
+        stop = min(full, start + SLICE_ROWS, len(texts))
         yield slice(start, stop)
         start = stop
 

@@ -67,7 +67,7 @@ def fit_languages(
     within ``limit`` that treats all languages alike, and the temperature on the other fifth.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    counted = per_text(lambda texts: _count_grams(texts).to_arrow(), Counts.SQL_TYPE)
+    counted = per_text(docs, lambda texts: _count_grams(texts).to_arrow(), Counts.SQL_TYPE)
     sample = draw_sample(labelled, labelled.select("doc_id", "lang"), counted, limit)
     languages, classes = np.unique(sample.labels, return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
@@ -123,7 +123,7 @@ def _identified(docs: DataFrame, model: LanguageModel) -> Column:
             score[lettered] = chances.max(axis=1)
         return pa.record_batch({"language": language, "language_score": score}).to_struct_array()
 
-    return per_text(identify, "language string, language_score double")
+    return per_text(docs, identify, "language string, language_score double")
 
 
 def _count_grams(texts: pa.Array) -> Counts:

@@ -3,7 +3,6 @@
 import math
 import os
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,10 +29,10 @@ from smeltery.operators.frames import unused_name
 # Token ids are held as little-endian unsigned 32-bit integers, end to end.
 _ID = np.dtype("<u4")
 
-# A worker remembers the ids of so many words of up to so many bytes: about 100 MB at most.
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_BYTES = 32
+# A worker remembers the ids of the words that it meets first, up to so many bytes.
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 2_000
+_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 
 
 class Vocabulary(NamedTuple):
@@ -49,17 +48,35 @@ class Vocabulary(NamedTuple):
     drops_white_space: bool = False
     folder: str | None = None
 
-    def load(self) -> Tokenizer:
-        """The tokenizer, set to neither cut off nor pad a text."""
+    def read(self) -> str:
+        """The content of the file."""
         folder = self.folder or os.environ.get("TOKENIZER_DIR", "")
-        tokenizer = Tokenizer.from_str(Path(folder, self.file).read_text("utf-8"))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        return Path(folder, self.file).read_text("utf-8")
+
+
+class _Encoder:
+    """Turns texts into ids inside a worker, never cutting off or padding any."""
+
+    def __init__(self, definition: str, by_word: bool) -> None:
+        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known = pa.RecordBatch.from_pylist([], _WORD_IDS)
         probe = " It's 12\tsmall  words,\r\nin 2 lines. "
-        by_word = b"".join(_encode_whole(tokenizer, word) for word in probe.split())
-        if self.drops_white_space and by_word != _encode_whole(tokenizer, probe):
-            raise ValueError(f"the tokenizer in {self.file} does not drop white space")
-        return tokenizer
+        apart = b"".join(_encode_whole(self._tokenizer, word) for word in probe.split())
+        if by_word and apart != _encode_whole(self._tokenizer, probe):
+            raise ValueError("the tokenizer does not drop white space")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and each text's offset in them."""
+        if self._by_word:
+            data, bounds, known = _encode_by_word(self._tokenizer, texts, self._known)
+            if known.nbytes <= _REMEMBERED_BYTES:
+                self._known = known
+        else:
+            whole = [_encode_whole(self._tokenizer, text) for text in texts.to_pylist()]
+            data, bounds = bytes_of(pa.array(whole, pa.large_binary()))
+        return np.frombuffer(data, _ID), bounds // _ID.itemsize
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
@@ -71,23 +88,19 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     ignored, and an empty table gives an empty result.
     """
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.load(), {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.read()})
 
     def cut(texts: pa.Array) -> Iterator[tuple[np.ndarray, dict]]:
-        tokenizer, remembered = shared.value
-        if vocabulary.drops_white_space:
-            data, bounds = _encode_by_word(tokenizer, texts, remembered)
-        else:
-            whole = [_encode_whole(tokenizer, text) for text in texts.to_pylist()]
-            data, bounds = bytes_of(pa.array(whole, pa.large_binary()))
-        bounds = bounds // _ID.itemsize
-        ids = np.insert(np.frombuffer(data, _ID), bounds[1:], vocabulary.end_id)
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = _Encoder(kept["definition"], vocabulary.drops_white_space)
+        ids, bounds = kept["encoder"].encode(texts)
+        ids = np.insert(ids, bounds[1:], vocabulary.end_id)
         tokens = np.diff(bounds) + 1
         pieces = offsets_of(-(-tokens // capacity))
         source, start = owners_of(pieces), places_in(pieces) * capacity
         length = np.minimum(tokens[source] - start, capacity)
-        buffers = [None, pa.py_buffer(offsets_of(length * _ID.itemsize)), pa.py_buffer(ids)]
-        held = pa.Array.from_buffers(pa.large_binary(), len(length), buffers).cast(pa.binary())
+        held = _as_runs(ids, offsets_of(length)).cast(pa.binary())
         yield source, {"start": start, "length": length, "doc_tokens": tokens[source], "ids": held}
 
     adds = "start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -175,26 +188,28 @@ def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, remembered: dict[bytes, bytes]
-) -> tuple[bytes, np.ndarray]:
-    """The ids of all texts, end to end, and each text's offset in those bytes."""
+    tokenizer: Tokenizer, texts: pa.Array, known: pa.RecordBatch
+) -> tuple[bytes, np.ndarray, pa.RecordBatch]:
+    """The ids of all texts end to end, each text's offset in them, and the words now known."""
     words = split_words(texts, WHITE_SPACE)
-    distinct = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    encoded = np.fromiter(map(remembered.get, distinct), object, len(distinct))
-    unknown = np.flatnonzero(np.equal(encoded, None))
-    for start in range(0, len(unknown), _WORDS_PER_CALL):
-        places = unknown[start : start + _WORDS_PER_CALL]
-        encoded[places] = np.fromiter(_encode_words(tokenizer, distinct[places]), object)
-    learned = zip(distinct[unknown], encoded[unknown], strict=True)
-    short = (entry for entry in learned if len(entry[0]) <= _REMEMBERED_BYTES)
-    remembered.update(islice(short, _REMEMBERED_WORDS - len(remembered)))
-    data, bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
-    return data, bounds[words.offsets]
-
-
-def _encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> Iterator[bytes]:
-    spelled = [word.decode() for word in words]
-    encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-    data = np.array(encoding.ids, _ID).tobytes()
-    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-    return (data[start:end] for start, end in pairwise(bounds.tolist()))
+    found = pc.index_in(known["word"], words.distinct).fill_null(-1).to_numpy()
+    entry = np.full(len(words.distinct), -1)
+    entry[found[found >= 0]] = np.flatnonzero(found >= 0)
+    unknown = words.distinct.filter(entry < 0)
+    entry[entry < 0] = len(known) + np.arange(len(unknown))
+    starts = range(0, len(unknown), _WORDS_PER_CALL)
+    learned = (_encode_words(tokenizer, unknown[at : at + _WORDS_PER_CALL]) for at in starts)
+    known = pa.concat_batches([known, *learned])
+    data, bounds = bytes_of(known["ids"].take(entry[words.indices]))
+    return data, bounds[words.offsets], known
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
+    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    return pa.record_batch([words, _as_runs(np.array(encoding.ids, _ID), bounds)], _WORD_IDS)
+
+
+def _as_runs(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * _ID.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -80,7 +80,7 @@ def fit_quality(
     never see a label change and could not mark a bad stretch within a good text. The likelihood has
     an L2 ``penalty``. Without any labelled text, every line gets a probability of one half.
     """
-    describe = per_text(_feature_lists, "array<float>")
+    describe = per_text(docs, _feature_lists, "array<float>")
     row_bytes = rf"octet_length(text) + {4 * _LINE_FEATURES}L * size(split(text, '\n'))"
     sample = draw_sample(docs, labels, describe, limit, row_bytes)
     features = sample.features.flatten().to_numpy().reshape(-1, _LINE_FEATURES).astype(float)
@@ -128,7 +128,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         columns = [quality.clip(0, 1), as_lists(good, offsets)]
         return pa.StructArray.from_arrays(columns, ["quality", "line_quality"])
 
-    return with_fields(docs, per_text(score, "quality double, line_quality array<double>"))
+    return with_fields(docs, per_text(docs, score, "quality double, line_quality array<double>"))
 
 
 def _propagate(steps: np.ndarray, behind: np.ndarray) -> np.ndarray:

@@ -95,11 +95,11 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         return pa.record_batch(columns).to_struct_array()
 
     returns = "toxic boolean, severity double, grade int, toxic_probability double"
-    return with_fields(docs, per_text(score, returns))
+    return with_fields(docs, per_text(docs, score, returns))
 
 
 def _draw(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> Sample:
-    counted = per_text(lambda texts: _count_words(texts).to_arrow(), Counts.SQL_TYPE)
+    counted = per_text(docs, lambda texts: _count_words(texts).to_arrow(), Counts.SQL_TYPE)
     return draw_sample(docs, labels, counted, limit)
 
 

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from tokenizers import Tokenizer
 
-from smeltery.llm import packing
+from smeltery.llm import batches, packing
 from smeltery.llm.packing import Vocabulary, assemble_sequences, cut_into_pieces, first_fit, pack
 from smeltery.llm.queries import VOCABULARY, packed_pieces
 from tests.llm.support import ODD_ROWS, documents, made_up_words, texts_in
@@ -18,7 +20,7 @@ from tests.support import rows
 
 def ids_of(vocabulary: Vocabulary, texts: list[str | None]) -> list[list[int]]:
     texts = [text or "" for text in texts]
-    encoded = vocabulary.load().encode_batch(texts, add_special_tokens=False)
+    encoded = Tokenizer.from_str(vocabulary.read()).encode_batch(texts, add_special_tokens=False)
     return [[*encoding.ids, vocabulary.end_id] for encoding in encoded]
 
 
@@ -35,7 +37,8 @@ def test_the_tournament_tree_finds_the_first_bin_with_room(lengths):
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, Vocabulary("byte_bpe_50k.json", 50256)])
 def test_every_text_comes_back_from_the_sequences(spark, monkeypatch, vocabulary):
-    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(batches, "SLICE_ROWS", 3)
     rng = random.Random(1)
     marks = ["<|endoftext|>", "it's", " 's", "\u0301", " ", "\n", "\u2003", "\x1c"]
     marks += ["12", "Σ", "?!", "a"]
@@ -92,8 +95,9 @@ def test_the_rows_of_a_hot_id_are_spread_over_groups(spark):
     assert rows(sequences, "count")[-1][0] <= 200
 
 
-def test_wrong_settings_are_refused():
-    with pytest.raises(ValueError, match="does not drop white space"):
-        Vocabulary("byte_bpe_50k.json", 50256, drops_white_space=True).load()
+def test_wrong_settings_are_refused(spark):
+    mistaken = Vocabulary("byte_bpe_50k.json", 50256, drops_white_space=True)
+    with pytest.raises(PythonException, match="does not drop white space"):
+        cut_into_pieces(documents(spark, [(1, "text")]), mistaken).collect()
     with pytest.raises(ValueError, match="exceeds the capacity"):
         first_fit([9], 8)

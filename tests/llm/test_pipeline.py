@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from smeltery.llm.queries import VOCABULARY, read_table
@@ -48,7 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = rows(corpus_pipeline.run(spark, folder), "doc_id", "ids")
     assert received == [[*planted], [*planted][1:], [*planted][1:], ["contaminated"], []]
-    tokenizer = VOCABULARY.load()
+    tokenizer = Tokenizer.from_str(VOCABULARY.read())
     assert [(id, np.frombuffer(ids, "<u4").tolist()) for id, ids in pieces] == [
         (id, [*tokenizer.encode(text).ids, 1]) for id, text in clean.items()
     ]
