@@ -93,7 +93,7 @@ def regress(
 
 def _fit_without_outliers(cases: DataFrame) -> LinearRegressionModel:
     columns = {"featuresCol": "_features", "labelCol": "_target", "weightCol": "count"}
-    ridge = LinearRegression(**columns, regParam=0.001, solver="l-bfgs", tol=1e-4)
+    ridge = LinearRegression(**columns, regParam=0.001, solver="l-bfgs", tol=1e-4, maxIter=30)
     rough = ridge.fit(cases)
     tolerance = _OUTLIER_SIGMAS * rough.summary.rootMeanSquaredError
     inliers = rough.transform(cases).where(f"abs(prediction - _target) <= {literal(tolerance)}")
