@@ -1,5 +1,6 @@
 """Whole texts as flat arrays inside a task, a few megabytes at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -107,6 +108,14 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Consecutive runs of an array's rows as a binary column."""
+    data = np.ascontiguousarray(values)
+    row_bytes = data.itemsize * math.prod(data.shape[1:])
+    buffers = [None, pa.py_buffer(offsets * np.int64(row_bytes)), pa.py_buffer(data.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def bytes_of(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of some texts, end to end, and their offsets."""
     values = values.cast(pa.large_binary())

@@ -1,6 +1,7 @@
 """Language identification by sparse multinomial logistic regression on character n-grams."""
 
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +49,7 @@ class LanguageModel(NamedTuple):
 
     def logits(self, counts: Counts) -> np.ndarray:
         """The calibrated score of each text for each language."""
-        column = np.full(len(self.idf), -1)
+        column = np.full(len(self.idf), -1, np.int32)
         column[self.features] = np.arange(len(self.features))
         columns = column[counts.features]
         weighed = np.flatnonzero(columns >= 0)
@@ -67,7 +68,7 @@ def fit_languages(
     within ``limit`` that treats all languages alike, and the temperature on the other fifth.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    counted = per_text(docs, lambda texts: _count_grams(texts).to_arrow(), Counts.SQL_TYPE)
+    counted = per_text(docs, lambda texts: _count_grams(texts).pack(), "binary")
     sample = draw_sample(labelled, labelled.select("doc_id", "lang"), counted, limit)
     languages, classes = np.unique(sample.labels, return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
@@ -76,16 +77,18 @@ def fit_languages(
     if not len(languages):
         return LanguageModel([], idf, np.zeros(0, int), np.zeros((0, 0)), 1.0)
 
-    counts = Counts.from_arrow(sample.features)
     calibrating = np.zeros(len(classes), bool)
     for language in range(len(languages)):
         members = np.flatnonzero(classes == language)
         calibrating[members[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
-    weights = _follow_the_leader(counts, idf, classes, np.flatnonzero(~calibrating), ftrl)
+    weights = _follow_the_leader(sample.features, idf, classes, np.flatnonzero(~calibrating), ftrl)
     features = np.flatnonzero(weights.any(axis=1))
-    model = LanguageModel(list(languages), idf, features, weights[features].T.copy(), 1.0)
-    temperature = _temperature(model.logits(counts)[calibrating], classes[calibrating])
-    return model._replace(temperature=temperature)
+    model = LanguageModel(languages.tolist(), idf, features, weights[features].T.copy(), 1.0)
+    if not calibrating.any():
+        return model
+    unseen = (Counts.unpack([text]) for text in compress(sample.features, calibrating))
+    logits = np.vstack([model.logits(counts) for counts in unseen])
+    return model._replace(temperature=_temperature(logits, classes[calibrating]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,10 +170,9 @@ def _tf_idf(counts: Counts, idf: np.ndarray) -> np.ndarray:
 
 
 def _follow_the_leader(
-    counts: Counts, idf: np.ndarray, classes: np.ndarray, rows: np.ndarray, ftrl: Ftrl
+    texts: list[bytes], idf: np.ndarray, classes: np.ndarray, rows: np.ndarray, ftrl: Ftrl
 ) -> np.ndarray:
     """Online FTRL-Proximal. A weight stays exactly 0 while its pull is within the L1 penalty."""
-    values = _tf_idf(counts, idf)
     pulls = np.zeros((len(idf), classes.max() + 1), np.float32)
     squares = np.zeros_like(pulls)
 
@@ -179,8 +181,8 @@ def _follow_the_leader(
         return excess / ((ftrl.smoothing + root) / ftrl.rate + ftrl.l2)
 
     for row in np.tile(rows, ftrl.epochs):
-        entries = slice(counts.offsets[row], counts.offsets[row + 1])
-        features, vector = counts.features[entries], values[entries]
+        counts = Counts.unpack([texts[row]])
+        features, vector = counts.features, _tf_idf(counts, idf)
         pull, square = pulls.take(features, axis=0), squares.take(features, axis=0)
         root = np.sqrt(square)
         weights = leader(pull, root)
@@ -200,8 +202,6 @@ def _temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     drive it to zero.
     """
     rows, languages = logits.shape
-    if not rows:
-        return 1.0
     targets = (rows * np.eye(languages)[classes] + 1 / languages) / (rows + 1)
     candidates = np.geomspace(0.05, 20, 121)
     losses = [-(targets * _log_softmax(logits / candidate)).sum() for candidate in candidates]

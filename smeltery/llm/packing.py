@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from smeltery.functions.sql import named
 from smeltery.llm.batches import (
     WHITE_SPACE,
+    as_bytes,
     bytes_of,
     explode_texts,
     offsets_of,
@@ -32,7 +33,7 @@ _ID = np.dtype("<u4")
 # A worker remembers the ids of the words that it meets first, up to so many bytes.
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 2_000
-_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
 
 
 class Vocabulary(NamedTuple):
@@ -100,7 +101,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 204
         pieces = offsets_of(-(-tokens // capacity))
         source, start = owners_of(pieces), places_in(pieces) * capacity
         length = np.minimum(tokens[source] - start, capacity)
-        held = _as_runs(ids, offsets_of(length)).cast(pa.binary())
+        held = as_bytes(ids, offsets_of(length))
         yield source, {"start": start, "length": length, "doc_tokens": tokens[source], "ids": held}
 
     adds = "start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -207,9 +208,4 @@ def _encode_by_word(
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
     encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
     bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return pa.record_batch([words, _as_runs(np.array(encoding.ids, _ID), bounds)], _WORD_IDS)
-
-
-def _as_runs(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets * _ID.itemsize), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return pa.record_batch([words, as_bytes(np.array(encoding.ids, _ID), bounds)], _WORD_IDS)

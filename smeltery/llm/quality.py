@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.llm.batches import (
     WHITE_SPACE,
+    as_bytes,
     as_lists,
     bytes_of,
     offsets_of,
@@ -80,15 +81,15 @@ def fit_quality(
     never see a label change and could not mark a bad stretch within a good text. The likelihood has
     an L2 ``penalty``. Without any labelled text, every line gets a probability of one half.
     """
-    describe = per_text(docs, _feature_lists, "array<float>")
+    describe = per_text(docs, _packed_features, "binary")
     row_bytes = rf"octet_length(text) + {4 * _LINE_FEATURES}L * size(split(text, '\n'))"
     sample = draw_sample(docs, labels, describe, limit, row_bytes)
-    features = sample.features.flatten().to_numpy().reshape(-1, _LINE_FEATURES).astype(float)
-    if not len(features):
+    described = [np.frombuffer(text, "f4").reshape(-1, _LINE_FEATURES) for text in sample.features]
+    if not described:
         zeros = np.zeros((_LINE_FEATURES, 3))
         return QualityModel(zeros[:, 0], zeros, 0.0, np.zeros((2, 2)))
 
-    lines = sample.features.value_lengths().to_numpy() // _LINE_FEATURES
+    features, lines = np.concatenate(described, dtype=float), list(map(len, described))
     good = np.repeat(sample.labels > 0, lines).astype(int)
     chains = np.unique(np.append(offsets_of(lines)[::2], len(good)))
     chain_weights = np.multiply.reduceat(sample.weights, np.arange(0, len(lines), 2))
@@ -152,9 +153,9 @@ def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lines.flatten(), offsets_of(lines.value_lengths().to_numpy())
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
+def _packed_features(texts: pa.Array) -> pa.Array:
     lines, offsets = _split_lines(texts)
-    return as_lists(_line_features(lines, offsets).ravel(), offsets * _LINE_FEATURES)
+    return as_bytes(_line_features(lines, offsets), offsets)
 
 
 def _line_features(lines: pa.Array, offsets: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def fit_severity_from_flags(
     model = _fit(sample._replace(labels=flagged), penalty)
     if len(model.grades) < 2:
         return model
-    evidence = model.evidence(Counts.from_arrow(sample.features))
+    evidence = model.evidence(Counts.unpack(sample.features))
     cuts = np.quantile(evidence[flagged], np.arange(1, levels) / levels)
     return _fit(sample._replace(labels=flagged * (1 + np.searchsorted(cuts, evidence))), penalty)
 
@@ -99,7 +99,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def _draw(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> Sample:
-    counted = per_text(docs, lambda texts: _count_words(texts).to_arrow(), Counts.SQL_TYPE)
+    counted = per_text(docs, lambda texts: _count_words(texts).pack(), "binary")
     return draw_sample(docs, labels, counted, limit)
 
 
@@ -120,7 +120,7 @@ def _fit(sample: Sample, penalty: float, steps: int = 200) -> SeverityModel:
     if len(grades) < 2:
         return SeverityModel(grades if len(grades) else np.zeros(1, np.int32), np.zeros(0), weights)
 
-    counts = Counts.from_arrow(sample.features)
+    counts = Counts.unpack(sample.features)
     used = np.bincount(counts.features, minlength=len(weights)) > 0
     columns, values = (np.cumsum(used) - 1)[counts.features], counts.damped()
     cuts = len(grades) - 1

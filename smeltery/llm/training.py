@@ -1,6 +1,6 @@
 """What the text classifiers share: a bounded training sample, sparse counts and an optimizer."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.sql import literal, named
-from smeltery.llm.batches import as_lists
+from smeltery.llm.batches import as_bytes, offsets_of
 from smeltery.operators.joins import lookup
 from smeltery.sources.workspace import Workspace
 
@@ -29,7 +29,7 @@ class Sample(NamedTuple):
 
     labels: np.ndarray
     weights: np.ndarray
-    features: pa.Array
+    features: list[bytes]
 
 
 def draw_sample(
@@ -39,7 +39,7 @@ def draw_sample(
     limit: SampleLimit,
     row_bytes: str = "octet_length(text)",
 ) -> Sample:
-    """Collect the ``features`` of a repeatable sample with about as many documents per label.
+    """Collect the binary ``features`` of a repeatable sample with about as many of each label.
 
     ``labels`` has a document id and a label. Null ids, labels and texts, and empty texts, teach
     nothing and are skipped; of an id's several labels or texts the greatest counts. The choice is
@@ -59,17 +59,15 @@ def draw_sample(
             "*", "row_number() OVER (PARTITION BY doc_id ORDER BY text DESC) AS place"
         )
         texts = scratch.save(texts.where("place = 1")).rows
-        sizes = texts.select("rank", "size").toArrow().sort_by("rank")
-        fitting = sizes["rank"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= limit.bytes]
-        kept = texts.where(f"rank <= {literal(float(fitting.max(initial=-1)))}")
-        order = F.xxhash64("doc_id", "rank").alias("order")
-        drawn = kept.select(order, "label", "count", features.alias("features")).toArrow()
-    drawn = drawn.sort_by("order")
-    values = drawn["label"].to_numpy()
+        ranks, sizes = np.reshape(sorted(texts.select("rank", "size").collect()), (-1, 2)).T
+        last = ranks[np.cumsum(sizes) <= limit.bytes].max(initial=-1)
+        kept = texts.where(f"rank <= {literal(float(last))}")
+        order = F.xxhash64("doc_id", "rank")
+        drawn = sorted(kept.select(order, "label", "count", features).collect())
+    _, values, totals, described = zip(*drawn, strict=True) if drawn else [()] * 4
     _, classes, sampled = np.unique(values, return_inverse=True, return_counts=True)
-    stands_for = drawn["count"].to_numpy() / sampled[classes]
-    weights = stands_for / stands_for.min(initial=np.inf)
-    return Sample(values, weights, drawn["features"].combine_chunks())
+    stands_for = np.divide(totals, sampled[classes])
+    return Sample(np.array(values), stands_for / stands_for.min(initial=np.inf), list(described))
 
 
 class Counts(NamedTuple):
@@ -79,8 +77,6 @@ class Counts(NamedTuple):
     counts: np.ndarray
     offsets: np.ndarray
 
-    SQL_TYPE = "array<struct<feature: int, count: int>>"
-
     @classmethod
     def tally(
         cls, found: Iterable[tuple[np.ndarray, np.ndarray]], texts: int, bits: int
@@ -101,15 +97,14 @@ class Counts(NamedTuple):
         )
 
     @classmethod
-    def from_arrow(cls, lists: pa.ListArray) -> "Counts":
-        """The counts held in a column of ``SQL_TYPE``."""
-        features, counts = (field.to_numpy() for field in lists.flatten().flatten())
-        return cls(features, counts, lists.offsets.to_numpy())
-
-    def to_arrow(self) -> pa.ListArray:
-        """The counts as a column of ``SQL_TYPE``."""
-        entries = pa.StructArray.from_arrays([self.features, self.counts], ["feature", "count"])
-        return as_lists(entries, self.offsets)
+    def unpack(cls, packed: Sequence[bytes]) -> "Counts":
+        """The counts of some texts, from what :meth:`pack` gave for each."""
+        features, counts = np.frombuffer(b"".join(packed), np.int32).reshape(-1, 2).T
+        return cls(features, counts, offsets_of([len(text) // 8 for text in packed]))
+
+    def pack(self) -> pa.Array:
+        """Each text's counts as bytes, eight for each feature."""
+        return as_bytes(np.column_stack([self.features, self.counts]), self.offsets)
 
     def damped(self) -> np.ndarray:
         """One plus the logarithm of each count, so that repetition adds less and less."""

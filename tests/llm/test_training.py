@@ -21,7 +21,7 @@ def docs(spark):
 
 
 def drawn(docs, limit: SampleLimit):
-    return draw_sample(docs, docs.select("doc_id", "label"), F.col("text"), limit)
+    return draw_sample(docs, docs.select("doc_id", "label"), F.expr("binary(text)"), limit)
 
 
 def test_a_sample_is_bounded_balanced_and_repeatable(docs):
