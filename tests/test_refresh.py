@@ -13,9 +13,7 @@ from smeltery.plans.gold.queries import org_totals
 from smeltery.plans.refresh.jobs import land_sources, last_run, refresh_lake
 from smeltery.plans.refresh.queries import lake_refresh
 from smeltery.plans.silver.queries import silver_new_source_by_rules
-from smeltery.sources import folders
 from smeltery.sources.tables import StoredTable
-from smeltery.sources.workspace import shared_folder
 from tests.support import RAW_COLUMNS, add_extracts, data_files, department, employee, rows, task
 
 
@@ -166,9 +164,10 @@ def test_a_source_without_a_ruled_column_fails_before_anything_is_written(spark,
     assert lake.table("silver", "events").read().count() == 1
 
 
-def test_a_command_leaves_no_scratch_data(spark, extracts):
-    scratch = f"{shared_folder(spark)}/smeltery"
-    before = folders.children(spark, scratch)
+def test_a_command_leaves_no_scratch_data(spark, extracts, tmp_path, monkeypatch):
+    # Other sessions write to the real shared folder too.
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("smeltery.sources.workspace.shared_folder", lambda _: str(shared))
     for name in ("duplicate_key_report", "department_rankings"):
         main(["query", name, extracts])
-    assert folders.children(spark, scratch) == before
+    assert list(shared.rglob("*")) == [shared / "smeltery"]
