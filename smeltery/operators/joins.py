@@ -18,6 +18,10 @@ BROADCAST_BYTES = 32 << 20
 # The most items that Spark lets approx_top_k track.
 _LARGEST_SKETCH = 1_000_000
 
+# A sieve has at most so many rows of two longs, which is within BROADCAST_BYTES.
+_SIEVE_CELLS = 1 << 19
+_SIEVE_BITS_PER_KEY = 3
+
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -79,6 +83,26 @@ def will_broadcast(table: DataFrame) -> bool:
     return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def sift(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Every row whose key is in ``table``, and a few others, found without shuffling ``rows``.
+
+    It goes before a join that keeps few rows, where ``table`` is too large to broadcast. Each key
+    sets some bits of one 64-bit cell, as in a blocked Bloom filter (Putze et al., 2007), and only
+    the cells are broadcast. Their number is fixed, so more keys only let more other rows through:
+    about one in twenty at five million keys. A null key matches a null key.
+    """
+    digest = _key_hash(on)
+    place = f"shiftrightunsigned({digest}, 32) % {_SIEVE_CELLS}"
+    marks = " | ".join(
+        f"shiftleft(1L, int(shiftright({digest}, {6 * mark}) & 63))"
+        for mark in range(_SIEVE_BITS_PER_KEY)
+    )
+    cell, bits = (unused_name(name, rows, table) for name in ("_cell", "_bits"))
+    sieve = table.groupBy(F.expr(place).alias(cell)).agg(F.bit_or(F.expr(marks)).alias(bits))
+    passes = f"{place} = {cell} AND (({marks}) & ~{bits}) = 0"
+    return rows.join(F.broadcast(sieve), F.expr(passes), "left_semi")
+
+
 def hot_keys_against(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, HotKeys]:
     """For each column, the keys to salt when it is looked up in its table.
 

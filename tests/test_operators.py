@@ -227,3 +227,20 @@ def test_all_of_many_hot_keys_are_found(spark):
     facts = spark.range(300_000).selectExpr("IF(id % 2 = 0, id % 300, id) AS key", "id AS other")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         assert list(map(len, joins.hot_keys_of_each(facts, ["key", "other"]))) == [150, 0]
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark, without_broadcasts):
+    facts = spark.range(20_000).selectExpr("nullif(id DIV 2, 0) AS key", "'mine' AS _cell")
+    table = spark.range(0, 10_000, 10).selectExpr("int(nullif(id, 0)) AS key", "0 AS _bits")
+    sifted = joins.sift(facts, table, "key")
+    matches = [(key or None, "mine") for key in range(0, 10_000, 10)] * 2
+    assert_same_rows(joins.lookup(sifted, table, "key", "left_semi").collect(), matches)
+    assert sifted.count() < 1.01 * len(matches)
+    plan = sifted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert joins.sift(facts, table.limit(0), "key").isEmpty()
+
+
+def test_an_overfull_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_CELLS", 2)
+    assert joins.sift(spark.range(3000), spark.range(2000), "id").count() == 3000
