@@ -7,6 +7,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from smeltery.llm.privacy import Disclosure, Pattern, sanitize
 from smeltery.llm.queries import personal_data_spans
 from tests.llm.support import ODD_ROWS, assert_extra_columns_survive, documents, texts_in
@@ -80,7 +82,10 @@ def test_masks_replace_entities_and_nothing_else(spark):
     assert_extra_columns_survive(sanitized)
 
 
-def test_terms_that_reveal_an_entity_are_sanitized_everywhere(spark):
+@pytest.mark.parametrize("suspects", ["broadcast", "sifted"])
+def test_terms_that_reveal_an_entity_are_sanitized_everywhere(spark, request, suspects):
+    if suspects == "sifted":
+        request.getfixturevalue("without_broadcasts")
     # "Zorblat" and "quillon" are in 8 and 9 documents, 8 of them beside the address: with
     # p(address) = 8 / 400, they tell all and 97% of its information. "writes", in 48, tells 54%.
     texts = [f"Zorblat quillon writes z@b.cc note{id}" for id in range(8)] + ["the Quillon case"]
