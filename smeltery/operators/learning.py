@@ -6,10 +6,10 @@ Labels and list entries enter as tokens. Every token and every class counts, how
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from smeltery.functions.sql import literal, named, quote
 from smeltery.functions.text import label_key
@@ -49,11 +49,31 @@ def _with_tokens(df: DataFrame, tokens: str) -> DataFrame:
     return with_expressions(listed, _tokens=ordered)
 
 
-def _token_encoder(training: DataFrame) -> HashingTF:
+def _token_slots(training: DataFrame) -> int:
     tokens = training.selectExpr("explode(_tokens) AS token")
     slots = _SLOTS_PER_TOKEN * tokens.selectExpr("approx_count_distinct(token)").first()[0]
-    bits = min(max(slots.bit_length(), _SLOT_BITS[0]), _SLOT_BITS[-1])
-    return HashingTF(inputCol="_tokens", outputCol="_encoded", numFeatures=1 << bits, binary=True)
+    return 1 << min(max(slots.bit_length(), _SLOT_BITS[0]), _SLOT_BITS[-1])
+
+
+def _with_vectors(
+    df: DataFrame, numbers: Sequence[str], slots: int, workspace: Workspace
+) -> DataFrame:
+    """Store the rows with a sparse vector ``_features`` of the numbers and the hashed tokens.
+
+    ``VectorAssembler`` would name every slot in the schema, which then travels with every task.
+    The vector's fields are written as a struct instead, and read back as a vector.
+    """
+    slot = f"{len(numbers)} + int(pmod(xxhash64(token), {slots}))"
+    filled = f"sort_array(array_distinct(transform(_tokens, token -> {slot})))"
+    vector = f"""named_struct(
+        'type', 0Y,
+        'size', {len(numbers) + slots},
+        'indices', concat(array({", ".join(map(str, range(len(numbers))))}), {filled}),
+        'values', concat(array({", ".join(numbers)}), array_repeat(1D, size({filled})))
+    )"""
+    stored = workspace.save(with_expressions(df, _features=vector))
+    schema = StructType([*df.schema, StructField("_features", VectorUDT())])
+    return df.sparkSession.read.schema(schema).parquet(stored.path)
 
 
 def _clip(value: str, low: float, high: float) -> str:
@@ -83,11 +103,11 @@ def regress(
         usual = {name: f"percentile_approx({name}, array(0.001, 0.999))" for name in features}
         ranges = named(**usual, _target="array(min(_target), max(_target))")
         limits = cases.rows.agg(*ranges).first()
-        clipped = {name: _clip(name, *limits[name]) for name in features}
-        assembler = VectorAssembler(inputCols=["_encoded", *features], outputCol="_features")
-        encoder = PipelineModel([_token_encoder(cases.rows), assembler])
-        model = _fit_without_outliers(encoder.transform(with_expressions(cases.rows, **clipped)))
-    scored = model.transform(encoder.transform(with_expressions(rows, **clipped)))
+        clipped = [_clip(name, *limits[name]) for name in features]
+        slots = _token_slots(cases.rows)
+        model = _fit_without_outliers(_with_vectors(cases.rows, clipped, slots, scratch))
+    encoded = _with_vectors(rows, clipped, slots, Workspace(df.sparkSession, "features"))
+    scored = model.transform(encoded)
     return scored.selectExpr(*output, f"{_clip('prediction', *limits['_target'])} AS prediction")
 
 

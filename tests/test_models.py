@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
-from smeltery.operators.learning import classify
+from smeltery.operators.learning import classify, regress
 from smeltery.plans.models import queries
 from tests.awkward import write_awkward_company
 from tests.support import add_extracts, employee, rows, task
@@ -185,3 +186,18 @@ def test_a_rare_tag_among_many_moves_its_estimate(spark, tmp_path):
     tasks += [finished(f"rare {n}", "rare", 300) for n in range(3)]
     estimates = queries.task_hours_estimate(spark, add_extracts(tmp_path, tasks=tasks))
     assert set(rows(estimates.where("id LIKE 'rare%'"), "predicted_hours > 250")) == {(True,)}
+
+
+def test_a_wide_model_keeps_its_slots_out_of_the_schema(spark, monkeypatch):
+    schemas, fit = [], LinearRegression.fit
+
+    def recorded(ridge, cases):
+        schemas.append(cases.schema.json())
+        return fit(ridge, cases)
+
+    monkeypatch.setattr(LinearRegression, "fit", recorded)
+    table = spark.range(30_000).selectExpr("id", "id % 2000 AS kind", "id % 7 AS size")
+    features = {"numbers": ["size"], "tokens": "array(string(kind))"}
+    fitted = regress(table, key="id", labelled="true", target="kind % 5 + 2 * size", **features)
+    assert fitted.selectExpr("avg(abs(prediction - kind % 5 - 2 * size))").first()[0] < 0.05
+    assert schemas and max(map(len, schemas)) < 5000
