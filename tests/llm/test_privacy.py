@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from smeltery.llm.privacy import Disclosure, Pattern, sanitize
+from smeltery.llm.privacy import PATTERNS, Disclosure, Pattern, sanitize
 from smeltery.llm.queries import personal_data_spans
 from tests.llm.support import ODD_ROWS, assert_extra_columns_survive, documents, texts_in
 from tests.support import assert_same_rows, rows
@@ -67,6 +67,14 @@ def test_touching_and_overlapping_entities(spark, without_broadcasts, either_ans
     assert_same_rows(found, expected)
 
 
+def test_hints_admit_the_shortest_entities_but_no_everyday_numbers(spark):
+    shortest = {"a@b.c": "EMAIL", "1.2.3.4": "IP", "0-" * 13 + "0": "CARD", "+1(555)010019": "PHONE"}
+    sanitized = sanitize(documents(spark, enumerate(shortest)))
+    assert rows(sanitized, "text", "btrim(sanitized, '[]')") == sorted(shortest.items())
+    everyday = "On 24.12.2024 at 10:30, release 3.5.1 cost 1 299.00 (2025-01-31: 12 + 7 more)."
+    assert not any(re.search(pattern.hint, everyday) for pattern in PATTERNS.values())
+
+
 def test_masks_replace_entities_and_nothing_else(spark):
     texts = {
         None: None,
