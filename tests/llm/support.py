@@ -7,6 +7,17 @@ from string import ascii_lowercase, ascii_uppercase
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+# The corpus queries that have a definition in SQL, and the rest.
+DEFINED = ["url_verdicts", "nearest_vectors", "benchmark_overlap", "common_line_removal"]
+OTHERS = [
+    "document_quality",
+    "personal_data_spans",
+    "packed_pieces",
+    "document_toxicity",
+    "near_duplicate_components",
+    "document_languages",
+]
+
 # Null, empty and blank texts, null and repeated ids, repeated rows, and unusual characters.
 ODD_ROWS = [
     (9001, None),

@@ -10,18 +10,9 @@ from smeltery.definitions import definition
 from smeltery.llm import queries
 from smeltery.llm.__main__ import main
 from smeltery.sources.workspace import Workspace
+from tests.llm.support import DEFINED, OTHERS
 from tests.support import assert_matches_sql, run_ahead
 
-DEFINED = ["url_verdicts", "nearest_vectors", "benchmark_overlap", "common_line_removal"]
-OTHERS = [
-    "document_quality",
-    "personal_data_spans",
-    "packed_pieces",
-    "document_toxicity",
-    "near_duplicate_components",
-    "document_languages",
-]
-
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, corpus, name):
