@@ -2,7 +2,9 @@
 
 import math
 import os
+import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from smeltery.functions.sql import named
 from smeltery.llm.batches import (
@@ -35,6 +38,10 @@ _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 2_000
 _WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
 
+# A plain word is ASCII letters, followed by at most one of these marks.
+_MARK = "[.,;:!?]"
+_PLAIN_WORD = f"^[A-Za-z]+{_MARK}?$"
+
 
 class Vocabulary(NamedTuple):
     """A ``tokenizers`` file and the id that ends a document.
@@ -55,6 +62,41 @@ class Vocabulary(NamedTuple):
         return Path(folder, self.file).read_text("utf-8")
 
 
+class _PlainWords:
+    """Hands plain words straight to the model, since normalizing and splitting cost more than it.
+
+    That suits a tokenizer that lower-cases, sets punctuation apart and marks the token that ends a
+    word. For any other, no word counts as plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        suffix, tokens = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends[[id for token, id in tokens.items() if suffix and token.endswith(suffix)]] = True
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array("I ask: Why? QUICK, brownishFox; jumps! so.".split(), pa.large_string())
+        self._suits = (
+            bool(suffix)
+            and not any(re.fullmatch(f"{_PLAIN_WORD}|{_MARK}", token) for token in added)
+            and self.encode(probe) == _encode_words(tokenizer, probe)
+        )
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        """Which of the words :meth:`encode` may be given."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        return plain.to_numpy(zero_copy_only=False) & self._suits
+
+    def encode(self, words: pa.Array) -> pa.RecordBatch:
+        """Each plain word with its ids."""
+        spaced = re.sub(f"(?={_MARK})", " ", " ".join(words.to_numpy(zero_copy_only=False)).lower())
+        ids = np.array(self._bare.encode_batch_fast([spaced])[0].ids, _ID)
+        parts = 2 - pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        bounds = np.append(0, np.flatnonzero(self._ends[ids]) + 1)[offsets_of(parts)]
+        return pa.record_batch([words, as_bytes(ids, bounds)], _WORD_IDS)
+
+
 class _Encoder:
     """Turns texts into ids inside a worker, never cutting off or padding any."""
 
@@ -62,6 +104,7 @@ class _Encoder:
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain = _PlainWords(self._tokenizer)
         self._known = pa.RecordBatch.from_pylist([], _WORD_IDS)
         probe = " It's 12\tsmall  words,\r\nin 2 lines. "
         apart = b"".join(_encode_whole(self._tokenizer, word) for word in probe.split())
@@ -71,7 +114,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offset in them."""
         if self._by_word:
-            data, bounds, known = _encode_by_word(self._tokenizer, texts, self._known)
+            data, bounds, known = _encode_by_word(self._tokenizer, self._plain, texts, self._known)
             if known.nbytes <= _REMEMBERED_BYTES:
                 self._known = known
         else:
@@ -189,17 +232,22 @@ def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, known: pa.RecordBatch
+    tokenizer: Tokenizer, plain: _PlainWords, texts: pa.Array, known: pa.RecordBatch
 ) -> tuple[bytes, np.ndarray, pa.RecordBatch]:
     """The ids of all texts end to end, each text's offset in them, and the words now known."""
     words = split_words(texts, WHITE_SPACE)
     found = pc.index_in(known["word"], words.distinct).fill_null(-1).to_numpy()
     entry = np.full(len(words.distinct), -1)
     entry[found[found >= 0]] = np.flatnonzero(found >= 0)
-    unknown = words.distinct.filter(entry < 0)
-    entry[entry < 0] = len(known) + np.arange(len(unknown))
-    starts = range(0, len(unknown), _WORDS_PER_CALL)
-    learned = (_encode_words(tokenizer, unknown[at : at + _WORDS_PER_CALL]) for at in starts)
+    unknown = np.flatnonzero(entry < 0)
+    is_plain = plain.among(words.distinct.take(unknown))
+    easy, hard = unknown[is_plain], unknown[~is_plain]
+    entry[np.append(easy, hard)] = len(known) + np.arange(len(unknown))
+    learned = (
+        encode(words.distinct.take(chosen[at : at + _WORDS_PER_CALL]))
+        for chosen, encode in ((easy, plain.encode), (hard, partial(_encode_words, tokenizer)))
+        for at in range(0, len(chosen), _WORDS_PER_CALL)
+    )
     known = pa.concat_batches([known, *learned])
     data, bounds = bytes_of(known["ids"].take(entry[words.indices]))
     return data, bounds[words.offsets], known

@@ -3,8 +3,10 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,6 +68,24 @@ def test_every_text_comes_back_from_the_sequences(spark, monkeypatch, vocabulary
     )
 
 
+def test_plain_words_get_the_ids_of_the_whole_tokenizer():
+    words = pa.array(made_up_words(random.Random(2), 20_000, ascii_letters + ".,;:!?'7é"))
+    tokenizer = Tokenizer.from_str(VOCABULARY.read())
+    plain = packing._PlainWords(tokenizer)
+    chosen = words.filter(plain.among(words)).cast(pa.large_string())
+    assert 5_000 < len(chosen) < 15_000
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in plain.encode(chosen)["ids"].to_pylist()]
+    assert found == [ids[:-1] for ids in ids_of(VOCABULARY, chosen.to_pylist())]
+
+
+def test_no_word_is_plain_to_a_tokenizer_with_other_habits():
+    cased, extended = (Tokenizer.from_str(VOCABULARY.read()) for _ in range(2))
+    cased.normalizer = None
+    extended.add_tokens(["zorblat"])
+    for tokenizer in (cased, extended):
+        assert not packing._PlainWords(tokenizer).among(pa.array(["word"])).any()
+
+
 def test_the_sample_corpus_is_packed_whole_and_tight(spark, corpus):
     doc_ids, texts = zip(*texts_in(corpus), strict=True)
     expected = dict(zip(doc_ids, ids_of(VOCABULARY, texts), strict=True))
