@@ -4,8 +4,10 @@ Every name, address and number here is made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -111,6 +113,63 @@ def test_terms_that_reveal_an_entity_are_sanitized_everywhere(spark, request, su
     assert sanitized.where("text LIKE 'plain%' AND size(spans) > 0").isEmpty()
 
 
+def test_a_term_counts_wherever_it_stands_in_the_text(spark):
+    filler = "and so on " * 200
+    texts = [f"Zorblat {filler} note{id} z@b.cc" for id in range(4)]
+    texts += [f"Quillon, room 1{id}, and so on 4111 1111 1111 1111" for id in range(4)]
+    texts += [f"room and so on plain{id}" for id in range(92)]
+    results = dict(rows(sanitize(documents(spark, enumerate(texts))), "doc_id", "sanitized"))
+    assert (results[0], results[4]) == (
+        f"[REMOVED] {filler} note0 [EMAIL]",
+        "[REMOVED], room 10, and so on [CARD]",
+    )
+
+
+def revealing_terms(records: list[tuple], policy: Disclosure) -> set[str]:
+    """Every term tried against every entity, with nothing ruled out beforehand."""
+    entities, terms = defaultdict(set), defaultdict(set)
+    for id, text in records:
+        for kind, start, end in entity_spans(text):
+            entities[kind, text[start:end]].add((id, text))
+        for term in re.findall("[a-z0-9]+", text.lower()):
+            terms[term].add((id, text))
+
+    def reveals(term: set, entity: set) -> bool:
+        if len({text for _, text in term & entity}) < policy.min_texts:
+            return False
+        information = math.log(len(records) / len(entity))
+        told = math.log(len(term & entity) / len(term)) + information
+        return information > 0 and told >= policy.threshold * information
+
+    return {term for term in terms if any(reveals(terms[term], held) for held in entities.values())}
+
+
+def test_no_revealing_term_is_ruled_out_early(spark, without_broadcasts):
+    rng, policy = random.Random(2), Disclosure()
+    records = []
+    for id in range(300):
+        person = rng.randrange(40)
+        chances = {f"p{person}@b.cc": 0.8, f"Name{person}": 0.7, f"team{person // 2}": 0.4}
+        chances |= {f"NAME{person}": 0.2, f"q{person}@b.cc or 10.0.0.{person}": 0.4}
+        words = [word for word, chance in chances.items() if rng.random() < chance]
+        words += [f"word{rng.randrange(3000)}" for _ in range(60)]
+        records.append((id if id % 9 else None, " ".join(rng.sample(words, len(words)))))
+    records += records[:20] + [(1000 + id, records[id][1]) for id in range(30)]
+    revealing = revealing_terms(records, policy)
+    assert 0 < sum(term.startswith("name") for term in revealing) < 40
+
+    def spans(text: str) -> list[tuple]:
+        found = entity_spans(text)
+        for term in re.finditer("[a-z0-9]+", text.lower()):
+            if term[0] in revealing and not any(s <= term.start() < e for _, s, e in found):
+                found.append(("term", *term.span()))
+        return sorted(found, key=lambda span: span[1])
+
+    sanitized = sanitize(documents(spark, records))
+    found = [(row.doc_id, row.text, list(map(tuple, row.spans))) for row in sanitized.collect()]
+    assert_same_rows(found, [(id, text, spans(text)) for id, text in records])
+
+
 def test_further_entities_can_be_protected(spark):
     docs = documents(spark, [(1, "Ask Ada Example."), (2, "a@b.cc")])
     sanitized = sanitize(docs, {"name": Pattern("Ada Example")})
