@@ -16,11 +16,13 @@ from smeltery.functions.parsing import known_date
 from smeltery.functions.sql import literal, named, quote, rows_of
 from smeltery.functions.text import ordinal
 from smeltery.operators.frames import labelled, union_all, with_expressions
+from smeltery.operators.joins import broadcast_if_small, lookup
 from smeltery.operators.profiling import count_gaps, flag_gaps, profile_gaps
 from smeltery.session import concurrently
 from smeltery.sources import folders
 from smeltery.sources.exports import format_of, read_export
 from smeltery.sources.tables import RowCounts, StoredTable
+from smeltery.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -159,16 +161,15 @@ def preview(
     folder = literal(export.rstrip("/").rpartition("/")[2])
     file = f"substring_index(_metadata.file_path, {folder}, -1)"
     present = {name: f"IF({is_gap(quote(name), kind)}, NULL, true)" for name, kind in raw.dtypes}
+    digest = f"xxhash64({seed:d}L, _file, _place)"
     if format_of(export) == "parquet":
         placed = raw.select(*named(**present, _file=file, _place="_metadata.row_index"))
     else:
-        # Text files do not number their records, so that takes a shuffle of the flags.
-        order = "struct(_metadata.file_block_start, monotonically_increasing_id())"
-        placed = with_expressions(
-            raw.select(*named(**present, _file=file, _order=order)),
-            _place="row_number() OVER (PARTITION BY _file ORDER BY _order)",
-        )
-    lot = f"shiftrightunsigned(xxhash64({seed:d}L, _file, _place), 11) / pow(2, 53)"
+        placed = _place_records(raw, {**present, "_file": file})
+        # A place is hashed as an int where it fits one: the type decides which rows a seed draws.
+        narrow = f"xxhash64({seed:d}L, _file, try_cast(_place AS int))"
+        digest = f"IF(_place < {1 << 31}, {narrow}, {digest})"
+    lot = f"shiftrightunsigned({digest}, 11) / pow(2, 53)"
     sampled = placed.where(f"{lot} < {literal(float(fraction))}").select(*map(quote, present))
     estimate = percent("null_count", "`count`")
     return count_gaps(sampled).selectExpr(
@@ -177,3 +178,24 @@ def preview(
         f"{estimate} AS estimated_pct",
         f"{thresholds.flag(estimate)} AS flag",
     )
+
+
+def _place_records(raw: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The ``columns`` of a text export, with each record's ``_place`` in its ``_file``, from 1.
+
+    Text files do not number their records, but a task numbers those of each block consecutively.
+    Only one count per block passes through the window that spans a whole file. The blocks depend on
+    the scan, so they are written down once before two branches of the plan rely on them.
+    """
+    block = "struct(_metadata.file_path, _metadata.file_block_start)"
+    records = raw.select(*named(**columns, _block=block, _order="monotonically_increasing_id()"))
+    records = materialize(records, "blocks")
+    shifts = (
+        records.groupBy("_file", "_block")
+        .agg(*named(_size="count(*)", _last="max(_order)"))
+        .selectExpr(
+            "_block", "sum(_size) OVER (PARTITION BY _file ORDER BY _block) - _last AS _shift"
+        )
+    )
+    shifts = broadcast_if_small(shifts, "80 + octet_length(_block.file_path)")
+    return with_expressions(lookup(records, shifts, "_block", "inner"), _place="_order + _shift")

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -156,3 +157,20 @@ def test_the_sample_does_not_depend_on_how_files_are_split(spark, tmp_path, suff
 
     assert sampled("1g") == sampled("3k") != sampled("1g", seed=1)
     assert 1800 < sampled("1g")[0][1] < 2200
+
+
+@pytest.mark.parametrize("suffix", ["csv", "json"])
+def test_one_large_text_file_is_sampled_without_gathering_its_rows(spark, tmp_path, suffix):
+    path = tmp_path / f"large.{suffix}"
+    values = ["same" if place % 3 else "N/A" for place in range(1, 5001)]
+    lines = ["x", *values] if suffix == "csv" else [f'{{"x": "{value}"}}' for value in values]
+    path.write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        preview = report.preview(read_export(spark, str(path), multiline=False), str(path), 0.1, 0)
+        [(size, estimate)] = rows(preview, "sample_rows", "estimated_pct")
+    lot = "shiftrightunsigned(xxhash64(0L, '', int(id)), 11) / pow(2, 53)"
+    drawn = [values[row.id - 1] for row in spark.range(1, 5001).where(f"{lot} < 0.1").collect()]
+    assert size == len(drawn)
+    assert estimate == pytest.approx(100 * drawn.count("N/A") / size)
+    steps = preview._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert all("- Aggregate" in below for step, below in pairwise(steps) if "- Window" in step)
