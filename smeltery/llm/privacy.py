@@ -63,6 +63,7 @@ PATTERNS = {
 TERM = "term"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM_REGEX = f"{_TERM_CHARACTER}+"
+_TERMS = f"array_distinct(regexp_extract_all(text, {literal(_TERM_REGEX)}, 0))"
 _STEM_LETTERS = 3
 _TERM_CODES = 1024
 
@@ -106,7 +107,7 @@ def sanitize(
         recurring = scratch.save(_recurring_entities(mentions, policy)).rows
         suspects = scratch.save(_suspect_pairs(beside, recurring, total, policy)).rows
         uses = scratch.save(_uses(docs, suspects, scratch)).rows
-        revealing = scratch.save(_revealing_terms(suspects, uses, beside, total, policy)).rows
+        revealing = scratch.save(_revealing_terms(docs, suspects, uses, total, policy)).rows
         terms = _term_spans(docs, uses, broadcast_if_small(revealing), scratch)
         entities = mentions.withColumn("mask", F.expr("'[' || upper(kind) || ']'"))
         columns = [*KEY, "kind", "start", "end", "mask"]
@@ -152,13 +153,19 @@ def _matches(texts: DataFrame, patterns: Mapping[str, Pattern]) -> DataFrame:
 
 
 def _terms_in(docs: DataFrame) -> DataFrame:
-    found = f"explode(array_distinct(regexp_extract_all(text, {literal(_TERM_REGEX)}, 0)))"
+    found = f"explode({_TERMS})"
     return keyed(docs).selectExpr(*KEY, f"{found} AS term").withColumn("term", F.lower("term"))
 
 
-def _holders(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    """The number of documents for each value of the columns."""
-    return rows.select(*KEY, *columns).distinct().groupBy(*columns).agg(F.count("*").alias(name))
+def _stem_holders(docs: DataFrame) -> DataFrame:
+    """For each ``stem``, the number of documents that hold any term with it.
+
+    Repeated rows are merged while a document's stems are one short text, not yet a row each.
+    """
+    stems = f"array_distinct(transform({_TERMS}, term -> left(lower(term), {_STEM_LETTERS})))"
+    listed = keyed(docs).selectExpr(*KEY, f"array_join({stems}, ' ') AS stems").distinct()
+    held = listed.selectExpr("explode(split(stems, ' ')) AS stem")
+    return held.groupBy("stem").agg(*named(stem_holders="count(*)"))
 
 
 def _discloses(together: str, holders: str, total: int, policy: Disclosure) -> str:
@@ -222,18 +229,17 @@ def _uses(docs: DataFrame, suspects: DataFrame, scratch: Workspace) -> DataFrame
 
 
 def _revealing_terms(
-    suspects: DataFrame, uses: DataFrame, beside: DataFrame, total: int, policy: Disclosure
+    docs: DataFrame, suspects: DataFrame, uses: DataFrame, total: int, policy: Disclosure
 ) -> DataFrame:
     """The terms that reveal an entity, each with the ``mask`` that takes its place.
 
-    A stem is harmless if it would tell too little even standing beside every mention of the entity,
-    and held by no more documents than are already known to hold it.
+    A stem is harmless if so many documents of the whole corpus hold it that it would tell too
+    little even standing beside every mention of the entity.
     """
     stem = F.expr(f"left(term, {_STEM_LETTERS})")
-    known = uses.unionByName(beside).withColumn("stem", stem)
     pairs = lookup(suspects, uses.groupBy("term").agg(*named(holders="count(*)")), "term")
     pairs = pairs.where(_discloses("together", "holders", total, policy)).withColumn("stem", stem)
-    pairs = lookup(pairs, _holders(known, "stem_holders", "stem"), "stem")
+    pairs = lookup(pairs, _stem_holders(docs), "stem")
     risky = f"bool_or(term = stem OR {_discloses('entity_holders', 'stem_holders', total, policy)})"
     masks = pairs.groupBy("term", "stem").agg(*named(mask=f"IF({risky}, '[REMOVED]', stem || '*')"))
     return masks.drop("stem")

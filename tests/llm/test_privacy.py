@@ -125,6 +125,20 @@ def test_a_term_counts_wherever_it_stands_in_the_text(spark):
     )
 
 
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_a_stem_is_judged_by_every_document_once(spark, request, joins):
+    if joins == "shuffled":
+        request.getfixturevalue("without_broadcasts")
+    # With p(address) = 20 / 400, a stem in 23 documents tells 95.3% of it; one in 24 tells 93.9%.
+    texts = [f"Zorblat Quillon z@b.cc note{id}" for id in range(20)]
+    texts += ["a QUIET day"] * 4 + ["zorro Zorro zorilla"] * 3
+    records = list(enumerate(texts)) + [(26, texts[26])] * 5 + [(None, None), (None, "")]
+    records += [(id, f"plain text {id}") for id in range(len(records), 400)]
+    results = dict(rows(sanitize(documents(spark, records)), "text", "sanitized"))
+    assert results[texts[0]] == "[REMOVED] qui* [EMAIL] note0"
+    assert all(results[text] == text for _, text in records[20:])
+
+
 def revealing_terms(records: list[tuple], policy: Disclosure) -> set[str]:
     """Every term tried against every entity, with nothing ruled out beforehand."""
     entities, terms = defaultdict(set), defaultdict(set)
