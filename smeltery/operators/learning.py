@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from smeltery.functions.sql import literal, named, quote
 from smeltery.functions.text import label_key
 from smeltery.operators.frames import with_expressions
-from smeltery.operators.joins import lookup, skewed_lookup
+from smeltery.operators.joins import broadcast_if_small, lookup, skewed_lookup, will_broadcast
 from smeltery.sources.workspace import Workspace, materialize
 
 HOLDOUT_PERCENT = 20
@@ -25,6 +25,9 @@ _OUTLIER_SIGMAS = 3
 _SLOTS_PER_TOKEN = 64
 _SLOT_BITS = range(15, 23)
 
+# A match is a token of a set with a class that was seen with it. One task adds up about so many.
+_MATCHES_PER_TASK = 1_000_000
+
 
 def label_tokens(columns: Iterable[str]) -> str:
     """An array with one token per label column, the same for all spellings of a label."""
@@ -148,14 +151,16 @@ def _naive_bayes(cases: DataFrame, rows: DataFrame, scratch: Workspace) -> DataF
     seen = cases.selectExpr("explode(_tokens) AS token", "_target", "count")
     lifts = seen.groupBy("token", "_target").agg(*named(lift="log1p(sum(count))"))
     lifts = scratch.save(lifts).rows
-    vocabulary = lifts.select("token").distinct()
+    vocabulary = lifts.groupBy("token").agg(*named(classes="count(*)"))
     size = f"ln(sum(count * size(_tokens)) + {vocabulary.count()})"
     classes = cases.groupBy("_target").agg(*named(prior="ln(sum(count))", size=size))
 
     asked = rows.select("_tokens").distinct().selectExpr("*", "explode(_tokens) AS token")
-    asked = lookup(asked, with_expressions(vocabulary, is_known="true"), "token")
-    sets = scratch.save(asked.groupBy("_tokens").agg(*named(known="count(is_known)"))).rows
-    lengths = ", ".join(f"{row.known}L" for row in sets.select("known").distinct().collect())
+    asked = lookup(asked, vocabulary, "token").groupBy("_tokens")
+    sets = asked.agg(*named(known="count(classes)", matches="coalesce(sum(classes), 0)"))
+    sets = scratch.save(with_expressions(sets, set_id="monotonically_increasing_id()")).rows
+    matches_by_length = dict(sets.groupBy("known").sum("matches").collect())
+    lengths = ", ".join(f"{known}L" for known in matches_by_length)
     baselines = classes.selectExpr("*", f"explode(array({lengths})) AS known").selectExpr(
         "known", "_target", "prior - known * size AS baseline"
     )
@@ -166,18 +171,42 @@ def _naive_bayes(cases: DataFrame, rows: DataFrame, scratch: Workspace) -> DataF
 
     # A candidate adds weight * exp(score) to the sum over all classes; no baseline counts twice.
     unlifted = lookup(sets, summaries, "known").selectExpr(
-        "_tokens", "leader._target", "leader.baseline AS score", "weight"
+        "set_id", "leader._target", "leader.baseline AS score", "weight"
     )
-    matches = lookup(sets.selectExpr("*", "explode(_tokens) AS token"), lifts, "token", "inner")
-    matches = matches.groupBy("_tokens", "known", "_target").agg(*named(lift="sum(lift)"))
-    lifted = lookup(matches, classes, "_target").selectExpr(
-        "_tokens", "_target", "prior - known * size + lift AS score", "-expm1(-lift) AS weight"
+    model = scratch.save(lookup(lifts, classes, "_target")).rows
+    lifted = _lifted(sets, model, tasks=1 + sum(matches_by_length.values()) // _MATCHES_PER_TASK)
+    answers = _likeliest(_likeliest(lifted).unionByName(unlifted))
+    return lookup(sets, answers, "set_id").selectExpr(
+        "_tokens", "_target AS prediction", "round(1 / weight, 12) AS confidence"
     )
-    behind = "max(score) OVER (PARTITION BY _tokens) - score"
-    candidates = with_expressions(lifted.union(unlifted), behind=behind)
-    return candidates.groupBy("_tokens").agg(
+
+
+def _lifted(sets: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """A candidate for each set and each class that shares a token with it.
+
+    Sets take little room but multiply into many matches, so their size on disk would give them far
+    too few tasks. If the model is broadcast, the matches never leave the task that makes them.
+    """
+    model = broadcast_if_small(model)
+    asked = sets.repartition(tasks, "set_id").selectExpr("*", "explode(_tokens) AS token")
+    matches = skewed_lookup(asked, model, "token", "inner").selectExpr(
+        "set_id", "_target", "lift", "prior - known * size AS baseline"
+    )
+    if not will_broadcast(model):
+        matches = matches.repartition(tasks, "set_id")
+    return matches.groupBy("set_id", "_target").agg(
+        *named(score="max(baseline) + sum(lift)", weight="-expm1(-sum(lift))")
+    )
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """Each set's best candidate, with a ``weight`` that stands for all of them."""
+    behind = "max(score) OVER (PARTITION BY set_id) - score"
+    compared = with_expressions(candidates, behind=behind)
+    return compared.groupBy("set_id").agg(
         *named(
-            prediction="min(struct(round(behind, 9), _target))._target",
-            confidence="round(1 / sum(weight * exp(-behind)), 12)",
+            _target="min(struct(round(behind, 9), _target))._target",
+            score="max(score)",
+            weight="sum(weight * exp(-behind))",
         )
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import LinearRegression
 
+from smeltery.operators import learning
 from smeltery.operators.learning import classify, regress
 from smeltery.plans.models import queries
 from tests.awkward import write_awkward_company
@@ -178,6 +180,25 @@ def test_naive_bayes_by_joins_equals_the_textbook_formula(spark):
         assert row.confidence == pytest.approx(odds[row.prediction] / sum(odds.values()))
 
 
+@pytest.mark.parametrize("model", ["broadcast", "shuffled"])
+def test_classes_are_scored_in_tasks_of_bounded_work(spark, request, monkeypatch, executed, model):
+    # All 500 sets share a token with each of the 20 classes, which makes over 10,000 matches.
+    table = spark.range(500).selectExpr("id", "string(id % 20) AS label")
+    options = {"labelled": "true", "target": "label", "tokens": "array('common', 'own' || id)"}
+    expected = classify(table, key="id", **options)
+    if model == "shuffled":
+        request.getfixturevalue("without_broadcasts")
+    monkeypatch.setattr(learning, "_MATCHES_PER_TASK", 1000, raising=False)
+    executed.clear()
+    found = classify(table, key="id", **options)
+    (scoring,) = (plan for plan in executed if "Window" in plan)
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", scoring)
+    assert tasks == {"broadcast": ["11"], "shuffled": ["11", "11"]}[model]
+    assert rows(found, "id", "prediction") == rows(expected, "id", "prediction")
+    before, after = (dict(rows(result, "id", "confidence")) for result in (expected, found))
+    assert after == pytest.approx(before)
+
+
 def test_a_rare_tag_among_many_moves_its_estimate(spark, tmp_path):
     def finished(id: str, tag: str, hours: int) -> dict:
         return task(id, tags=f'["{tag}"]', estimated_hours=100, actual_hours=hours)
